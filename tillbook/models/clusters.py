@@ -26,7 +26,9 @@ def customer_clusters(lines: DataFrame, menu: DataFrame, k: int = 4, seed: int =
     # of k-means cost the same however many customers there are.
     grid = customers.groupBy(*(F.round(x, 2).alias(name) for name, x in point.items())).count()
     vectors = VectorAssembler(inputCols=list(point), outputCol="features").transform(grid)
-    model = KMeans(k=k, seed=seed, weightCol="count", tol=1e-3, maxIter=200).fit(vectors)
+    # The block solver fails where there are fewer different points than clusters.
+    k_means = KMeans(k=k, seed=seed, weightCol="count", tol=1e-3, maxIter=200, solver="row")
+    model = k_means.fit(vectors)
 
     distances = F.array(
         *(

@@ -113,10 +113,11 @@ def _solve_pools(roster: DataFrame, people: DataFrame, pool_size: int, deal: int
     pool = F.pmod(F.xxhash64("staff_id", F.lit(deal)), F.col("pools"))
     dealt = people.join(pools, "week_start").withColumn("pool", pool)
     givers = dealt.where(~F.col("receives")).select(*_PERSON_WEEK, "pool")
+    receivers = dealt.where("receives").withColumnsRenamed({"week_start": "week", "pool": "crew"})
     offered = roster.join(givers, _PERSON_WEEK)
     solved = (
         offered.groupBy("week_start", "pool")
-        .cogroup(dealt.where("receives").groupBy("week_start", "pool"))
+        .cogroup(receivers.groupBy("week", "crew"))
         .applyInPandas(relieve_givers, offered.schema)
     )
     return roster.join(givers, _PERSON_WEEK, "left_anti").unionByName(solved.drop("pool"))
