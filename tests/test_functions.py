@@ -2,6 +2,7 @@
 
 import csv
 import io
+import itertools
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -36,6 +37,24 @@ def test_only_exact_timestamps_parse(spark):
     assert_maps(spark, parsing.parse_timestamp, dict.fromkeys(refused) | skipped_by_daylight_saving)
 
 
+def test_no_change_of_up_to_three_characters_fools_the_timestamp_parser(spark):
+    valid = "2024-01-05 08:10:20"
+    texts = set()
+    for places in itertools.combinations(range(len(valid)), 3):
+        for symbols in itertools.product("0 -:.+Z", repeat=3):
+            replaced = dict(zip(places, symbols))
+            texts.add("".join(replaced.get(place, symbol) for place, symbol in enumerate(valid)))
+
+    def strictly(written):
+        try:
+            moment = datetime.fromisoformat(written)
+        except ValueError:
+            return None
+        return moment if str(moment) == written else None
+
+    assert_maps(spark, parsing.parse_timestamp, {written: strictly(written) for written in texts})
+
+
 def test_other_layouts_never_roll_over(spark):
     cases = {"02.29.2024 0705": datetime(2024, 2, 29, 7, 5), "02.30.2024 0705": None}
     cases["02x29x2024 0705"] = None

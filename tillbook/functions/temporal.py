@@ -75,6 +75,16 @@ def clock_seconds(moment: Column) -> Column:
     return F.unix_timestamp(moment)
 
 
+def date_of(moment: Column) -> Column:
+    """The date of a zoneless timestamp, by plain arithmetic, which is cheaper than a cast."""
+    return F.date_from_unix_date(F.floor(clock_seconds(moment) / DAY).cast("int"))
+
+
+def hour_of(moment: Column) -> Column:
+    """The hour of the day of a zoneless timestamp, from 0 to 23."""
+    return whole_quotient(second_of_day(moment), HOUR).cast("int")
+
+
 def clock_hour(moment: Column) -> Column:
     """Whole hours from 1970-01-01 00:00:00 to a zoneless timestamp."""
     return F.floor(clock_seconds(moment) / HOUR)

@@ -2,15 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.temporal import clock_hour
 from tillbook.models.logistic import fit_probability
 from tillbook.operators.common.lines import dated
 from tillbook.sources.scratch import materialize
 
 # What an order is compared by, and how many even-odds orders steady the rate of each such group.
-_HABITS = {"cust_name": 3, "hour_of_week": 30, "first_item": 100}
+_HABITS = {"customer": 3, "hour_of_week": 30, "first_item": 100}
 
 
 def channel_imputation(lines: DataFrame, cutoff: date = date(2024, 10, 1)) -> DataFrame:
@@ -20,21 +21,7 @@ def channel_imputation(lines: DataFrame, cutoff: date = date(2024, 10, 1)) -> Da
     marked orders before ``cutoff`` how to weigh the take-away rates of the same customer, the same
     hour of the week and the same first item. No returned order's own mark is used.
     """
-    mark = F.when(F.col("in_or_out").isin("in", "out"), F.col("in_or_out"))
-    opened = F.min("created_at")
-    orders = (
-        dated(lines)
-        .where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(
-            F.when(F.min(mark) == F.max(mark), F.min(mark)).alias("recorded_channel"),
-            (F.min("sale_date") < cutoff).alias("is_early"),
-            F.min("cust_name").alias("cust_name"),
-            (F.weekday(opened) * 24 + F.hour(opened)).alias("hour_of_week"),
-            F.min_by("item_id", "row_id").alias("first_item"),
-        )
-    )
-    described = orders = materialize(orders, "orders")
+    described = orders = materialize(_orders(lines, cutoff), "orders")
     teaches = F.col("is_early") & F.col("recorded_channel").isNotNull()
     is_out = F.col("recorded_channel") == "out"
 
@@ -58,3 +45,25 @@ def channel_imputation(lines: DataFrame, cutoff: date = date(2024, 10, 1)) -> Da
     return described.where(~teaches).select(
         "order_id", "recorded_channel", chance.alias("out_probability")
     )
+
+
+def _orders(lines: DataFrame, cutoff: date) -> DataFrame:
+    """One row per order. Names and items become hashes, which Spark aggregates without sorting."""
+
+    def hashed(column: str) -> Column:
+        return F.when(F.col(column).isNotNull(), F.xxhash64(column))
+
+    eaten_in, taken_away = (F.bool_or(F.col("in_or_out") == mark) for mark in ("in", "out"))
+    channel = F.when(eaten_in & ~taken_away, "in").when(taken_away & ~eaten_in, "out")
+    return (
+        dated(lines)
+        .where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            channel.alias("recorded_channel"),
+            (F.min("sale_date") < cutoff).alias("is_early"),
+            F.min(hashed("cust_name")).alias("customer"),
+            F.pmod(clock_hour(F.min("created_at")), F.lit(7 * 24)).alias("hour_of_week"),
+            F.min_by(hashed("item_id"), "row_id").alias("first_item"),
+        )
+    )

@@ -7,6 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.numeric import sum_or_zero
 from tillbook.sources.scratch import materialize
 
 # Just enough of a penalty to keep the weights finite where the outcomes separate perfectly.
@@ -19,17 +20,26 @@ _WEIGHT_PLACES = 6
 def fit_probability(examples: DataFrame, features: Sequence[str], outcome: Column) -> Column:
     """Learn the chance that ``outcome`` is true, as an expression on the non-null ``features``.
 
-    Where the examples do not show both outcomes, the chance is their smoothed overall rate.
+    The features should be logarithms or log odds. Examples that agree in them to one decimal train
+    as one weighted row, so the passes of the fit stop growing with the data. Where the examples do
+    not show both outcomes, the chance is their smoothed overall rate.
     """
-    training = examples.select(*features, outcome.cast("double").alias("label"))
-    training = materialize(training, "examples")
-    total, positive = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    grid = examples.groupBy(
+        *((F.rint(F.col(feature) * 10) / 10).alias(feature) for feature in features),
+        outcome.cast("double").alias("label"),
+    )
+    training = materialize(grid.count(), "examples")
+    total, positive = training.agg(
+        sum_or_zero("count"), sum_or_zero(F.col("count") * F.col("label"))
+    ).first()
     if positive in (0, total):
         return F.lit((positive + 1) / (total + 2))
 
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
     # Reweighted least squares needs a handful of passes over the data, where L-BFGS needs dozens.
-    model = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=1e-4).fit(vectors)
+    model = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=_PENALTY, tol=1e-4
+    ).fit(vectors)
     log_odds = F.lit(round(model.intercept, _WEIGHT_PLACES))
     for feature, weight in zip(features, model.coefficients):
         log_odds += F.col(feature) * round(float(weight), _WEIGHT_PLACES)

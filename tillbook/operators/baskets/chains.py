@@ -3,31 +3,32 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.baskets.long_orders import LONG_ORDER_LINES, split_long_orders
 from tillbook.operators.common.frames import shuffle_partitions
 from tillbook.sources.scratch import materialize
 
 _CHAIN_LENGTHS = (2, 3)
 
 
-def ordered_item_chains(lines: DataFrame, menu: DataFrame, split_above: int = 50_000) -> DataFrame:
+def ordered_item_chains(
+    lines: DataFrame, menu: DataFrame, long_above: int = LONG_ORDER_LINES
+) -> DataFrame:
     """How often each run of two or three adjacent lines occurs, and in how many orders.
 
-    An order's lines stand in ``row_id`` order, with those off the menu removed first. An order id
-    with over ``split_above`` lines, such as a till's placeholder, is spread over many tasks; the
-    result is the same for any value.
+    An order's lines stand in ``row_id`` order, with those off the menu removed first. An order with
+    over ``long_above`` lines is spread over many tasks; the result is the same for any value.
     """
-    ordered = lines.where(F.col("order_id").isNotNull())
-    entries = ordered.join(menu, "item_id").select("order_id", "row_id", "item_name")
-    sizes = ordered.groupBy("order_id").count()
-    long_orders = materialize(sizes.where(F.col("count") > split_above), "long-orders")
+
+    def entries(rows: DataFrame) -> DataFrame:
+        return rows.join(menu, "item_id").select("order_id", "row_id", "item_name")
 
     def per_order(runs: DataFrame) -> DataFrame:
         return runs.groupBy("order_id", "item_chain", "chain_length").count()
 
-    counts = per_order(_runs(entries.join(long_orders, "order_id", "left_anti"), ["order_id"]))
-    if not long_orders.isEmpty():
-        long_entries = entries.join(long_orders, "order_id", "left_semi")
-        counts = counts.union(per_order(_runs_of_long_orders(long_entries)))
+    ordinary, long = split_long_orders(lines.where(F.col("order_id").isNotNull()), long_above)
+    counts = per_order(_runs(entries(ordinary), ["order_id"]))
+    if long is not None:
+        counts = counts.union(per_order(_runs_of_long_orders(entries(long))))
     return counts.groupBy("item_chain", "chain_length").agg(
         F.sum("count").alias("frequency"), F.count("*").alias("orders")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.numeric import sum_or_zero
 from tillbook.sources.scratch import materialize
 
 # PageRank steps that are planned as one query, between two checks for convergence.
@@ -51,34 +52,29 @@ def _are_stars(links: DataFrame) -> bool:
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Weighted PageRank of an undirected graph: ``node``, its ``degree`` and its ``score``.
 
-    ``edges`` lists each edge once, as two nodes and a positive weight. Scores add up to 1. The
-    iteration ends when they change by less than ``tolerance`` in total between two checks.
+    ``edges`` lists each edge once, as two different nodes and a positive weight. Scores add up to
+    1. The iteration ends once a step changes them by less than ``tolerance`` in total.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     edges = materialize(edges.toDF("node", "target", "weight"), "edges")
     arcs = edges.union(edges.select("target", "node", "weight"))
     nodes = arcs.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("total"))
-    shares = arcs.join(nodes, "node").select(
-        "node", "target", (F.col("weight") / F.col("total")).alias("share")
-    )
+    share = (F.col("weight") / F.col("total")).alias("share")
+    # A loop without any share hands each node its own previous score, to measure the change by.
+    loops = nodes.select("node", "node", F.lit(0.0))
+    shares = arcs.join(nodes, "node").select("node", "target", share).union(loops)
     shares = materialize(shares, "shares")
-    even_share = 1 / max(nodes.count(), 1)
-
-    def step(scores: DataFrame) -> DataFrame:
-        received = F.sum(F.col("score") * F.col("share"))
-        return (
-            shares.join(scores, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(((1 - damping) * even_share + damping * received).alias("score"))
-        )
-
-    scores, change = nodes.select("node", F.lit(even_share).alias("score")), 1.0
-    while change >= tolerance:
-        before = scores.withColumnRenamed("score", "before")
+    is_loop = F.col("node") == F.col("target")
+    even_score = 1 / max(shares.where(is_loop).count(), 1)
+
+    score = (1 - damping) * even_score + damping * F.sum(F.col("score") * F.col("share"))
+    change = F.abs(score - F.sum(F.when(is_loop, F.col("score"))))
+    scores = shares.where(is_loop).select("node", F.lit(even_score).alias("score"))
+    while True:
         for _ in range(_STEPS_PER_CHECK):
-            scores = step(scores)
+            received = shares.join(scores, "node").groupBy("target")
+            scores = received.agg(score, change).toDF("node", "score", "change")
         scores = materialize(scores, "scores")
-        moved = F.sum(F.abs(F.col("score") - F.col("before")))
-        change = scores.join(before, "node").agg(moved).first()[0] or 0.0
-    return nodes.join(scores, "node").select("node", "degree", "score")
+        if scores.agg(sum_or_zero("change")).first()[0] < tolerance:
+            return nodes.join(scores, "node").select("node", "degree", "score")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numeric import MONEY, from_cents, to_cents
-from tillbook.functions.temporal import start_of
+from tillbook.functions.temporal import date_of, start_of
 
 
 def dated(lines: DataFrame, since: date | None = None, before: date | None = None) -> DataFrame:
@@ -18,9 +18,11 @@ def dated(lines: DataFrame, since: date | None = None, before: date | None = Non
     time = F.col("created_at")
     if since is not None:
         lines = lines.where(time >= start_of(since))
-    if before is not None:
-        lines = lines.where(time < start_of(before))
-    return lines.where(time.isNotNull()).withColumn("sale_date", time.cast("date"))
+    # Spark copies a column's whole expression into every filter and join key that it pushes down,
+    # which would parse the same text up to five times. It pushes nothing through a generator.
+    parsed_once = lines.withColumn("created_at", F.explode(F.array(time)))
+    wanted = time.isNotNull() if before is None else time < start_of(before)
+    return parsed_once.where(wanted).withColumn("sale_date", date_of(time))
 
 
 def named(lines: DataFrame) -> DataFrame:

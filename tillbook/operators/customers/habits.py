@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import best_by
 from tillbook.functions.numeric import whole_quotient
-from tillbook.functions.temporal import month_from_index, month_index
+from tillbook.functions.temporal import hour_of, month_from_index, month_index
 from tillbook.operators.common.lines import dated, named
 
 
@@ -86,7 +86,7 @@ def customer_preferences(lines: DataFrame, menu: DataFrame) -> DataFrame:
     tallies = (
         named(lines)
         .join(menu, "item_id")
-        .withColumn("hour", F.hour("created_at"))
+        .withColumn("hour", hour_of(F.col("created_at")))
         .groupingSets([["cust_name", facet] for facet in facets], "cust_name", *facets)
         .agg(
             F.sum("quantity").alias("units"),

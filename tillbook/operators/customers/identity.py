@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.defaults import LOYALTY_DAYS, LOYALTY_LINES
 from tillbook.functions.aggregates import best_by
+from tillbook.functions.temporal import date_of
 from tillbook.functions.text import fold_name
 from tillbook.operators.common.graph import connected_components
 from tillbook.operators.common.lines import named
@@ -18,7 +19,7 @@ def customer_name_variants(
 
     ``display_name`` is the spelling on the most lines; ties go to the first.
     """
-    spellings = _spellings(lines, F.collect_set(F.col("created_at").cast("date")).alias("dates"))
+    spellings = _spellings(lines, F.collect_set(date_of(F.col("created_at"))).alias("dates"))
     people = spellings.groupBy("folded_name").agg(
         best_by("cust_name", "line_count").alias("display_name"),
         F.count("*").alias("spellings"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.common.frames import count_in_both, join_with_nulls, union_all
+from tillbook.sources.scratch import materialize
 
 # A referring table and column, then the table and column that it points to.
 REFERENCES = (
@@ -59,18 +60,19 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     """The lines of an order that equal an earlier line, ``kept_row_id``, in all but ``row_id``.
 
     Takes the lines as delivered, so that two unreadable times match only if their text does. Lines
-    without an order id are never repeats. Sets of repeats are found by an aggregate and not by a
-    window, so a line that was sent endlessly does not end up in one task.
+    without an order id are never repeats.
+
+    A narrow shuffle of hashes finds the suspects, and only those are compared in full. Both steps
+    aggregate and join back, where a window would put a line that was sent endlessly into one task.
     """
     content = [column for column in lines.columns if column != "row_id"]
-    ordered = lines.where(F.col("order_id").isNotNull())
-    originals = (
-        ordered.groupBy(content)
-        .agg(F.min("row_id").alias("kept_row_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    hashed = lines.where(F.col("order_id").isNotNull()).withColumn("digest", F.xxhash64(*content))
+    shared = hashed.groupBy("digest").count().where(F.col("count") > 1).select("digest")
+    suspects = hashed.join(materialize(shared, "digests"), "digest", "left_semi")
+    suspects = materialize(suspects, "suspects")
+    originals = suspects.groupBy(content).agg(F.min("row_id").alias("kept_row_id"))
     return (
-        join_with_nulls(ordered, originals, content)
+        join_with_nulls(suspects, originals, content)
         .where(F.col("row_id") != F.col("kept_row_id"))
         .select("row_id", "kept_row_id", "order_id", "item_id", "quantity")
     )
