@@ -11,6 +11,8 @@ from hypothesis import strategies as st
 from tests.datasets import SMALL_SHOP, line, numbered
 from tests.support import assert_matches_sql, assert_same_rows, rows, write_tables
 from tillbook.operators.customers.loyalty import loyal_customers
+from tillbook.operators.quality.constraints import BrokenRules
+from tillbook.operators.quality.profiles import copy_profile
 from tillbook.plans import database, workforce
 from tillbook.plans.catalog import PLANS
 from tillbook.sources.conversion import ignoring_case_and_accents
@@ -43,7 +45,7 @@ def test_reports_run_on_a_loaded_database(spark, small_shop, tmp_path):
 )
 def test_a_broken_rule_stores_nothing(spark, tmp_path, lines, complaint):
     data = write_tables(tmp_path / "data", **SMALL_SHOP | {"order_lines": lines})
-    with pytest.raises(database.BrokenRules, match=complaint):
+    with pytest.raises(BrokenRules, match=complaint):
         database.load_database(spark, data, tmp_path / "database")
     assert "staff" not in Store(spark, tmp_path / "database")
 
@@ -65,8 +67,37 @@ def test_a_dump_is_faithful_and_can_be_reported_on(spark, awkward, tmp_path, fil
     summary = database.dump_tables(spark, awkward, tmp_path, file_format)
     assert_matches_sql(summary, "dump_tables", awkward)
     assert_matches_sql(PLANS["daily_profit"](spark, tmp_path), "daily_profit", awkward)
+
+
+def test_a_dump_resumes_and_compares_but_never_overwrites(spark, small_shop, tmp_path):
+    folder = Folder(spark, tmp_path)
+    older = read_delivered(spark, small_shop, "staff").replace("Ana", "Anna")
+    publish(older, folder, "staff.csv", "csv")
+    files = set((tmp_path / "staff.csv").iterdir())
+
+    summary = database.dump_tables(spark, small_shop, tmp_path)
+    differing = dict(rows(summary, "table_name", "differing_rows"))
+    assert differing.pop("staff") == 2 and list(differing.values()) == [0] * 8
+    assert set((tmp_path / "staff.csv").iterdir()) == files
     with pytest.raises(FileExistsError):
-        database.dump_tables(spark, awkward, tmp_path, file_format)
+        publish(older, folder, "staff.csv", "csv")
+
+
+@pytest.mark.parametrize(
+    ("copy", "differing"),
+    [
+        ([("ab", "c"), ("a", None), ("ab", "c")], 0),
+        ([(None, "a"), ("ab", "c"), ("ab", "c")], 2),
+        ([("a", ""), ("ab", "c"), ("ab", "c")], 2),
+        ([("a", None), ("ab", "c"), ("a", "bc")], 2),
+        ([("a", None)], 2),
+        ([], 3),
+    ],
+)
+def test_a_copy_may_differ_in_row_order_only(spark, copy, differing):
+    original = [("a", None), ("ab", "c"), ("ab", "c")]
+    frames = (spark.createDataFrame(side, "one string, other string") for side in (original, copy))
+    assert copy_profile(*frames).differing_rows == differing
 
 
 _TRICKY_TEXT = st.none() | st.text('a,"\n\r\\ \t#\0﻿ 🌱N', max_size=4)

@@ -25,7 +25,7 @@ def ordered_item_chains(
     def per_order(runs: DataFrame) -> DataFrame:
         return runs.groupBy("order_id", "item_chain", "chain_length").count()
 
-    ordinary, long = split_long_orders(lines.where(F.col("order_id").isNotNull()), long_above)
+    ordinary, long = split_long_orders(lines, long_above)
     counts = per_order(_runs(entries(ordinary), ["order_id"]))
     if long is not None:
         counts = counts.union(per_order(_runs_of_long_orders(entries(long))))

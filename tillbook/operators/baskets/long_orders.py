@@ -11,6 +11,9 @@ LONG_ORDER_LINES = 20_000
 
 _BUCKETS = 65_536
 
+# By chance alone, the fullest bucket exceeds the emptiest by up to this many roots of its size.
+_CHANCE_SPREAD = 25
+
 
 def split_long_orders(
     lines: DataFrame, long_above: int = LONG_ORDER_LINES
@@ -18,12 +21,15 @@ def split_long_orders(
     """The lines of ordinary orders, and those of long ones; None if there are none of those.
 
     Lines are counted by a hash bucket of their order id, which shuffles no ids. Ordinary orders
-    fill the buckets evenly, so a bucket that exceeds the emptiest by ``long_above`` is set aside.
+    fill the buckets evenly, so a bucket is set aside if it holds ``long_above`` lines more than
+    chance explains.
     """
+    lines = lines.where(F.col("order_id").isNotNull())
     bucket = F.pmod(F.hash("order_id"), F.lit(_BUCKETS))
     sizes = lines.groupBy(bucket.alias("bucket")).count()
-    emptiest = sizes.agg(F.when(F.count("*") == _BUCKETS, F.min("count")).otherwise(0)).scalar()
-    overfull = [row.bucket for row in sizes.where(F.col("count") > emptiest + long_above).collect()]
+    emptiest = F.when(F.count("*") == _BUCKETS, F.min("count")).otherwise(0)
+    limit = sizes.agg(emptiest + _CHANCE_SPREAD * F.sqrt(emptiest) + long_above).scalar()
+    overfull = [row.bucket for row in sizes.where(F.col("count") > limit).collect()]
     if not overfull:
         return lines, None
     return lines.where(~bucket.isin(overfull)), lines.where(bucket.isin(overfull))

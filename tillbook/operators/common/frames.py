@@ -3,8 +3,16 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """One or more literal rows, sent through Arrow so that no Python worker has to start."""
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(pa.table(list(zip(*rows)), names=schema.names), schema)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -10,12 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numeric import MONEY, from_cents, to_cents
-from tillbook.functions.temporal import date_of, start_of
+from tillbook.functions.temporal import date_of, hour_of, start_of
 
 
 def dated(lines: DataFrame, since: date | None = None, before: date | None = None) -> DataFrame:
-    """The lines that have a time, with its date as ``sale_date``; optionally of some dates only."""
+    """The lines that have a time, with its date as ``sale_date``; optionally of some dates only.
+
+    Of lines that are stored by ``sale_month``, only the months of those dates are read.
+    """
     time = F.col("created_at")
+    if "sale_month" in lines.columns:
+        first_month = (since or date.min).replace(day=1)
+        lines = lines.where(F.col("sale_month").between(str(first_month), str(before or date.max)))
     if since is not None:
         lines = lines.where(time >= start_of(since))
     # Spark copies a column's whole expression into every filter and join key that it pushes down,
@@ -62,3 +68,27 @@ def item_totals(lines: DataFrame, menu: DataFrame, *keys: Column | str) -> DataF
 def daily_units(lines: DataFrame) -> DataFrame:
     """``units`` per ``sale_date`` and ``item_id``. Works on streams too."""
     return dated(lines).groupBy("sale_date", "item_id").agg(F.sum("quantity").alias("units"))
+
+
+def condensed(lines: DataFrame) -> DataFrame:
+    """One row per item, hour of the day and channel, which stands for ``line_count`` lines.
+
+    A report that tells lines apart by nothing else gives the same result on these few rows, so
+    several such reports can share one pass over the lines.
+    """
+    mark = F.col("in_or_out")
+    channel = F.when(mark.isin("in", "out"), mark).alias("in_or_out")
+    return (
+        lines.groupBy("item_id", channel, hour_of(F.col("created_at")).alias("hour"))
+        .agg(
+            F.min("created_at").alias("created_at"),
+            F.sum("quantity").alias("quantity"),
+            F.count("*").alias("line_count"),
+        )
+        .drop("hour")
+    )
+
+
+def lines_per_row(lines: DataFrame) -> Column:
+    """How many lines each row stands for, which is 1 unless they are :func:`condensed`."""
+    return F.col("line_count") if "line_count" in lines.columns else F.lit(1)

@@ -6,19 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.defaults import AS_OF
-from tillbook.functions.numeric import whole_quotient
+from tillbook.functions.numeric import to_cents, whole_quotient
 from tillbook.operators.common.lines import dated, named, priced, total_revenue
-from tillbook.operators.common.ranking import with_count_below
+from tillbook.operators.common.ranking import counts_below
 from tillbook.sources.scratch import materialize
 
 
 def customer_totals(lines: DataFrame, menu: DataFrame, *measures: Column) -> DataFrame:
     """Each name's different ``orders`` and ``spend`` on menu items, and any further measures."""
-    return (
-        priced(named(lines), menu)
-        .groupBy("cust_name")
-        .agg(*measures, F.count_distinct("order_id").alias("orders"), total_revenue().alias("spend"))
-    )
+    orders = F.count_distinct("order_id").alias("orders")
+    spend = total_revenue().alias("spend")
+    return priced(named(lines), menu).groupBy("cust_name").agg(*measures, orders, spend)
 
 
 def customer_segments(
@@ -36,19 +34,28 @@ def customer_rfm(
     """Recency, frequency and spending before ``as_of``, each scored from 1 to ``levels``.
 
     A score follows the share of customers who are strictly worse, so equal values always score
-    alike, which ``ntile`` would not ensure.
+    alike, which ``ntile`` would not ensure. Only the lowest value of each level is collected; the
+    customers are neither sorted nor joined.
     """
     recency = F.datediff(F.lit(as_of), F.max("sale_date")).alias("recency_days")
-    totals = customer_totals(dated(lines, before=as_of), menu, recency)
-    scored = customers = materialize(totals, "customers")
-    count = customers.agg(F.count("*")).scalar()
+    customers = materialize(customer_totals(dated(lines, before=as_of), menu, recency), "customers")
     merits = {
         "recency_score": -F.col("recency_days"),
         "frequency_score": F.col("orders"),
-        "spend_score": F.col("spend"),
+        "spend_score": to_cents(F.col("spend")),
     }
-    for score, merit in merits.items():
-        level = whole_quotient(F.col(score) * levels, count) + 1
-        scored = with_count_below(scored, score, merit, among=customers)
-        scored = scored.withColumn(score, level.cast("int"))
-    return scored
+    values = customers.withColumns(merits).unpivot([], list(merits), "score", "merit")
+    level = whole_quotient(F.col("below") * levels, max(customers.count(), 1)) + 1
+    steps = (
+        counts_below(values, "merit", "score")
+        .groupBy("score", level.alias("level"))
+        .agg(F.min("merit").alias("lowest"))
+        .collect()
+    )
+
+    def level_reached(score: str) -> Column:
+        own = (step for step in steps if step.score == score)
+        reached = (F.when(merits[score] >= step.lowest, step.level) for step in own)
+        return F.array_max(F.array(F.lit(1), *reached))
+
+    return customers.withColumns({score: level_reached(score) for score in merits})

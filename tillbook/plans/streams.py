@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.sources.tables import read_tables, stream_table
 from tillbook.streaming import alerts, corrections, customers, sales
 
-# A long backlog is worked off, and committed, in batches of this many files.
-FILES_PER_BATCH = 1_000
+# A long backlog is committed in batches of this many files, enough to keep a large cluster busy.
+FILES_PER_BATCH = 20_000
 
 
 def stream_hourly_sales(

@@ -1,18 +1,23 @@
 """The standard set of reports, produced and saved in one restartable run."""
 
+from collections.abc import Callable
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.defaults import AS_OF
-from tillbook.operators.common.frames import union_all
+from tillbook.operators.common.frames import small_table
+from tillbook.operators.common.lines import condensed
+from tillbook.operators.products import performance
+from tillbook.operators.sales import categories, peaks
 from tillbook.plans import baskets, customers, inventory, products, sales, workforce
 from tillbook.plans.concurrency import run_together
 from tillbook.sources.files import publish
 from tillbook.sources.filesystem import Folder
-from tillbook.sources.scratch import scratch_path
+from tillbook.sources.scratch import materialize, scratch_path
+from tillbook.sources.tables import read_tables
+from tillbook.sources.views import as_view
 
 # Reports are numbered from 1 in this order.
 STANDARD_REPORTS = (
@@ -40,6 +45,17 @@ STANDARD_REPORTS = (
     workforce.staff_revenue_rank,
 )
 
+# The reports that share one pass over the lines, with their operators on condensed lines and menu.
+_ON_CONDENSED_LINES = {
+    sales.sales_by_hour: peaks.sales_by_hour,
+    sales.top_category: categories.top_category,
+    sales.orders_by_daypart: lambda lines, menu: peaks.orders_by_daypart(lines),
+    products.top_items: performance.top_items,
+    products.slow_item_actions: performance.slow_item_actions,
+    products.marketing_tiers: performance.marketing_tiers,
+    products.top_item_by_daypart: performance.top_item_by_daypart,
+}
+
 _RUN_FILE = "_run.json"
 
 
@@ -53,25 +69,31 @@ def run_all_reports(
     """
     folder = Folder(spark, target or scratch_path(spark, "reports"))
     _claim(folder, {"data_dir": str(data_dir).rstrip("/"), "as_of": as_of.isoformat()})
+    pending = [report for report in STANDARD_REPORTS if not folder.has(report.__name__)]
+    lines, menu = read_tables(spark, data_dir, "order_lines", "menu_items")
+    if len(_ON_CONDENSED_LINES.keys() & pending) > 1:
+        lines = materialize(condensed(lines), "condensed-lines")
+
+    def compute(report: Callable[..., DataFrame]) -> DataFrame:
+        if report in _ON_CONDENSED_LINES:
+            return _ON_CONDENSED_LINES[report](lines, menu)
+        if report is customers.lapsed_customers:
+            return report(spark, data_dir, as_of=as_of)
+        return report(spark, data_dir)
 
-    def produce(number: int) -> DataFrame:
-        report = STANDARD_REPORTS[number - 1]
+    def produce(report: Callable[..., DataFrame]) -> tuple[int, str, int]:
         name = report.__name__
-        if folder.has(name):
-            saved = spark.read.parquet(folder / name)
+        if report in pending:
+            saved = publish(compute(report), folder, name)
         else:
-            options = {"as_of": as_of} if report is customers.lapsed_customers else {}
-            saved = publish(report(spark, data_dir, **options), folder, name)
+            saved = spark.read.parquet(folder / name)
         if report is sales.monthly_kpis:
-            saved.orderBy("month").createOrReplaceTempView(name)
-        return saved.agg(
-            F.lit(number).alias("report_number"),
-            F.lit(name).alias("report_name"),
-            F.count("*").alias("row_count"),
-        )
+            as_view(name, saved.orderBy("month"))
+        return STANDARD_REPORTS.index(report) + 1, name, saved.count()
 
-    numbers = range(1, len(STANDARD_REPORTS) + 1)
-    return union_all(run_together(spark, produce, numbers)).orderBy("report_number")
+    # The slowest reports stand near the end of the list, so that is where the work starts.
+    summary = sorted(run_together(spark, produce, reversed(STANDARD_REPORTS)))
+    return small_table(spark, summary, "report_number int, report_name string, row_count long")
 
 
 def _claim(folder: Folder, run: dict[str, Any]) -> None:

@@ -6,6 +6,7 @@ lower case, ``assignments.work_date`` is a date, and a shift's times are ``start
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,4 +53,10 @@ def ignoring_case_and_accents(rows: DataFrame, *columns: str) -> DataFrame:
 
 def _parsed(rows: DataFrame, column: str, parse: Callable[[Column], Column]) -> DataFrame:
     is_text = (column, "string") in rows.dtypes
-    return rows.withColumn(column, parse(F.col(column))) if is_text else rows
+    return rows.withColumn(column, _expression(column, parse)) if is_text else rows
+
+
+@cache
+def _expression(column: str, parse: Callable[[Column], Column]) -> Column:
+    """Built only once, because a parser takes hundreds of calls into the JVM."""
+    return parse(F.col(column))

@@ -42,6 +42,11 @@ def read_files(
     return spark.read.load(path, file_format, schema, **read_options(file_format))
 
 
+def in_even_files(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Give a small table or partition one file, and spread a large one over several tasks."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
+
+
 def publish(rows: DataFrame, folder: Folder, name: str, file_format: str = "parquet") -> DataFrame:
     """Write ``rows`` as the new table ``name`` in ``folder`` and return them from there.
 

@@ -12,6 +12,7 @@ visible at the same moment, a restarted job knows exactly where to go on. One jo
 store at a time; any number may read it. Nothing is ever deleted.
 """
 
+from collections import Counter
 from collections.abc import Collection
 from datetime import date
 from typing import Any
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.sources.files import in_even_files
 from tillbook.sources.filesystem import Folder
 
 Partitions = Collection[date | int | None]
@@ -51,8 +53,7 @@ class Store:
         With ``like``, a table that does not exist yet reads as empty, with the columns of ``like``.
         """
         if name in self:
-            schema = StructType.fromJson(self._tables[name]["schema"])
-            return self._scan(name, self._folders(name, partitions), schema)
+            return self._scan(name, self._folders(name, partitions), self._schema(name))
         if like is None:
             raise FileNotFoundError(f"{self._folder.path} holds no table {name}")
         return self._scan(name, [], like.schema)
@@ -65,15 +66,21 @@ class Store:
         partitions: Partitions | None = None,
     ) -> DataFrame:
         """Put ``rows`` in place of the table, or of some partitions; returns them as written."""
-        kept = set(self._folders(name)) - set(self._folders(name, partitions))
-        written = self._write(name, rows, partition_by)
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": sorted(kept) + written}
-        return self._scan(name, written, rows.schema)
+        return self._swap(name, self._folders(name, partitions), rows, partition_by)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add ``rows`` to the table, which is created if need be; returns them as written."""
         return self.replace(name, rows, partition_by, partitions=())
 
+    def compact(self, name: str, partition_by: str | None = None, max_folders: int = 32) -> None:
+        """Rewrite in one piece each partition that appends have spread over ``max_folders``."""
+        partitions = {folder: folder.partition("/")[2] for folder in self._folders(name)}
+        pieces = Counter(partitions.values())
+        crowded = [folder for folder in partitions if pieces[partitions[folder]] > max_folders]
+        if crowded:
+            rows = self._scan(name, crowded, self._schema(name))
+            self._swap(name, crowded, in_even_files(rows, partition_by), partition_by)
+
     def commit(self, **marks: Any) -> None:
         """Make all changes visible at once. Fails if another job has committed in the meantime."""
         state = {"marks": self.marks | marks, "tables": self._tables}
@@ -90,6 +97,17 @@ class Store:
             unused += [self._folder / f"{name}/{write}" for write in writes if write not in in_use]
         return unused
 
+    def _swap(
+        self, name: str, outgoing: list[str], rows: DataFrame, partition_by: str | None
+    ) -> DataFrame:
+        kept = set(self._folders(name)) - set(outgoing)
+        written = self._write(name, rows, partition_by)
+        self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": sorted(kept) + written}
+        return self._scan(name, written, rows.schema)
+
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._tables[name]["schema"])
+
     def _scan(self, name: str, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)

@@ -2,7 +2,8 @@
 
 A folder holds each table as a file or folder named ``<table>.parquet``, ``.orc``, ``.json`` or
 ``.csv``. It may also be a store written by ``load_database`` or ``import_tables``. The tables of a
-loaded database are already typed, so reports parse no text and their date filters reach the files.
+loaded database are already typed, so reports parse no text, and its order lines keep the
+``sale_month`` by which they are stored, so reports on a few dates skip the other months.
 """
 
 import re
@@ -32,7 +33,7 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def read_delivered(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A whole table as delivered, with dates and times still held as text."""
-    return to_delivered(name, _read(spark, folder, name))
+    return to_delivered(name, _read(spark, folder, name).drop("sale_month"))
 
 
 def stream_table(
@@ -82,5 +83,6 @@ def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if file_format is None:
         # A stored table has its declared columns first, and its bookkeeping columns after them.
         stored = Store(spark, folder).read(name)
-        return stored.select(stored.columns[: len(TABLES[name].fields)])
+        bookkeeping = set(stored.columns[len(TABLES[name].fields) :])
+        return stored.drop(*bookkeeping - {"sale_month"})
     return read_files(spark, f"{folder}/{name}.{file_format}", TABLES[name].schema, file_format)

@@ -14,6 +14,7 @@ from tillbook.operators.ingest.change_log import ROWS_PER_BLOCK, choose_blocks,
 from tillbook.operators.ingest.changes import UPSERT
 from tillbook.sources.conversion import to_typed
 from tillbook.sources.merging import add_to_totals
+from tillbook.sources.schema import ORDER_LINES
 from tillbook.sources.store import Store
 from tillbook.streaming.job import StreamJob
 
@@ -35,7 +36,7 @@ def corrected_sales(
 
     def signed_totals(*parts: tuple[DataFrame, int]) -> DataFrame:
         signed = union_all(
-            to_typed("order_lines", rows.select(lines.columns)).withColumn("sign", F.lit(sign))
+            to_typed(ORDER_LINES.name, rows.select(*ORDER_LINES.columns, F.lit(sign).alias("sign")))
             for rows, sign in parts
         )
         sign = F.col("sign")
@@ -62,7 +63,8 @@ def corrected_sales(
             original = lines.where(_near(first_changes)).join(first_changes, "row_id", "left_semi")
             is_upsert = F.col("change_type") == UPSERT
             replaced = deciding.select("previous.*").where(is_upsert)
-            add(store, signed_totals((original, -1), (replaced, -1), (deciding.where(is_upsert), 1)))
+            current = deciding.where(is_upsert)
+            add(store, signed_totals((original, -1), (replaced, -1), (current, 1)))
 
     return StreamJob(changes, fold, "daily_sales", (*_KEYS, "line_count", "units", "revenue"))
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.numeric import MONEY, rounded_quotient, sum_or_zero
 from tillbook.functions.temporal import clock_hour, from_clock_hour, month_of
 from tillbook.operators.common.lines import daily_units, dated, on_menu, priced, total_revenue
-from tillbook.sources.merging import in_even_files, partitions_of, upsert
+from tillbook.sources.files import in_even_files
+from tillbook.sources.merging import partitions_of, upsert
 from tillbook.sources.scratch import staged
 from tillbook.sources.store import Store
 from tillbook.streaming.job import StreamJob
@@ -55,8 +56,11 @@ def monthly_kpis(lines: DataFrame, menu: DataFrame) -> StreamJob:
         with staged(store.spark, per_order) as per_order:
             ids = per_order.select(order).dropna()
             seen = store.read("orders_seen", partitions_of(ids, "sale_month"), like=ids)
-            unseen = in_even_files(ids.join(seen, order, "left_anti"), "sale_month")
+            # Spark broadcasts a small batch here, so the stored ids are scanned but not shuffled.
+            seen_again = seen.join(ids, order, "left_semi")
+            unseen = in_even_files(ids.join(seen_again, order, "left_anti"), "sale_month")
             new_ids = store.append("orders_seen", unseen, "sale_month")
+            store.compact("orders_seen", "sale_month")
             additions = (
                 per_order.unionByName(new_ids.toDF("sale_month", "new"), allowMissingColumns=True)
                 .groupBy(F.year("sale_month").alias("year"), F.month("sale_month").alias("month"))
