@@ -17,13 +17,9 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
 
     Months in which nobody of a cohort came back are shown with 0.
     """
-    customers = (
-        named(dated(lines))
-        .groupBy("cust_name")
-        .agg(F.collect_set(month_index(F.col("sale_date"))).alias("months"))
-    )
     cohorts = (
-        customers.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+        _active_months(lines)
+        .select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
         .groupBy("cohort", "month")
         .count()
         .groupBy("cohort")
@@ -44,6 +40,37 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     )
 
 
+def customer_flows(lines: DataFrame) -> DataFrame:
+    """Why the number of active customers changed from each month to the next.
+
+    An active customer is new in their first month, retained if they also came the month before,
+    and otherwise returned. A lost one came the month before but not in this one. So the change in
+    active customers is the new and returned less the lost. The rows end with the last sale's month.
+    """
+    month = F.col("month")
+    active, was_active = F.array_contains("months", month), F.array_contains("months", month - 1)
+    is_first = month == F.array_min("months")
+    flows = {
+        "active_customers": active,
+        "new_customers": is_first,
+        "retained_customers": active & was_active,
+        "returned_customers": active & ~was_active & ~is_first,
+        "lost_customers": ~active,
+    }
+    following = F.transform("months", lambda number: number + 1)
+    last_month = F.max(month).over(Window.partitionBy()) - 1
+    return (
+        _active_months(lines)
+        .withColumn("month", F.explode_outer(F.array_union("months", following)))
+        .groupBy(month)
+        .agg(*(F.count_if(belongs).alias(name) for name, belongs in flows.items()))
+        .withColumn("last_month", last_month)
+        .where(month <= F.col("last_month"))
+        .select(month_from_index(month).alias("month_start"), *flows)
+        .orderBy("month_start")
+    )
+
+
 def purchase_rhythm(lines: DataFrame) -> DataFrame:
     """Each customer's usual and longest gap between visit dates, and longest daily streak.
 
@@ -104,6 +131,12 @@ def customer_preferences(lines: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
+def _active_months(lines: DataFrame) -> DataFrame:
+    """The numbered ``months`` in which each customer has a line."""
+    months = F.collect_set(month_index(F.col("sale_date"))).alias("months")
+    return named(dated(lines)).groupBy("cust_name").agg(months)
+
+
 def _longest_streak(gaps: Column) -> Column:
     """The most dates in a row that lie one day apart."""
 

@@ -1,6 +1,6 @@
 """Profit after the cost of ingredients and wages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -38,6 +38,39 @@ def item_profit(
     )
 
 
+def menu_engineering(
+    lines: DataFrame,
+    menu: DataFrame,
+    recipes: DataFrame,
+    ingredients: DataFrame,
+    popular_percent: int = 70,
+) -> DataFrame:
+    """Each sold and fully costed item's ``role``, by popularity and margin within its category.
+
+    An item is popular with ``popular_percent`` of its category's mean units, and lucrative with at
+    least the margin of the category's average unit sold (Kasavana and Smith, "Menu Engineering",
+    1982). A ``star`` is both, a ``workhorse`` only popular, a ``puzzle`` only lucrative, and a
+    ``dog`` neither. Units alone would have puzzles removed, which are worth promoting instead.
+    """
+    category = Window.partitionBy("item_cat")
+    units, margin = F.col("units"), F.col("unit_margin")
+    all_units = F.sum(units).over(category)
+    popular = units * F.count("*").over(category) * 100 >= all_units * popular_percent
+    lucrative = margin * all_units >= F.sum(margin * units).over(category)
+    role = (
+        F.when(popular & lucrative, "star")
+        .when(popular, "workhorse")
+        .when(lucrative, "puzzle")
+        .otherwise("dog")
+    )
+    return (
+        item_totals(lines, menu)
+        .join(unit_costs(recipes, ingredients).dropna(), "sku")
+        .withColumn("unit_margin", (F.col("item_price") - F.col("unit_cost")).cast(UNIT_COST))
+        .select("item_cat", "item_id", "item_name", units, margin, role.alias("role"))
+    )
+
+
 def daily_profit(
     lines: DataFrame,
     menu: DataFrame,

@@ -1,11 +1,12 @@
 """Prices over time, and sales valued at the price that was in force."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.numeric import from_cents, to_cents
+from tillbook.functions.numeric import MONEY, from_cents, sum_or_zero, to_cents, whole_quotient
 from tillbook.functions.temporal import month_from_index, month_index, month_of
-from tillbook.operators.common.lines import dated, item_totals, priced, total_revenue
+from tillbook.operators.common.lines import daily_units, dated, item_totals, priced, total_revenue
+from tillbook.sources.scratch import materialize
 
 
 def menu_price_history(prices: DataFrame) -> DataFrame:
@@ -113,3 +114,50 @@ def price_elasticity(lines: DataFrame, menu: DataFrame, prices: DataFrame) -> Da
         F.count("*").alias("item_count"),
         F.when(F.bool_or("repriced"), slope).alias("elasticity"),
     )
+
+
+def discount_uplift(lines: DataFrame, prices: DataFrame, max_weeks: int = 4) -> DataFrame:
+    """What each logged price cut did to its item's units and revenue.
+
+    The ``weeks`` after the date of the cut are set against as many before it, so that weekdays
+    cancel out; seasons do not. Both stretches lie within one price period and within the dates
+    that have sales, and a cut without a whole such week on each side is left out. ``uplift`` is
+    the relative change in units, null if none sold before.
+    """
+    daily = materialize(daily_units(lines), "daily-units")
+    first_sale, last_sale = (daily.agg(edge("sale_date")).scalar() for edge in (F.min, F.max))
+    previous_from = F.lag("valid_from").over(Window.partitionBy("item_id").orderBy("valid_from"))
+    cut_on, offset = F.col("cut_on"), F.col("offset")
+    clear_days = F.least(
+        F.datediff(cut_on, F.col("previous_from").cast("date")) - 1,
+        F.datediff(F.col("valid_to").cast("date"), cut_on) - 1,
+        F.datediff(cut_on, first_sale),
+        F.datediff(last_sale, cut_on),
+        F.lit(max_weeks * 7),
+    )
+    is_cut = F.col("item_price") < F.col("previous_price")
+    cuts = (
+        menu_price_history(prices)
+        .withColumns({"previous_from": previous_from, "cut_on": F.col("valid_from").cast("date")})
+        .withColumn("weeks", whole_quotient(clear_days, 7).cast("int"))
+        .where(is_cut & cut_on.between(first_sale, last_sale) & (F.col("weeks") > 0))
+        .select("item_id", cut_on, "previous_price", "item_price", "weeks")
+    )
+
+    def units(on_side: Column) -> Column:
+        return sum_or_zero(F.when(on_side, F.col("units")))
+
+    before, after = units(offset < 0), units(offset > 0)
+    gain = after * F.col("item_price") - before * F.col("previous_price")
+    return (
+        cuts.withColumn("offset", F.explode(F.sequence(F.col("weeks") * -7, F.col("weeks") * 7)))
+        .withColumn("sale_date", F.date_add(cut_on, offset))
+        .join(daily, ["item_id", "sale_date"], "left")
+        .groupBy(cuts.columns)
+        .agg(
+            before.alias("units_before"),
+            after.alias("units_after"),
+            (F.try_divide(after, before) - 1).alias("uplift"),
+            gain.cast(MONEY).alias("revenue_change"),
+        )
+    )

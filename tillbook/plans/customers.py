@@ -51,6 +51,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return habits.cohort_retention(*tables)
 
 
+def customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new, retained, returned and lost customers."""
+    tables = read_tables(spark, data_dir, "order_lines")
+    return habits.customer_flows(*tables)
+
+
 def purchase_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's usual gap, longest absence and longest daily streak."""
     tables = read_tables(spark, data_dir, "order_lines")

@@ -68,6 +68,12 @@ def double_booked_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.double_booked_staff(*tables)
 
 
+def short_rests(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+    """The working days that start less than eleven hours after the one before ended."""
+    tables = read_tables(spark, data_dir, "assignments", "shifts")
+    return coverage.short_rests(*tables, **options)
+
+
 def hourly_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff on duty against the orders taken, hour by hour."""
     tables = read_tables(spark, data_dir, "order_lines", "rota", "shifts")
