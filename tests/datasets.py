@@ -152,7 +152,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             written = pick(_NEAR_TIMESTAMPS) if random.random() < 0.08 else at
             item = pick([*item_ids[:4] * 12, *item_ids[5:], None, "gone"])
             quantity = 2**31 - 1 if random.random() < 0.003 else pick([1, 1, 1, 2])
-            content += [(order_id, written, item, quantity, name, pick(_MARKS))] * pick([1] * 9 + [3])
+            entry = (order_id, written, item, quantity, name, pick(_MARKS))
+            content += [entry] * pick([1] * 9 + [3])
         return content
 
     def duty() -> tuple:
@@ -172,14 +173,19 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             for item in item_ids
         ],
         "recipes": numbered(
-            [(pick([*skus[1:], "old"]), pick([*ing_ids * 3, "old"]), pick([1, 7])) for _ in range(22)]
+            [
+                (pick([*skus[1:], "old"]), pick([*ing_ids * 3, "old"]), pick([1, 7]))
+                for _ in range(22)
+            ]
         ),
         "ingredients": [
             (ing, "Stuff", pick([3, 7, 16, 1000] * 3 + [0, -5]), pick(["ml", "", None]))
             + (price("0.01", "1.99", "20.00", "20.00", "-1.01", None),)
             for ing in ing_ids
         ],
-        "inventory": [(f"V{n}", pick([*ing_ids[1:], "old"]), pick([0, 2, 5, 40])) for n in range(14)],
+        "inventory": [
+            (f"V{n}", pick([*ing_ids[1:], "old"]), pick([0, 2, 5, 40])) for n in range(14)
+        ],
         "staff": [
             (person, pick(["Ana", "Éva", "ana", "", None]), pick(["Roy", "Oz", "Roy", None]), None)
             + (price("9.99", "10.15", "0", "-3.33", None),)

@@ -122,7 +122,8 @@ def test_conformed_lines_are_split_by_month(spark, tmp_path):
 
 def test_the_cleaned_copy_and_the_repeats_make_up_the_input(spark, awkward, tmp_path):
     removed = {row[0] for row in rows(database.repeated_order_lines(spark, awkward, tmp_path))}
-    kept = [row for row in rows(read_delivered(spark, awkward, "order_lines")) if row[0] not in removed]
+    delivered = rows(read_delivered(spark, awkward, "order_lines"))
+    kept = [row for row in delivered if row[0] not in removed]
     assert removed
     assert_same_rows(rows(read_delivered(spark, tmp_path, "order_lines")), kept)
     assert database.repeated_order_lines(spark, tmp_path).isEmpty()

@@ -91,7 +91,11 @@ def test_weeks_over_a_whole_calendar_cycle(spark):
 
 
 def test_clock_arithmetic_ignores_daylight_saving(spark):
-    moments = [datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1, 59), datetime(1960, 1, 1, 5, 1)]
+    moments = [
+        datetime(2024, 3, 10, 2, 30),
+        datetime(2024, 11, 3, 1, 59),
+        datetime(1960, 1, 1, 5, 1),
+    ]
 
     def start_of_hour(moment):
         return temporal.from_clock_hour(temporal.clock_hour(moment))

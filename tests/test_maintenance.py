@@ -33,13 +33,15 @@ def test_a_late_older_upsert_does_not_revive_a_line(spark, tmp_path):
     delete = (1, datetime(2024, 3, 2), "delete", 1, *[None] * 6)
     upsert = (2, datetime(2024, 3, 1), "upsert", 1, *line())
     for change in (delete, upsert):
-        data = write_tables(tmp_path / change[2], order_lines=[(1, *line())], order_changes=[change])
+        tables = {"order_lines": [(1, *line())], "order_changes": [change]}
+        data = write_tables(tmp_path / change[2], **tables)
         assert merge_order_changes(spark, data, tmp_path / "store").isEmpty()
 
 
 def test_a_stop_leaves_the_old_table_and_a_merge_rewrites_one_block(spark, tmp_path):
     change = (1, datetime(2024, 3, 1), "upsert", 25, *line(quantity=9))
-    data = write_tables(tmp_path / "data", order_lines=numbered([line()] * 29), order_changes=[change])
+    lines = numbered([line()] * 29)
+    data = write_tables(tmp_path / "data", order_lines=lines, order_changes=[change])
     target = tmp_path / "store"
     with stopped_at_commit(2):
         merge_order_changes(spark, data, target, rows_per_block=10)
@@ -63,4 +65,5 @@ def test_a_batch_delivered_twice_counts_once(spark, awkward, tmp_path):
     lines, menu = read_tables(spark, awkward, "order_lines", "menu_items")
     for through in (1_000, 1_000, 500, 10_000):
         apply_sales(Store(spark, tmp_path), lines, menu, through)
-    assert_matches_sql(refresh_daily_sales(spark, awkward, tmp_path), "refresh_daily_sales", awkward)
+    stored = refresh_daily_sales(spark, awkward, tmp_path)
+    assert_matches_sql(stored, "refresh_daily_sales", awkward)

@@ -28,7 +28,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample):
     forecast, actual = np.array([row[2:] for row in result]).T
     baseline = np.array([last_week.get((item, day.weekday()), 0) for item, day, *_ in result])
 
-    assert len({row[:2] for row in result}) == len(result) == 28 * len(ask(sample, "FROM menu_items"))
+    assert len(result) == 28 * len(ask(sample, "FROM menu_items"))
+    assert len({row[:2] for row in result}) == len(result)
     assert list(actual) == [sold.get(row[:2], 0) for row in result]
     assert ((forecast - actual) ** 2).sum() < 0.8 * ((baseline - actual) ** 2).sum()
     assert forecast.min() >= 0 and forecast.sum() == pytest.approx(actual.sum(), rel=0.2)

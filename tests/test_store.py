@@ -75,6 +75,19 @@ def test_totals_grow_in_the_null_partition_and_vanish_at_zero(store, frame):
     assert_same_rows(rows(store.read("totals")), [("a", 1, JAN), ("c", 7, None)])
 
 
+@pytest.mark.parametrize("partition_by", ["month", None])
+def test_compaction_joins_the_pieces_of_a_crowded_partition(store, frame, partition_by):
+    content = [ROWS[0], *[ROWS[1]] * 3]
+    for row in content:
+        store.append("log", frame([row]).repartition(1), partition_by)
+    store.compact("log", partition_by, max_folders=4)
+    assert len(store.read("log").inputFiles()) == 4
+
+    store.compact("log", partition_by, max_folders=2)
+    assert len(store.read("log").inputFiles()) == (2 if partition_by else 1)
+    assert_same_rows(rows(store.read("log")), content)
+
+
 def test_intermediate_tables_lie_in_the_configured_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     assert all(str(shared) in file for file in materialize(spark.range(3), "test").inputFiles())

@@ -92,8 +92,9 @@ def test_a_stream_without_files_has_an_empty_result(spark, tmp_path, arrive):
 
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
-    data = deliver(tmp_path / "data", order_lines=[(1, *line())], menu_items=SMALL_SHOP["menu_items"])
-    job = hourly_sales(stream_table(spark, data, "order_lines"), read_table(spark, data, "menu_items"))
+    data = deliver(tmp_path / "data", **SMALL_SHOP | {"order_lines": [(1, *line())]})
+    lines, menu = stream_table(spark, data, "order_lines"), read_table(spark, data, "menu_items")
+    job = hourly_sales(lines, menu)
     query = job.start(tmp_path / "store", every="100 milliseconds")
     try:
         query.processAllAvailable()

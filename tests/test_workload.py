@@ -7,14 +7,17 @@ import pytest
 
 from tests.support import assert_matches_sql, rows
 from tillbook.cli import main
+from tillbook.operators.common.lines import item_totals
 from tillbook.operators.products import performance
 from tillbook.plans.catalog import PLANS
 from tillbook.plans.workload import run_all_reports
 
 
 def test_a_restart_keeps_finished_reports_and_produces_the_rest(spark, awkward, tmp_path):
-    fails_midway = spark.range(8).selectExpr("assert_true(id < 7, 'simulated stop') IS NULL AS ok")
-    with patch.object(performance, "top_items", return_value=fails_midway):
+    def fails_midway(*tables):
+        return item_totals(*tables).where("assert_true(units < 50, 'simulated stop') IS NULL")
+
+    with patch.object(performance, "item_totals", fails_midway):
         with pytest.raises(Exception, match="simulated stop"):
             run_all_reports(spark, awkward, tmp_path)
     assert not (tmp_path / "top_items").exists()
@@ -47,8 +50,9 @@ def test_the_command_line_lists_every_plan(capsys):
 
 def test_the_command_line_passes_parameters_and_saves(spark, small_shop, tmp_path):
     settings = ["--set", "as_of=2024-02-20", "--set", "ignore_anonymous=true"]
-    main(["run", "lapsed_customers", "--data", small_shop, "--output", f"{tmp_path}/out", *settings])
-    assert rows(spark.read.parquet(f"{tmp_path}/out")) == [("Max", True)]
+    output = str(tmp_path / "out")
+    main(["run", "lapsed_customers", "--data", small_shop, "--output", output, *settings])
+    assert rows(spark.read.parquet(output)) == [("Max", True)]
 
 
 def test_the_command_line_runs_sql_on_tables_and_views(spark, small_shop, capsys):

@@ -76,7 +76,7 @@ def _has_iso_frame(text: Column) -> Column:
 
 
 def _rearranged(text: Column, layout: str, target: str) -> Column:
-    """``text`` with its fields moved from ``layout`` to ``target``; null if it has another shape."""
+    """``text`` with its fields moved from ``layout`` to ``target``; null for any other shape."""
 
     def digits(field: re.Match) -> str:
         return r"(?!0000)\d\d\d\d" if field.group() == "yyyy" else r"\d\d"

@@ -25,9 +25,9 @@ def demand_forecast(
 ) -> DataFrame:
     """Forecast and actual units for each menu item on each day of the ``weeks`` from ``start``.
 
-    A forecast is the item's recent level, times the change that it saw over the same weeks a year
-    ago, times its category's weekday pattern. Thin evidence is drawn toward the category, and that
-    toward no change. Only lines before ``start`` are learned from.
+    A forecast is the item's recent level, times two patterns of its category: the change over the
+    same weeks a year ago, and the weekday. An item's own year-ago change would mostly repeat its
+    past promotions. Only lines before ``start`` are learned from.
     """
     last = start + timedelta(weeks=weeks, days=-1)
     daily = daily_units(dated(lines, before=last + timedelta(1))).join(menu, "item_id")
@@ -72,26 +72,23 @@ def _daily_rates(history: DataFrame, weeks: int) -> DataFrame:
         if_on_sale_last_year(sold).alias("sold_then"),
     )
     category = Window.partitionBy("item_cat")
-    category_change = _steadied(
-        F.sum("sold_then").over(category), F.sum("expected_then").over(category), F.lit(1)
-    )
-    change = _steadied(F.col("sold_then"), F.col("expected_then"), category_change)
+    change = _steadied(F.sum("sold_then").over(category), F.sum("expected_then").over(category))
     return items.select("item_id", (F.col("level") * change).alias("rate"))
 
 
 def _weekday_factors(history: DataFrame) -> DataFrame:
-    """Each category's sales on each ``weekday`` of the last year over its daily mean, as ``factor``."""
+    """A ``factor`` per category and ``weekday``: last year's sales on it over the daily mean."""
     on_weekday = (F.when(F.weekday("sale_date") == day, F.col("units")) for day in range(7))
     return (
         history.where(F.col("weeks_ago") < _YEAR_WEEKS)
         .groupBy("item_cat")
         .agg(F.array(*map(sum_or_zero, on_weekday)).alias("week"), F.sum("units").alias("total"))
         .select("item_cat", "total", F.posexplode("week").alias("weekday", "sold"))
-        .withColumn("factor", _steadied(F.col("sold") * 7, F.col("total"), F.lit(1)))
+        .withColumn("factor", _steadied(F.col("sold") * 7, F.col("total")))
         .select("item_cat", "weekday", "factor")
     )
 
 
-def _steadied(actual: Column, expected: Column, prior: Column) -> Column:
-    """``actual / expected``, drawn toward ``prior`` the fewer units were expected."""
-    return (actual + _PRIOR_UNITS * prior) / (expected + _PRIOR_UNITS)
+def _steadied(actual: Column, expected: Column) -> Column:
+    """``actual / expected``, drawn toward 1 the fewer units were expected."""
+    return (actual + _PRIOR_UNITS) / (expected + _PRIOR_UNITS)

@@ -45,7 +45,7 @@ def lapse_prediction(
 
 
 def _snapshots(visits: DataFrame, cutoffs: list[int], days: int) -> DataFrame:
-    """Each customer known at each cutoff: how many ``days_ago`` they came, and if they ``lapsed``."""
+    """Per cutoff and known customer: how many ``days_ago`` they came, and if they ``lapsed``."""
     cutoff = F.col("cutoff")
     past = F.filter("visits", lambda visit: visit < cutoff)
     returned = F.exists("visits", lambda visit: visit.between(cutoff, cutoff + days - 1))

@@ -18,16 +18,17 @@ def item_recommendations(
 ) -> DataFrame:
     """For each customer before ``cutoff``, the ``n`` untried items that their peers buy most.
 
-    Peers have the same favourite item. The ``score`` is the share of them who bought the item, drawn
-    toward its share among all customers where the peers are few. Each group ranks the whole menu
-    once, so the work grows with the purchases, and no two customers are ever compared.
+    Peers have the same favourite item. The ``score`` is the share of them who bought the item,
+    drawn toward its share among all customers where the peers are few. Each group ranks the whole
+    menu once, so the work grows with the purchases, and no two customers are ever compared.
     """
+    favourite = best_by("item_id", "count").alias("favourite")
     customers = (
         on_menu(named(dated(lines, before=cutoff)), menu)
         .groupBy("cust_name", "item_id")
         .count()
         .groupBy("cust_name")
-        .agg(best_by("item_id", "count").alias("favourite"), F.collect_set("item_id").alias("tried"))
+        .agg(favourite, F.collect_set("item_id").alias("tried"))
     )
     customers = materialize(customers, "histories")
     rankings = materialize(_menu_rankings(customers, menu), "rankings")
@@ -60,6 +61,7 @@ def _menu_rankings(customers: DataFrame, menu: DataFrame) -> DataFrame:
     groups = customers.groupBy("favourite").agg((F.count("*") + _PRIOR_CUSTOMERS).alias("members"))
     real_buyers = purchases.groupBy("favourite", "item_id").agg(F.count("*").alias("buyers"))
     score = (F.col("buyers") / F.col("members")).alias("score")
+    best_first = F.sort_array(F.collect_list(F.struct(-F.col("buyers"), "item_id", score)))
     return (
         groups.select("favourite", F.inline(prior))
         .unionByName(real_buyers)
@@ -67,7 +69,7 @@ def _menu_rankings(customers: DataFrame, menu: DataFrame) -> DataFrame:
         .agg(F.sum("buyers").alias("buyers"))
         .join(groups, "favourite")
         .groupBy("favourite")
-        .agg(F.sort_array(F.collect_list(F.struct(-F.col("buyers"), "item_id", score))).alias("menu"))
+        .agg(best_first.alias("menu"))
         .select("favourite", "menu.item_id", "menu.score")
         .toDF("favourite", "ranked_items", "scores")
     )

@@ -1,6 +1,7 @@
 WITH folded AS (
     SELECT *,
-           trim(regexp_replace(lower(strip_accents(cust_name)), ' +', ' ', 'g'), ' ') AS folded_name,
+           trim(regexp_replace(lower(strip_accents(cust_name)), ' +', ' ', 'g'), ' ')
+               AS folded_name,
            count(*) OVER (PARTITION BY cust_name) AS spelling_lines
     FROM lines
 )

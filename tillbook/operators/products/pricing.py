@@ -31,7 +31,7 @@ def menu_price_history(prices: DataFrame) -> DataFrame:
 
 
 def with_logged_price(rows: DataFrame, prices: DataFrame, moment: str) -> DataFrame:
-    """Add ``logged_cents``, the price of each row's item at ``moment``; null before its first entry.
+    """Add ``logged_cents``, each row's item price at ``moment``; null before the first entry.
 
     ``rows`` must hold the moment's month as ``month_start``. This is an as-of join that sorts none
     of the rows: ended periods are joined by item and month, so a row is compared only with that

@@ -55,7 +55,7 @@ def balanced_roster(
 def _movable_duties(
     assignments: DataFrame, shifts: DataFrame, staff: DataFrame, limit: int
 ) -> DataFrame:
-    """Duties with the minutes by which their holder's week starts above the limit, as ``excess``."""
+    """Duties with the ``excess`` minutes by which their holder's week starts above the limit."""
     start, end = F.col("start_sec"), F.col("end_sec")
     return (
         duties(assignments.join(staff, "staff_id", "left_semi"), shifts)

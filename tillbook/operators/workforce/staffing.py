@@ -108,7 +108,7 @@ def _expected_demand(
 
 
 def _with_staff_needed(demand: DataFrame, budget: float) -> DataFrame:
-    """Share ``budget`` minutes by demand. A main cover that expects a line gets at least one seat."""
+    """Share ``budget`` minutes by demand. A main cover that expects a line always gets a seat."""
     expected = F.col("expected_lines")
     share = F.try_divide(expected, F.sum(expected).over(Window.partitionBy()))
     least = (F.col("main_cover") & (expected >= 1)).cast("int")

@@ -20,7 +20,7 @@ from tillbook.sources.tables import read_table
 
 
 def import_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Fill all nine tables from the import records, and return each refused record with its reason."""
+    """Fill all nine tables from the import records, and return the refused ones with a reason."""
     store = Store(spark, target or scratch_path(spark, "import"))
     _import(store, read_table(spark, data_dir, "import_records"), ALL_TABLES)
     return store.read("quarantine")
@@ -45,7 +45,7 @@ def _import(
     tables: Sequence[Table],
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
-    """Add the records that the store has not seen to ``tables`` or to ``quarantine``, and commit."""
+    """Add the records that the store has not seen to ``tables`` or ``quarantine``, and commit."""
     fresh, stored_keys = records.distinct(), None
     if "quarantine" in store:
         accepted = union_all(_stored_keys(store, table) for table in tables)

@@ -61,8 +61,8 @@ def low_stock_alerts(
 ) -> StreamJob:
     """The first date on which a stream of sales leaves an ingredient with under ``below`` packs.
 
-    ``inventory`` is the stock before any sale, and nothing is restocked. The alerts are derived from
-    stored daily item totals, whose number the calendar and the menu bound.
+    ``inventory`` is the stock before any sale, and nothing is restocked. The alerts are derived
+    from stored daily item totals, whose number the calendar and the menu bound.
     """
     weight = F.col("ing_weight").cast("long")
     tracked = (

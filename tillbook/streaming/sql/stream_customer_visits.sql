@@ -1,6 +1,7 @@
 WITH spaced AS (
     SELECT *,
-           sold_at > lag(sold_at) OVER (PARTITION BY cust_name ORDER BY sold_at) + INTERVAL 30 MINUTE
+           sold_at > lag(sold_at) OVER (PARTITION BY cust_name ORDER BY sold_at)
+                     + INTERVAL 30 MINUTE
                AS after_gap
     FROM visits
 ),
