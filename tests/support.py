@@ -2,7 +2,8 @@
 
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -91,6 +92,20 @@ def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
     assert_same_rows(rows(result), expected.fetchall())
 
 
+def side_by_side(
+    request: pytest.FixtureRequest, work: Callable[[str], object]
+) -> Iterator[dict[str, Future]]:
+    """Start ``work`` on the ``name`` of each selected test that uses the calling fixture.
+
+    A tiny query leaves most cores idle, so this is several times faster than taking turns.
+    """
+    users = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in users)
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(work, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change session settings for one block."""

@@ -2,12 +2,20 @@
 
 import pytest
 
-from tests.support import STATEMENTS, assert_matches_sql
+from tests.support import STATEMENTS, assert_matches_sql, side_by_side
 from tillbook.plans.catalog import PLANS
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(spark, request):
+    folder = request.getfixturevalue(request.param)
+
+    def compare(name):
+        assert_matches_sql(PLANS[name](spark, folder), name, folder)
+
+    yield from side_by_side(request, compare)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(PLANS[name](spark, folder), name, folder)
+def test_plan_matches_its_sql(comparisons, name):
+    comparisons[name].result()

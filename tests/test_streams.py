@@ -85,6 +85,32 @@ def test_a_void_takes_back_a_whole_day(arrive):
     assert arrive(corrected, order_changes=[move]) == []
 
 
+@pytest.mark.parametrize(
+    ("plan", "row_count"),
+    [
+        (streams.stream_customer_visits, 2),
+        (streams.stream_trending_items, 14),
+        (streams.stream_overtime_alerts, 2),
+    ],
+)
+def test_placeholder_dates_at_the_ends_of_the_calendar(spark, tmp_path, plan, row_count):
+    data, days = tmp_path / "data", ["0001-01-01", "9999-12-31"]
+    deliver(data, **{name: SMALL_SHOP[name] for name in ("menu_items", "shifts", "staff")})
+    for _ in range(2):
+        deliver(data, order_lines=numbered([line(at=f"{day} 00:00:00") for day in days]))
+        deliver(data, assignments=numbered([("R1", day, "H1", "S1") for day in days * 3]))
+        result = plan(spark, data, tmp_path / "store")
+    assert result.count() == row_count
+
+
+def test_a_target_serves_one_stream_with_one_set_of_parameters(spark, small_shop, tmp_path):
+    streams.stream_customer_visits(spark, small_shop, tmp_path)
+    with pytest.raises(ValueError, match="another run"):
+        streams.stream_loyalty_awards(spark, small_shop, tmp_path)
+    with pytest.raises(ValueError, match="another run"):
+        streams.stream_customer_visits(spark, small_shop, tmp_path, gap_minutes=5)
+
+
 def test_a_stream_without_files_has_an_empty_result(spark, tmp_path, arrive):
     (tmp_path / "data" / "order_lines.parquet").mkdir(parents=True)
     assert arrive(streams.stream_hourly_sales, menu_items=SMALL_SHOP["menu_items"]) == []

@@ -68,8 +68,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _setting(text: str) -> tuple[str, Any]:
-    """A parameter whose value is a date, JSON such as a number or list, or else plain text."""
+    """A parameter whose value is a date or ``today``, JSON such as a number or list, or text."""
     key, value = text.split("=", 1)
+    if value == "today":
+        return key, date.today()
     if re.fullmatch(r"\d{4}-\d\d-\d\d", value):
         return key, date.fromisoformat(value)
     try:
@@ -82,5 +84,5 @@ def _hand_over(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output is None:
         result.show(options.rows, truncate=False)
         return
-    parent, _, name = options.output.rstrip("/").rpartition("/")
-    publish(result, Folder(result.sparkSession, parent or "."), name, options.format)
+    parent, slash, name = options.output.rstrip("/").rpartition("/")
+    publish(result, Folder(result.sparkSession, parent if slash else "."), name, options.format)

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from datetime import date
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,8 +55,6 @@ _ON_CONDENSED_LINES = {
     products.top_item_by_daypart: performance.top_item_by_daypart,
 }
 
-_RUN_FILE = "_run.json"
-
 
 def run_all_reports(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = AS_OF
@@ -68,7 +65,7 @@ def run_all_reports(
     the finished reports and produces the rest. The saved ``monthly_kpis`` is published as a view.
     """
     folder = Folder(spark, target or scratch_path(spark, "reports"))
-    _claim(folder, {"data_dir": str(data_dir).rstrip("/"), "as_of": as_of.isoformat()})
+    folder.claim(data_dir=str(data_dir).rstrip("/"), as_of=as_of.isoformat())
     pending = [report for report in STANDARD_REPORTS if not folder.has(report.__name__)]
     lines, menu = read_tables(spark, data_dir, "order_lines", "menu_items")
     if len(_ON_CONDENSED_LINES.keys() & pending) > 1:
@@ -94,11 +91,3 @@ def run_all_reports(
     # The slowest reports stand near the end of the list, so that is where the work starts.
     summary = sorted(run_together(spark, produce, reversed(STANDARD_REPORTS)))
     return small_table(spark, summary, "report_number int, report_name string, row_count long")
-
-
-def _claim(folder: Folder, run: dict[str, Any]) -> None:
-    """Tie the folder to one input and date, so that a restart cannot mix two different runs."""
-    if not folder.has(_RUN_FILE):
-        folder.write_json(_RUN_FILE, run)
-    elif (earlier := folder.read_json(_RUN_FILE)) != run:
-        raise ValueError(f"{folder.path} holds the reports of another run: {earlier}")

@@ -11,6 +11,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_RUN_FILE = "_run.json"
+
 
 class Folder:
     """A folder on any file system that the session can reach."""
@@ -19,7 +21,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._hadoop_path(self.path).getFileSystem(settings)
+        self._files = self._locate("").getFileSystem(settings)
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -56,6 +58,13 @@ class Folder:
             stream.close()
         self.move_into_place(draft, name)
 
+    def claim(self, **run: Any) -> None:
+        """Tie the folder to the settings of one run, so that a restart cannot mix two runs."""
+        if not self.has(_RUN_FILE):
+            self.write_json(_RUN_FILE, run)
+        elif (earlier := self.read_json(_RUN_FILE)) != run:
+            raise ValueError(f"{self.path} holds the results of another run: {earlier}")
+
     def subfolder_until_exit(self, prefix: str) -> str:
         """Create a subfolder under a new name, which is removed when the application ends."""
         name = self._new_subfolder(prefix)

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from tillbook.sources.files import in_even_files
 from tillbook.sources.filesystem import Folder
 
-Partitions = Collection[date | int | None]
+Partitions = Collection[date | int | str | None]
 
 _COMMITS = "_commits"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

@@ -48,7 +48,7 @@ def overtime_alerts(
             alerts = changed.where(F.col("total_worked_hours") > max_hours)
             upsert(store, "alerts", alerts, ["staff_id", "week_start"], "month", replacing=changed)
 
-    return StreamJob(totals, fold, "alerts", tuple(totals.columns))
+    return StreamJob(totals, fold, "alerts", tuple(totals.columns), {"max_hours": max_hours})
 
 
 def low_stock_alerts(
@@ -89,4 +89,4 @@ def low_stock_alerts(
         store.replace("alerts", alerts)
 
     columns = ("ing_id", "opening_amount", "low_on", "amount_left")
-    return StreamJob(daily_units(on_menu(lines, menu)), fold, "alerts", columns)
+    return StreamJob(daily_units(on_menu(lines, menu)), fold, "alerts", columns, {"below": below})

@@ -36,13 +36,13 @@ def customer_visits(lines: DataFrame, gap_minutes: int = 30) -> StreamJob:
         # Lines in the same slot of the clock are closer than the gap, so they share a visit.
         slots = _joined(batch, F.floor(clock_seconds(start) / (gap_minutes * MINUTE + 1)))
         with staged(store.spark, slots) as slots:
-            first_month = slots.agg(month_of(F.min(start) - gap)).first()[0]
+            first_month = slots.agg(month_of(F.min(start) - gap).cast("string")).first()[0]
             reach = slots.groupBy("cust_name").agg(
                 (F.min(start) - gap).alias("earliest"), (F.max(end) + gap).alias("latest")
             )
             near = (
                 store.read("visits", like=slots)
-                .where(F.col("end_month") >= F.lit(first_month))
+                .where(F.col("end_month") >= F.lit(first_month).cast("date"))
                 .join(reach, "cust_name")
                 .where((end >= F.col("earliest")) & (start <= F.col("latest")))
                 .select(slots.columns)
@@ -50,7 +50,7 @@ def customer_visits(lines: DataFrame, gap_minutes: int = 30) -> StreamJob:
             visits = _merge_close(slots.union(near), gap)
             revise(store, "visits", near, visits, ["cust_name", "visit_start"], "end_month")
 
-    return StreamJob(moments, fold, "visits", tuple(moments.columns))
+    return StreamJob(moments, fold, "visits", tuple(moments.columns), {"gap_minutes": gap_minutes})
 
 
 def loyalty_awards(
@@ -62,34 +62,40 @@ def loyalty_awards(
     are never needed again, and what is stored per customer stays a handful of rows.
     """
     purchases = named(dated(lines)).select("cust_name", "sale_date")
+    day, counts_by_then = ["cust_name", "sale_date"], ["lines_by_then", "days_by_then"]
     timeline = Window.partitionBy("cust_name").orderBy("sale_date")
     qualified = (F.col("lines_by_then") >= min_lines) & (F.col("days_by_then") >= min_days)
 
-    def fold(store: Store, batch: DataFrame) -> None:
-        day = ["cust_name", "sale_date", "month"]
-        arrived = batch.withColumn("month", month_of(F.col("sale_date"))).groupBy(day).count()
-        with staged(store.spark, arrived) as arrived:
-
-            def stored(name: str, like: DataFrame) -> DataFrame:
-                return store.read(name, like=like).join(arrived, "cust_name", "left_semi")
-
-            known = stored("progress", arrived)
-            progress = (
-                known.union(arrived)
-                .groupBy(day)
-                .agg(F.sum("count").alias("count"))
-                .withColumn("lines_by_then", F.sum("count").over(timeline))
-                .withColumn("days_by_then", F.row_number().over(timeline))
-                .withColumn("after_award", F.lag(qualified, default=False).over(timeline))
-                .where(~F.col("after_award"))
-            )
-            awards = progress.where(qualified).select(*day, "lines_by_then", "days_by_then")
+    def up_to_award(counts: DataFrame) -> DataFrame:
+        return (
+            counts.repartition("cust_name")
+            .groupBy(*day, "month")
+            .agg(F.sum("count").alias("count"))
+            .withColumn("lines_by_then", F.sum("count").over(timeline))
+            .withColumn("days_by_then", F.row_number().over(timeline))
+            .withColumn("after_award", F.lag(qualified, default=False).over(timeline))
+            .where(~F.col("after_award"))
+        )
+
+    def award(store: Store, arrived: DataFrame) -> None:
+        def stored(name: str, like: DataFrame) -> DataFrame:
+            return store.read(name, like=like).join(arrived, "cust_name", "left_semi")
+
+        known = stored("progress", arrived)
+        with staged(store.spark, up_to_award(known.union(arrived))) as progress:
+            awards = progress.where(qualified).select(*day, "month", *counts_by_then)
             awards = awards.withColumnRenamed("sale_date", "qualified_on")
             revise(store, "awards", stored("awards", awards), awards, ["cust_name"], "month")
-            revise(store, "progress", known, progress.select(known.columns), day[:2], "month")
+            revise(store, "progress", known, progress.select(known.columns), day, "month")
+
+    def fold(store: Store, batch: DataFrame) -> None:
+        counts = batch.groupBy(*day, month_of(F.col("sale_date")).alias("month")).count()
+        with staged(store.spark, counts) as arrived:
+            award(store, arrived)
 
-    columns = ("cust_name", "qualified_on", "lines_by_then", "days_by_then")
-    return StreamJob(purchases, fold, "awards", columns)
+    columns = ("cust_name", "qualified_on", *counts_by_then)
+    parameters = {"min_lines": min_lines, "min_days": min_days}
+    return StreamJob(purchases, fold, "awards", columns, parameters)
 
 
 def _merge_close(spans: DataFrame, gap: Column) -> DataFrame:

@@ -1,11 +1,12 @@
 """Running a stream into a store, so that every batch takes effect exactly once."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.sources.filesystem import Folder
 from tillbook.sources.scratch import scratch_path
 from tillbook.sources.store import Store
 
@@ -15,13 +16,15 @@ class StreamJob:
     """A stream, the way to ``fold`` each of its batches into a store, and the resulting table.
 
     A batch's changes are committed together with its number. When Spark replays a batch after a
-    stop, that number tells whether it has already taken effect.
+    stop, that number tells whether it has already taken effect. What is stored depends on the
+    ``parameters``, so a target cannot be resumed with others, nor by another job.
     """
 
     updates: DataFrame
     fold: Callable[[Store, DataFrame], None]
     table: str
     columns: tuple[str, ...]
+    parameters: Mapping[str, int] = field(default_factory=dict)
 
     def start(self, target: str, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint in ``target``, and return the running query.
@@ -29,11 +32,13 @@ class StreamJob:
         It looks for new rows at the interval ``every``, such as ``"1 minute"``. Without one it
         ends after the rows that are there now.
         """
+        folder = Folder(self.updates.sparkSession, target)
+        folder.claim(table=self.table, columns=list(self.columns), **self.parameters)
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
             self.updates.writeStream.outputMode("update")
             .foreachBatch(lambda batch, batch_id: self._apply(target, batch, batch_id))
-            .option("checkpointLocation", f"{target}/_checkpoint")
+            .option("checkpointLocation", folder / "_checkpoint")
             .trigger(**trigger)
             .start()
         )

@@ -1,7 +1,5 @@
 """Sales figures kept current from a stream of typed order lines."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,10 +86,11 @@ def trending_items(lines: DataFrame, menu: DataFrame, n: int = 5) -> StreamJob:
         with staged(store.spark, batch) as changed:
             store_daily_units(store, changed)
             months = partitions_of(_in_windows(changed), "window_month")
-        months_before = [(month - timedelta(days=1)).replace(day=1) for month in months]
+        month = F.col("sale_month")
+        in_reach = month.isin(months) | F.add_months(month, 1).isin(months)
         best_first = Window.partitionBy("window_end").orderBy(F.desc("units"), "item_id")
         leaders = (
-            _in_windows(store.read("daily_units", [*months, *months_before]))
+            _in_windows(store.read("daily_units").where(in_reach))
             .where(F.col("window_month").isin(months))
             .groupBy("window_month", "window_end", "item_id")
             .agg(F.sum("units").alias("units"))
@@ -102,7 +101,7 @@ def trending_items(lines: DataFrame, menu: DataFrame, n: int = 5) -> StreamJob:
         store.replace("trending", in_even_files(leaders, "window_month"), "window_month", months)
 
     columns = ("window_end", "rank", "item_id", "item_name", "units")
-    return StreamJob(daily_units(on_menu(lines, menu)), fold, "trending", columns)
+    return StreamJob(daily_units(on_menu(lines, menu)), fold, "trending", columns, {"n": n})
 
 
 def store_daily_units(store: Store, changed: DataFrame) -> None:
