@@ -92,10 +92,10 @@ def top_shift_staff(spark: SparkSession, data_dir: str, **options: Any) -> DataF
     return attribution.top_shift_staff(*tables, **options)
 
 
-def staff_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def staff_revenue_rank(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Employees ranked by the revenue taken during their shifts."""
     tables = read_tables(spark, data_dir, "order_lines", "menu_items", "rota", "shifts")
-    return attribution.staff_revenue_rank(*tables)
+    return attribution.staff_revenue_rank(*tables, **options)
 
 
 def uncovered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
