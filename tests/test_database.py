@@ -120,6 +120,16 @@ def test_conformed_lines_are_split_by_month(spark, tmp_path):
     assert rows(store.read("order_lines", [None]), "time_status") == [("unreadable",)]
 
 
+def test_recovered_times_can_replace_those_of_a_loaded_database(spark, tmp_path):
+    lines = numbered([line(at="13/03/2024 09:00")])
+    data = write_tables(tmp_path / "data", **SMALL_SHOP | {"order_lines": lines})
+    target = tmp_path / "database"
+    database.load_database(spark, data, target)
+    assert rows(PLANS["sales_by_hour"](spark, target)) == [(None, 3)]
+    database.conform_order_lines(spark, data, target)
+    assert rows(PLANS["sales_by_hour"](spark, target)) == [(9, 3)]
+
+
 def test_the_cleaned_copy_and_the_repeats_make_up_the_input(spark, awkward, tmp_path):
     removed = {row[0] for row in rows(database.repeated_order_lines(spark, awkward, tmp_path))}
     delivered = rows(read_delivered(spark, awkward, "order_lines"))

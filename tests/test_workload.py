@@ -48,6 +48,14 @@ def test_the_command_line_lists_every_plan(capsys):
     assert [entry.split()[0] for entry in capsys.readouterr().out.splitlines()] == list(PLANS)
 
 
+def test_the_command_line_describes_every_plan(capsys):
+    for name in PLANS:
+        main(["describe", name])
+    described = capsys.readouterr().out
+    assert described.count("Parameters: ") == len(PLANS)
+    assert "Parameters: remove_below=5, low=10, high=15, min_revenue=40" in described
+
+
 def test_the_command_line_passes_parameters_and_saves(spark, small_shop, tmp_path):
     settings = ["--set", "as_of=2024-02-20", "--set", "ignore_anonymous=true"]
     output = str(tmp_path / "out")

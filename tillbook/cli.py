@@ -1,4 +1,4 @@
-"""The command line: ``python -m tillbook list``, ``run`` and ``sql``."""
+"""The command line: ``python -m tillbook list``, ``describe``, ``run`` and ``sql``."""
 
 import argparse
 import inspect
@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tillbook.plans import customers, sales
-from tillbook.plans.catalog import PLANS
+from tillbook.plans.catalog import PLANS, describe
 from tillbook.session import build_session
 from tillbook.sources.files import FORMATS, publish
 from tillbook.sources.filesystem import Folder
@@ -28,6 +28,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, plan in PLANS.items():
             print(f"{name:32}{inspect.getdoc(plan).splitlines()[0]}")
         return
+    if options.command == "describe":
+        print(describe(options.plan))
+        return
 
     spark = build_session(options.master)
     if options.command == "run":
@@ -51,6 +54,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list all reports and jobs")
+    about = commands.add_parser("describe", help="explain a report or job, and its parameters")
+    about.add_argument("plan", choices=PLANS, metavar="NAME")
     run = commands.add_parser("run", parents=[shared], help="run a report or job")
     run.add_argument("plan", choices=PLANS, metavar="NAME")
     run.add_argument(

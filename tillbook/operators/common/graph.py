@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numeric import sum_or_zero
+from tillbook.operators.common.frames import join_with_nulls
 from tillbook.sources.scratch import materialize
 
 # PageRank steps that are planned as one query, between two checks for convergence.
@@ -28,9 +29,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest node around it."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest")).toDF("root", "lowest")
-    return links.join(lowest, "root", "left").select(
-        "node", F.coalesce("lowest", "root").alias("root")
-    )
+    # The root of a giant component is a hot key. Spark splits one only if both sides come straight
+    # from a shuffle, and for the null-safe join it cannot reuse that of the aggregate.
+    joined = join_with_nulls(links, lowest, ["root"], "left")
+    return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

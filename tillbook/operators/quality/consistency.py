@@ -24,7 +24,7 @@ REFERENCES = (
 def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ids that point to nothing, with how many rows hold each; null counts as such an id.
 
-    Those rows silently drop out of every report that follows the reference.
+    Those rows silently drop out of every report that looks the id up.
     """
 
     def orphans(table: str, column: str, target: str, target_column: str) -> DataFrame:

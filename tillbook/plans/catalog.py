@@ -47,3 +47,18 @@ def _is_plan(member: object) -> bool:
 PLANS: dict[str, Plan] = {
     name: plan for module in _MODULES for name, plan in vars(module).items() if _is_plan(plan)
 }
+
+
+def describe(name: str) -> str:
+    """What a plan does and which parameters it takes, including those of its operator."""
+    plan, operator_name = PLANS[name], name.removeprefix("stream_")
+    modules = filter(inspect.ismodule, inspect.getclosurevars(plan).globals.values())
+    functions = [plan, *filter(None, (vars(module).get(operator_name) for module in modules))]
+    defaults = [
+        f"{parameter.name}={parameter.default}"
+        for function in functions
+        for parameter in inspect.signature(function).parameters.values()
+        if parameter.default is not parameter.empty
+    ]
+    parameters = f"Parameters: {', '.join(defaults) or 'none'}"
+    return "\n\n".join([*map(inspect.getdoc, functions), parameters])

@@ -4,7 +4,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.workforce import attribution, balancing, coverage, hours, staffing
+from tillbook.operators.workforce import (
+    attribution,
+    balancing,
+    coverage,
+    hours,
+    staff_sales,
+    staffing,
+)
 from tillbook.sources.tables import read_delivered, read_tables
 
 
@@ -95,7 +102,7 @@ def top_shift_staff(spark: SparkSession, data_dir: str, **options: Any) -> DataF
 def staff_revenue_rank(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Employees ranked by the revenue taken during their shifts."""
     tables = read_tables(spark, data_dir, "order_lines", "menu_items", "rota", "shifts")
-    return attribution.staff_revenue_rank(*tables, **options)
+    return staff_sales.staff_revenue_rank(*tables, **options)
 
 
 def uncovered_sales(spark: SparkSession, data_dir: str) -> DataFrame:

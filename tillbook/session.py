@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A stream's batches reuse more generated classes than the 100 that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # With a class loader per session, compiling a query looks up classes over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
