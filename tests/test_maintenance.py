@@ -6,6 +6,7 @@ import pytest
 
 from tests.datasets import AWKWARD, line, numbered
 from tests.support import assert_matches_sql, rows, stopped_at_commit, write_tables
+from tillbook.operators.ingest import change_log
 from tillbook.plans.maintenance import apply_sales, merge_order_changes, refresh_daily_sales
 from tillbook.sources.store import Store
 from tillbook.sources.tables import read_tables
@@ -29,6 +30,12 @@ def test_changes_may_be_split_and_applied_again(spark, awkward, tmp_path):
     }
 
 
+def test_a_feed_too_large_to_broadcast_gives_the_same_table(spark, awkward, monkeypatch):
+    monkeypatch.setattr(change_log, "_MAX_BROADCAST_IDS", 3)
+    merged = merge_order_changes(spark, awkward, rows_per_block=200)
+    assert_matches_sql(merged, "merge_order_changes", awkward)
+
+
 def test_a_late_older_upsert_does_not_revive_a_line(spark, tmp_path):
     delete = (1, datetime(2024, 3, 2), "delete", 1, *[None] * 6)
     upsert = (2, datetime(2024, 3, 1), "upsert", 1, *line())
@@ -43,8 +50,10 @@ def test_a_stop_leaves_the_old_table_and_a_merge_rewrites_one_block(spark, tmp_p
     lines = numbered([line()] * 29)
     data = write_tables(tmp_path / "data", order_lines=lines, order_changes=[change])
     target = tmp_path / "store"
-    with stopped_at_commit(2):
-        merge_order_changes(spark, data, target, rows_per_block=10)
+    unchanged = write_tables(tmp_path / "unchanged", order_lines=lines)
+    merge_order_changes(spark, unchanged, target, rows_per_block=10)
+    with stopped_at_commit(1):
+        merge_order_changes(spark, data, target)
     before = Store(spark, target).read("order_lines")
     assert rows(before, "quantity") == [(1,)] * 29
 

@@ -9,6 +9,7 @@ import pytest
 
 from tests.datasets import SMALL_SHOP, line, numbered
 from tests.support import ask, assert_matches_sql, rows, write_tables
+from tillbook.operators.workforce import pairing
 from tillbook.operators.workforce.pools import relieve_givers
 from tillbook.plans.workforce import balanced_roster, demand_based_roster, workload_rebalance
 
@@ -61,9 +62,13 @@ def test_a_longer_move_undoes_a_needless_earlier_one():
     assert dict(zip(solved["shift_id"], solved["to_staff_id"])) == {"long": "S3", "short": None}
 
 
-def test_pairs_are_the_same_in_small_tiles(spark, sample):
-    pairs = workload_rebalance(spark, sample, tile_size=3)
+@pytest.mark.parametrize("tile_size", [2, 3])
+def test_pairs_are_whole_and_sorted_across_tiles_and_tasks(spark, sample, monkeypatch, tile_size):
+    monkeypatch.setattr(pairing, "_PAIRS_PER_TASK", 50)
+    pairs = workload_rebalance(spark, sample, tile_size=tile_size)
     assert_matches_sql(pairs, "workload_rebalance", sample)
+    ids = rows(pairs, "overworked_id", "underworked_id")
+    assert ids == sorted(ids) and len({under for _, under in ids}) > 2
 
 
 @pytest.mark.parametrize("pool_size", [2_000, 6])

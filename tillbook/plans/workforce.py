@@ -9,6 +9,7 @@ from tillbook.operators.workforce import (
     balancing,
     coverage,
     hours,
+    pairing,
     staff_sales,
     staffing,
 )
@@ -42,7 +43,7 @@ def shifts_worked(spark: SparkSession, data_dir: str, **options: Any) -> DataFra
 def workload_rebalance(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Overworked and underworked employees, paired as candidates for moving shifts."""
     tables = read_tables(spark, data_dir, "assignments", "shifts", "staff")
-    return hours.workload_rebalance(*tables, **options)
+    return pairing.workload_rebalance(*tables, **options)
 
 
 def weekly_payroll(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:

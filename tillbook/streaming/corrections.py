@@ -29,9 +29,10 @@ def corrected_sales(
 ) -> StreamJob:
     """Daily totals per category of the fixed ``lines``, as the stream of ``changes`` corrects them.
 
-    The lines are summed once. After that a change takes back what its line had last added, and adds
-    the new line if there is one. Only the files near the changed row ids are read for that. Amounts
-    are taken back at the menu's prices, so a new menu calls for a new target.
+    The lines are summed once, with the first batch. After that a change takes back what its line
+    had last added, and adds the new line if there is one. Only the files near the changed row ids
+    are read for that. Amounts are taken back at the menu's prices, so a new menu calls for a new
+    target.
     """
 
     def signed_totals(*parts: tuple[DataFrame, int]) -> DataFrame:
@@ -51,24 +52,33 @@ def corrected_sales(
             .withColumn("sale_month", month_of(F.col("sale_date")))
         )
 
-    def add(store: Store, amounts: DataFrame) -> None:
-        add_to_totals(store, "daily_sales", amounts, _KEYS, "sale_month", F.col("line_count") > 0)
-
     def fold(store: Store, batch: DataFrame) -> None:
-        if "daily_sales" not in store:
+        is_first_batch = "daily_sales" not in store
+        if is_first_batch:
             choose_blocks(store, lines, rows_per_block)
-            add(store, signed_totals((lines, 1)))
         with logged_changes(store, batch) as deciding:
-            first_changes = deciding.where(F.col("previous").isNull())
-            original = lines.where(_near(first_changes)).join(first_changes, "row_id", "left_semi")
-            is_upsert = F.col("change_type") == UPSERT
-            replaced = deciding.select("previous.*").where(is_upsert)
-            current = deciding.where(is_upsert)
-            add(store, signed_totals((original, -1), (replaced, -1), (current, 1)))
+            if is_first_batch:
+                parts = [(lines.join(deciding, "row_id", "left_anti"), 1)]
+            else:
+                parts = [(old, -1) for old in _old_lines(deciding, lines)]
+            amounts = signed_totals(*parts, (_upserts(deciding), 1))
+            has_lines = F.col("line_count") > 0
+            add_to_totals(store, "daily_sales", amounts, _KEYS, "sale_month", keep=has_lines)
 
     return StreamJob(changes, fold, "daily_sales", (*_KEYS, "line_count", "units", "revenue"))
 
 
+def _old_lines(deciding: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the ``deciding`` changes replace: original ``lines``, and those of earlier changes."""
+    first_changes = deciding.where(F.col("previous").isNull())
+    originals = lines.where(_near(first_changes)).join(first_changes, "row_id", "left_semi")
+    return originals, _upserts(deciding.select("previous.*"))
+
+
+def _upserts(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col("change_type") == UPSERT)
+
+
 def _near(changes: DataFrame) -> Column:
     """A few ranges that cover the row ids of ``changes``, leaving out the widest gaps."""
     blocks = changes.groupBy("block").agg(F.min("row_id"), F.max("row_id")).collect()
