@@ -1,4 +1,7 @@
-"""Column expressions, against Python's own calendar, CSV and Unicode handling."""
+"""Column expressions, against Python's own calendar, CSV and Unicode handling.
+
+The names and damaged values here are made up for the tests.
+"""
 
 import csv
 import io

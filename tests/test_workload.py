@@ -67,3 +67,5 @@ def test_the_command_line_runs_sql_on_tables_and_views(spark, small_shop, capsys
     query = "SELECT max(revenue) FROM category_revenue JOIN menu_items USING (item_cat)"
     main(["sql", query, "--data", small_shop])
     assert "57.50" in capsys.readouterr().out
+    main(["sql", "SELECT min(total_worked_hours) FROM Weekly_Hours", "--data", small_shop])
+    assert "-16" in capsys.readouterr().out

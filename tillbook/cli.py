@@ -10,15 +10,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tillbook.plans import customers, sales
-from tillbook.plans.catalog import PLANS, describe
+from tillbook.plans.catalog import PLANS, REPORTS, describe
 from tillbook.session import build_session
 from tillbook.sources.files import FORMATS, publish
 from tillbook.sources.filesystem import Folder
-from tillbook.sources.views import register_tables
-
-# The plans that publish their report as a view of the same name.
-_VIEWS = (sales.monthly_kpis, sales.category_revenue, customers.customer_segments)
+from tillbook.sources.views import as_view, register_tables
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -37,8 +33,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = PLANS[options.plan](spark, options.data, **dict(options.settings))
     else:
         register_tables(spark, options.data)
-        for publish_view in _VIEWS:
-            publish_view(spark, options.data)
+        for name in REPORTS.keys() & re.findall(r"\w+", options.statement.lower()):
+            report = REPORTS[name](spark, options.data)
+            # A few reports publish their own view, which must not be redefined in terms of itself.
+            if not spark.catalog.tableExists(name):
+                as_view(name, report)
         result = spark.sql(options.statement)
     _hand_over(result, options)
 
@@ -67,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar="KEY=VALUE",
         help="a parameter, such as n=10, as_of=2025-06-01 or target=/warehouse/reports",
     )
-    sql = commands.add_parser("sql", parents=[shared], help="run Spark SQL on the tables and views")
+    sql = commands.add_parser("sql", parents=[shared], help="query tables and reports by name")
     sql.add_argument("statement")
     return parser
 

@@ -48,6 +48,11 @@ PLANS: dict[str, Plan] = {
     name: plan for module in _MODULES for name, plan in vars(module).items() if _is_plan(plan)
 }
 
+# The plans that store nothing.
+REPORTS = {
+    name: plan for name, plan in PLANS.items() if "target" not in inspect.signature(plan).parameters
+}
+
 
 def describe(name: str) -> str:
     """What a plan does and which parameters it takes, including those of its operator."""

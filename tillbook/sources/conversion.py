@@ -6,9 +6,9 @@ lower case, ``assignments.work_date`` is a date, and a shift's times are ``start
 """
 
 from collections.abc import Callable
-from functools import cache
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import parse_date, parse_time_of_day, parse_timestamp
@@ -52,11 +52,12 @@ def ignoring_case_and_accents(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def _parsed(rows: DataFrame, column: str, parse: Callable[[Column], Column]) -> DataFrame:
-    is_text = (column, "string") in rows.dtypes
-    return rows.withColumn(column, _expression(column, parse)) if is_text else rows
+    if (column, "string") not in rows.dtypes:
+        return rows
+    return rows.withColumn(column, _expression(rows.sparkSession, column, parse))
 
 
-@cache
-def _expression(column: str, parse: Callable[[Column], Column]) -> Column:
-    """Built only once, because a parser takes hundreds of calls into the JVM."""
+@lru_cache(maxsize=16)
+def _expression(spark: SparkSession, column: str, parse: Callable[[Column], Column]) -> Column:
+    """Built once per session, because a parser takes hundreds of calls into the JVM."""
     return parse(F.col(column))

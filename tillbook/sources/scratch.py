@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.filesystem import Folder
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _lock = Lock()
 
 
@@ -52,9 +52,9 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
     with _lock:
-        if application not in _application_folders:
-            shared = Folder(spark, shared_folder(spark))
-            _application_folders[application] = shared.subfolder_until_exit("tillbook")
-        return _application_folders[application]
+        if key not in _application_folders:
+            _application_folders[key] = Folder(spark, shared).subfolder_until_exit("tillbook")
+        return _application_folders[key]
