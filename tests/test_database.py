@@ -50,11 +50,22 @@ def test_a_broken_rule_stores_nothing(spark, tmp_path, lines, complaint):
     assert "staff" not in Store(spark, tmp_path / "database")
 
 
-def test_a_missing_or_mistyped_column_is_refused(spark, tmp_path):
+def test_a_refused_load_leaves_the_earlier_one_and_lists_its_leftovers(spark, small_shop, tmp_path):
+    target = tmp_path / "database"
+    database.load_database(spark, small_shop, target)
+    twice = write_tables(tmp_path / "data", staff=SMALL_SHOP["staff"] * 2)
+    with pytest.raises(BrokenRules, match="table staff breaks primary_key"):
+        database.load_database(spark, twice, target)
+    assert_matches_sql(PLANS["weekly_hours"](spark, target), "weekly_hours", small_shop)
+    assert len(Store(spark, target).superseded_folders()) == 10
+
+
+@pytest.mark.parametrize("name", ["load_database", "run_all_reports"])
+def test_a_missing_or_mistyped_column_is_refused(spark, tmp_path, name):
     data = write_tables(tmp_path)
     pq.write_table(pa.table({"inv_id": ["V1"], "quantity": [1.5]}), tmp_path / "inventory.parquet")
     with pytest.raises(SchemaMismatch, match="ing_id is missing.*quantity is double"):
-        database.load_database(spark, data)
+        PLANS[name](spark, data)
 
 
 def test_a_missing_table_is_named(spark, tmp_path):

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_matches_sql, configured, rows
+from tests.support import assert_matches_sql, configured, rows, side_by_side
 from tillbook.operators.common.lines import dated
 from tillbook.plans.catalog import PLANS
 from tillbook.plans.workload import STANDARD_REPORTS
@@ -104,11 +104,16 @@ def test_a_loaded_database_gives_the_same_report(spark, awkward, database, name)
     assert_matches_sql(PLANS[name](spark, database), name, awkward)
 
 
+@pytest.fixture(scope="module")
+def collected(spark, sample, request):
+    yield from side_by_side(request, lambda name: PLANS[name](spark, sample).collect())
+
+
 @pytest.mark.parametrize("name", SORT_KEYS)
-def test_rows_come_in_order_with_nulls_first(spark, sample, name):
+def test_rows_come_in_order_with_nulls_first(collected, name):
     def place(row):
         values = (-row[key[1:]] if key[0] == "-" else row[key] for key in SORT_KEYS[name])
         return [(value is not None, value) for value in values]
 
-    places = [place(row) for row in PLANS[name](spark, sample).collect()]
+    places = [place(row) for row in collected[name].result()]
     assert len(places) > 1 and places == sorted(places)

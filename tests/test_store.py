@@ -96,6 +96,12 @@ def test_intermediate_tables_lie_in_the_configured_folder(spark):
     assert not list(shared.glob("*/staged-*"))
 
 
+def test_the_shared_folder_is_looked_up_for_every_table(spark, tmp_path, monkeypatch):
+    materialize(spark.range(3), "earlier")
+    monkeypatch.setattr("tillbook.sources.scratch.shared_folder", lambda session: str(tmp_path))
+    assert str(tmp_path) in materialize(spark.range(3), "later").inputFiles()[0]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

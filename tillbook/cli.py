@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import re
 from collections.abc import Sequence
 from datetime import date
@@ -14,6 +15,8 @@ from tillbook.plans.catalog import PLANS, REPORTS, describe
 from tillbook.session import build_session
 from tillbook.sources.files import FORMATS, publish
 from tillbook.sources.filesystem import Folder
+from tillbook.sources.schema import TABLES
+from tillbook.sources.tables import verify_schema
 from tillbook.sources.views import as_view, register_tables
 
 
@@ -28,7 +31,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(describe(options.plan))
         return
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
     spark = build_session(options.master)
+    for table in TABLES:
+        verify_schema(spark, options.data, table)
     if options.command == "run":
         result = PLANS[options.plan](spark, options.data, **dict(options.settings))
     else:
@@ -36,8 +43,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name in REPORTS.keys() & re.findall(r"\w+", options.statement.lower()):
             report = REPORTS[name](spark, options.data)
             # A few reports publish their own view, which must not be redefined in terms of itself.
-            if not spark.catalog.tableExists(name):
-                as_view(name, report)
+            spark.catalog.dropTempView(name)
+            as_view(name, report)
         result = spark.sql(options.statement)
     _hand_over(result, options)
 

@@ -19,7 +19,7 @@ def dated(lines: DataFrame, since: date | None = None, before: date | None = Non
     Of lines that are stored by ``sale_month``, only the months of those dates are read.
     """
     time = F.col("created_at")
-    if "sale_month" in lines.columns:
+    if ("sale_month", "date") in lines.dtypes:
         first_month = (since or date.min).replace(day=1)
         lines = lines.where(F.col("sale_month").between(str(first_month), str(before or date.max)))
     if since is not None:

@@ -1,5 +1,6 @@
 """The standard set of reports, produced and saved in one restartable run."""
 
+import logging
 from collections.abc import Callable
 from datetime import date
 
@@ -14,10 +15,13 @@ from tillbook.plans import baskets, customers, inventory, products, sales, workf
 from tillbook.plans.concurrency import run_together
 from tillbook.sources.files import publish
 from tillbook.sources.filesystem import Folder
+from tillbook.sources.schema import DECLARED_TABLES
 from tillbook.sources.scratch import materialize, scratch_path
-from tillbook.sources.tables import read_tables
+from tillbook.sources.tables import read_tables, verify_schema
 from tillbook.sources.views import as_view
 
+_log = logging.getLogger(__name__)
+
 # Reports are numbered from 1 in this order.
 STANDARD_REPORTS = (
     workforce.weekly_hours,
@@ -64,6 +68,7 @@ def run_all_reports(
     A report gets its name only once it is complete, so a second run into the same ``target`` keeps
     the finished reports and produces the rest. The saved ``monthly_kpis`` is published as a view.
     """
+    run_together(spark, lambda name: verify_schema(spark, data_dir, name), DECLARED_TABLES)
     folder = Folder(spark, target or scratch_path(spark, "reports"))
     folder.claim(data_dir=str(data_dir).rstrip("/"), as_of=as_of.isoformat())
     pending = [report for report in STANDARD_REPORTS if not folder.has(report.__name__)]
@@ -84,6 +89,7 @@ def run_all_reports(
             saved = publish(compute(report), folder, name)
         else:
             saved = spark.read.parquet(folder / name)
+        _log.info("%s %s", "saved" if report in pending else "kept", folder / name)
         if report is sales.monthly_kpis:
             as_view(name, saved.orderBy("month"))
         return STANDARD_REPORTS.index(report) + 1, name, saved.count()

@@ -12,6 +12,7 @@ visible at the same moment, a restarted job knows exactly where to go on. One jo
 store at a time; any number may read it. Nothing is ever deleted.
 """
 
+import logging
 from collections import Counter
 from collections.abc import Collection
 from datetime import date
@@ -27,6 +28,8 @@ from tillbook.sources.filesystem import Folder
 
 Partitions = Collection[date | int | str | None]
 
+_log = logging.getLogger(__name__)
+
 _COMMITS = "_commits"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -87,15 +90,16 @@ class Store:
         self._folder.write_json(_commit_file(self._version + 1), state)
         self._version += 1
         self.marks = state["marks"]
+        _log.info("committed version %d of %s %s", self._version, self._folder.path, self.marks)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the tables no longer use; safe to delete while no job uses the store."""
+        """Folders that were replaced or never committed; safe to delete while no job runs."""
         unused = []
-        for name in self._tables:
+        for name in set(self._folder.names()) - {_COMMITS}:
             in_use = {folder.split("/")[0] for folder in self._folders(name)}
-            writes = self._folder.names(name)
-            unused += [self._folder / f"{name}/{write}" for write in writes if write not in in_use]
-        return unused
+            writes = {entry for entry in self._folder.names(name) if entry.startswith("write=")}
+            unused += [self._folder / f"{name}/{write}" for write in writes - in_use]
+        return sorted(unused)
 
     def _swap(
         self, name: str, outgoing: list[str], rows: DataFrame, partition_by: str | None

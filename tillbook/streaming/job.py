@@ -1,5 +1,6 @@
 """Running a stream into a store, so that every batch takes effect exactly once."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -10,6 +11,8 @@ from tillbook.sources.filesystem import Folder
 from tillbook.sources.scratch import scratch_path
 from tillbook.sources.store import Store
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -65,5 +68,6 @@ class StreamJob:
             self.fold(store, batch)
             store.commit(batch_id=batch_id)
         else:
+            _log.info("batch %d has already taken effect in %s", batch_id, target)
             # Spark's own state still has to take the batch in.
             batch.write.format("noop").mode("append").save()
