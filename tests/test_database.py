@@ -10,16 +10,19 @@ from hypothesis import strategies as st
 
 from tests.datasets import SMALL_SHOP, line, numbered
 from tests.support import assert_matches_sql, assert_same_rows, rows, write_tables
+from tillbook.operators.baskets.combinations import basket_combinations, item_pair_affinity
 from tillbook.operators.customers.loyalty import loyal_customers
+from tillbook.operators.products.performance import top_items
 from tillbook.operators.quality.constraints import BrokenRules
 from tillbook.operators.quality.profiles import copy_profile
+from tillbook.operators.workforce.staff_sales import staff_revenue_rank
 from tillbook.plans import database, workforce
 from tillbook.plans.catalog import PLANS
-from tillbook.sources.conversion import ignoring_case_and_accents
+from tillbook.sources.conversion import ignoring_case_and_accents, spelled_as_in
 from tillbook.sources.files import FORMATS, publish
 from tillbook.sources.filesystem import Folder
 from tillbook.sources.store import Store
-from tillbook.sources.tables import SchemaMismatch, read_delivered, read_table
+from tillbook.sources.tables import SchemaMismatch, read_delivered, read_table, read_tables
 
 
 def test_loading_twice_gives_the_same_database(spark, small_shop, tmp_path):
@@ -156,3 +159,17 @@ def test_names_can_be_compared_without_case_and_accents(spark, tmp_path):
     assert loyal_customers(typed, min_lines=3, min_days=1).isEmpty()
     lenient = ignoring_case_and_accents(typed, "cust_name")
     assert rows(loyal_customers(lenient, min_lines=3, min_days=1), "total_orders") == [(3,)]
+
+
+def test_ids_can_be_matched_without_case(spark, tmp_path):
+    content = numbered([line("N1", item="m1"), line("n1", item="M1"), line("n1", item="m3")])
+    data = write_tables(tmp_path, **SMALL_SHOP | {"order_lines": content})
+    lines, menu, rota, shifts = read_tables(
+        spark, data, "order_lines", "menu_items", "rota", "shifts"
+    )
+    lines = ignoring_case_and_accents(spelled_as_in(lines, menu, "item_id"), "order_id")
+
+    assert rows(top_items(lines, menu), "quantity_sold") == [(2,), (1,)]
+    assert rows(basket_combinations(lines, menu)) == [("Latte->Muffin", 2, 2)]
+    assert rows(item_pair_affinity(lines, menu, min_baskets=1), "baskets_both") == [(1,), (1,)]
+    assert rows(staff_revenue_rank(lines, menu, rota, shifts), "total_orders") == [(1,), (1,)]

@@ -63,6 +63,20 @@ def test_the_command_line_passes_parameters_and_saves(spark, small_shop, tmp_pat
     assert rows(spark.read.parquet(output)) == [("Max", True)]
 
 
+def test_the_command_line_starts_a_stream_before_its_first_file(spark, tmp_path, capsys):
+    (tmp_path / "order_lines.parquet").mkdir()
+    main(["run", "stream_customer_visits", "--data", str(tmp_path)])
+    assert "visit_start" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("output", ["/out", "out", "file:///tmp/out/"])
+def test_the_command_line_saves_where_it_is_told(spark, small_shop, output):
+    with patch("tillbook.cli.publish") as publish:
+        main(["run", "low_stock", "--data", small_shop, "--output", output])
+    _, folder, name, _ = publish.call_args.args
+    assert (folder / name).removeprefix("./") == output.rstrip("/")
+
+
 def test_the_command_line_runs_sql_on_tables_and_views(spark, small_shop, capsys):
     query = "SELECT max(revenue) FROM category_revenue JOIN menu_items USING (item_cat)"
     main(["sql", query, "--data", small_shop])

@@ -31,7 +31,10 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
+    """Start or reuse a session. Without ``master``, the one given to spark-submit applies.
+
+    ``settings`` take precedence over :data:`SETTINGS`, and both over those of spark-submit.
+    """
     builder = SparkSession.builder.appName("tillbook").config(map={**SETTINGS, **(settings or {})})
     if master is not None:
         builder = builder.master(master)

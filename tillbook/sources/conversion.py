@@ -15,6 +15,7 @@ from tillbook.functions.parsing import parse_date, parse_time_of_day, parse_time
 from tillbook.functions.temporal import format_time_of_day
 
 _SHIFT_TIMES = {"start_time": "start_sec", "end_time": "end_sec"}
+_LENIENT = "UNICODE_CI_AI"
 
 
 def to_typed(name: str, rows: DataFrame) -> DataFrame:
@@ -44,11 +45,23 @@ def to_delivered(name: str, rows: DataFrame) -> DataFrame:
 
 
 def ignoring_case_and_accents(rows: DataFrame, *columns: str) -> DataFrame:
-    """Make ``columns`` compare, group and join without regard to case or accents.
+    """Make free text, such as names and order ids, compare without regard to case or accents.
 
-    Text compares exactly by default. Apply this to both sides of a join key.
+    Text compares exactly by default. For an id that points to another table use
+    :func:`spelled_as_in`, because Spark cannot gather such lenient text into sets.
     """
-    return rows.withColumns({column: F.collate(column, "UNICODE_CI_AI") for column in columns})
+    return rows.withColumns({column: F.collate(column, _LENIENT) for column in columns})
+
+
+def spelled_as_in(rows: DataFrame, known: DataFrame, column: str) -> DataFrame:
+    """Give each id in ``column`` the spelling it has in ``known``, whatever its case and accents.
+
+    Unknown ids stay as they are. Of several known spellings the first is taken.
+    """
+    lenient = F.collate(column, _LENIENT)
+    spellings = known.groupBy(lenient.alias("_lenient")).agg(F.min(column).alias("_spelling"))
+    matched = rows.join(spellings, lenient == F.col("_lenient"), "left")
+    return matched.withColumn(column, F.coalesce("_spelling", column)).select(rows.columns)
 
 
 def _parsed(rows: DataFrame, column: str, parse: Callable[[Column], Column]) -> DataFrame:

@@ -8,6 +8,7 @@ loaded database are already typed, so reports parse no text, and its order lines
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.conversion import to_delivered, to_typed
@@ -63,7 +64,13 @@ def verify_schema(spark: SparkSession, folder: str, name: str) -> None:
     file_format = _format_of(spark, folder, name)
     if file_format not in ("parquet", "orc"):
         return
-    found = dict(spark.read.load(f"{folder}/{name}.{file_format}", file_format).dtypes)
+    try:
+        found = dict(spark.read.load(f"{folder}/{name}.{file_format}", file_format).dtypes)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            # No file has arrived in the table's folder yet.
+            return
+        raise
     faults = [
         f"{field.name} is {found.get(field.name, 'missing')}, not {field.type.simpleString()}"
         for field in TABLES[name].fields
