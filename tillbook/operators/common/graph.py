@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numeric import sum_or_zero
 from tillbook.operators.common.frames import join_with_nulls
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, release, replace
 
 # PageRank steps that are planned as one query, between two checks for convergence.
 _STEPS_PER_CHECK = 6
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).distinct()
     links = materialize(links, "links")
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = replace(links, _small_star(_large_star(links)), "links")
     return links
 
 
@@ -74,9 +74,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     change = F.abs(score - F.sum(F.when(is_loop, F.col("score"))))
     scores = shares.where(is_loop).select("node", F.lit(even_score).alias("score"))
     while True:
+        previous = scores
         for _ in range(_STEPS_PER_CHECK):
             received = shares.join(scores, "node").groupBy("target")
             scores = received.agg(score, change).toDF("node", "score", "change")
-        scores = materialize(scores, "scores")
+        scores = replace(previous, scores, "scores")
         if scores.agg(sum_or_zero("change")).first()[0] < tolerance:
+            release(shares)
             return nodes.join(scores, "node").select("node", "degree", "score")

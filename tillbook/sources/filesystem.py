@@ -4,8 +4,7 @@ They go through Hadoop's file system client, so they reach whatever storage Spar
 """
 
 import json
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import Any
 from uuid import uuid4
 
@@ -50,10 +49,14 @@ class Folder:
 
     def write_json(self, name: str, content: Any) -> None:
         """Create a small JSON file, which readers see either whole or not at all."""
+        self.write_bytes(name, json.dumps(content, indent=1).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file, which readers see either whole or not at all."""
         draft = f"{name}.{uuid4().hex}.draft"
         stream = self._files.create(self._locate(draft), False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move_into_place(draft, name)
@@ -71,14 +74,10 @@ class Folder:
         self._files.deleteOnExit(self._locate(name))
         return self / name
 
-    @contextmanager
-    def temporary_subfolder(self, prefix: str) -> Iterator[str]:
-        """Create a subfolder under a new name, which is removed when the block ends."""
+    def removable_subfolder(self, prefix: str) -> tuple[str, Callable[[], None]]:
+        """Create a subfolder under a new name; return its path and a function that removes it."""
         name = self._new_subfolder(prefix)
-        try:
-            yield self / name
-        finally:
-            self._files.delete(self._locate(name), True)
+        return self / name, lambda: self._files.delete(self._locate(name), True)
 
     def _new_subfolder(self, prefix: str) -> str:
         name = f"{prefix}-{uuid4().hex}"

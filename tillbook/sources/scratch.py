@@ -1,16 +1,22 @@
 """Intermediate results, kept where the loss of an executor cannot reach them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.filesystem import Folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], str] = {}
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
+_running_writes: Counter[SparkSession] = Counter()
 _lock = Lock()
 
 
@@ -20,12 +26,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
+    """The session's checkpoint folder. Only a single-process session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.startswith("local"):
+    if context.master.partition("[")[0] == "local":
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
@@ -33,11 +39,25 @@ def shared_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now, as a Parquet table in the scratch space, and read them from there.
 
-    This cuts the lineage, and tells Spark the table's true size when it chooses a join method.
+    This cuts the lineage, frees the shuffle files that led to the table, and tells Spark the
+    table's true size when it chooses a join method. The table lasts until :func:`release`, or else
+    until the application ends.
     """
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    return _write(rows.sparkSession, rows, label, partition_by)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
+
+
+def replace(table: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """Materialize ``rows`` and release their predecessor, so that a loop keeps only one copy."""
+    successor = materialize(rows, label)
+    release(table)
+    return successor
 
 
 @contextmanager
@@ -46,9 +66,46 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 
     The rows are read back through ``spark``, which takes a micro-batch out of its stream's session.
     """
-    with Folder(spark, _application_folder(spark)).temporary_subfolder("staged") as folder:
-        rows.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    table = _write(spark, rows, "staged")
+    try:
+        yield table
+    finally:
+        release(table)
+
+
+def _write(
+    spark: SparkSession, rows: DataFrame, label: str, partition_by: str | None = None
+) -> DataFrame:
+    folder, remove = Folder(spark, _application_folder(spark)).removable_subfolder(label)
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    if partition_by:
+        table = table.select(rows.columns)
+    _removers[table] = remove
+    return table
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let queries drop their shuffle files as they end, unless the session has its own setting.
+
+    Spark otherwise keeps them until some later garbage collection.
+    """
+    with _lock:
+        managed = spark in _running_writes or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if managed:
+            _running_writes[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if managed:
+            with _lock:
+                _running_writes[spark] -= 1
+                if not _running_writes[spark]:
+                    del _running_writes[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
 def _application_folder(spark: SparkSession) -> str:
