@@ -1,0 +1,34 @@
+"""Making this library importable in the Python workers of any executor."""
+
+import io
+from pathlib import Path
+from threading import Lock
+from zipfile import ZIP_DEFLATED, ZipFile
+
+from pyspark.sql import SparkSession
+
+import tillbook
+from tillbook.sources.filesystem import Folder
+from tillbook.sources.scratch import scratch_path
+
+_ARCHIVE = "tillbook-workers.zip"
+
+_served_applications: set[str] = set()
+_lock = Lock()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send the library's source to all present and future executors, once per application."""
+    context, package = spark.sparkContext, Path(tillbook.__file__).parent
+    with _lock:
+        # A package that is no folder came from an archive given to spark-submit, which sends it.
+        if context.applicationId in _served_applications or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with ZipFile(content, "w", ZIP_DEFLATED, strict_timestamps=False) as archive:
+            for source in sorted(package.rglob("*.py")):
+                archive.write(source, source.relative_to(package.parent))
+        folder = Folder(spark, scratch_path(spark, "library"))
+        folder.write_bytes(_ARCHIVE, content.getvalue())
+        context.addPyFile(folder / _ARCHIVE)
+        _served_applications.add(context.applicationId)
