@@ -64,11 +64,20 @@ class Breeder:
         return self.best_fit(child, np.flatnonzero(child == _UNPLACED))
 
     def mutate(self, packing: np.ndarray) -> np.ndarray:
-        """Dissolve the emptiest bin and some others that have room, and refit their items."""
+        """Dissolve the emptiest bin and some others with room, and refit their items.
+
+        Best fit alone would rebuild the same bins, so the longest item of each new bin gets the
+        companions that fill it best.
+        """
         loads = self._loads(packing)
         roomy = self.random.permutation(np.flatnonzero(loads < self.capacity))[:_MUTATED_BINS]
-        dissolved = _in_bins(packing, np.append(roomy, loads.argmin()))
-        return self.best_fit(np.where(dissolved, _UNPLACED, packing), np.flatnonzero(dissolved))
+        loose = np.flatnonzero(_in_bins(packing, np.append(roomy, loads.argmin()))).tolist()
+        packing, number = packing.copy(), len(loads)
+        while loose:
+            members = self._fullest_bin(loose[0], loose[1:])
+            packing[list(members)], number = number, number + 1
+            loose = [item for item in loose if item not in members]
+        return _without_gaps(packing)
 
     def best_fit(self, packing: np.ndarray, items: np.ndarray) -> np.ndarray:
         """Put each of the unplaced ``items`` into the fullest bin that has room, or a new one."""
@@ -87,12 +96,31 @@ class Breeder:
                 insort(rooms, (room - length, number))
         packing = packing.copy()
         packing[items] = chosen
-        return (np.cumsum(np.bincount(packing) > 0) - 1)[packing]
+        return _without_gaps(packing)
+
+    def _fullest_bin(self, first: int, others: list[int]) -> set[int]:
+        """The item ``first``, and those of the ``others`` that leave it the least room."""
+        lengths, within = self.lengths[others].tolist(), (2 << self.capacity) - 1
+        # Bit n of entry k tells whether the first k others can bring the load to n.
+        reachable = [1 << int(self.lengths[first])]
+        for length in lengths:
+            reachable.append((reachable[-1] | reachable[-1] << length) & within)
+        members, load = {first}, reachable[-1].bit_length() - 1
+        for place in reversed(range(len(others))):
+            if not reachable[place] >> load & 1:
+                members.add(others[place])
+                load -= lengths[place]
+        return members
 
     def _loads(self, packing: np.ndarray) -> np.ndarray:
         return np.bincount(packing - _UNPLACED, self.lengths)[1:].astype(np.int64)
 
 
+def _without_gaps(packing: np.ndarray) -> np.ndarray:
+    """The same packing, with the bins numbered consecutively."""
+    return (np.cumsum(np.bincount(packing) > 0) - 1)[packing]
+
+
 def _in_bins(packing: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """Which items lie in any of ``bins``."""
     marked = np.zeros(packing.max() + 1, bool)
