@@ -2,14 +2,18 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.datasets import SMALL_SHOP, line, numbered
 from tests.support import ask, assert_matches_sql, rows, write_tables
-from tillbook.operators.workforce import pairing
+from tillbook.operators.workforce import balancing, pairing
+from tillbook.operators.workforce.cohorts import Shift, book_seats
 from tillbook.operators.workforce.pools import relieve_givers
 from tillbook.plans.workforce import balanced_roster, demand_based_roster, workload_rebalance
 
@@ -71,9 +75,9 @@ def test_pairs_are_whole_and_sorted_across_tiles_and_tasks(spark, sample, monkey
     assert ids == sorted(ids) and len({under for _, under in ids}) > 2
 
 
-@pytest.mark.parametrize("pool_size", [2_000, 6])
-def test_a_proposed_roster_is_workable(spark, sample, pool_size):
-    seats = demand_based_roster(spark, sample, pool_size=pool_size).toPandas()
+@pytest.mark.parametrize("lines_per_hour", [None, 1.0, 0.2])
+def test_a_proposed_roster_is_workable_and_leaves_no_fillable_seat(spark, sample, lines_per_hour):
+    seats = demand_based_roster(spark, sample, lines_per_hour=lines_per_hour).toPandas()
     taken = seats.dropna(subset="staff_id")
     weekdays = dict(ask(sample, "SELECT shift_id, lower(day_of_week) FROM shifts"))
     recent = "SELECT staff_id FROM rota JOIN staff USING (staff_id) WHERE work_date >= '2024-11-06'"
@@ -83,8 +87,61 @@ def test_a_proposed_roster_is_workable(spark, sample, pool_size):
     assert all(sorted(s["seat"]) == [*range(1, len(s) + 1)] for _, s in seats.groupby("shift_id"))
     assert set(taken["staff_id"]) <= {person for (person,) in ask(sample, recent)}
     assert not taken.duplicated(["staff_id", "work_date"]).any()
-    assert taken.groupby("staff_id")["minutes"].sum().max() <= LIMIT
-    assert len(taken) >= 0.9 * len(seats)
+    loads = taken.groupby("staff_id")["minutes"].sum()
+    assert loads.max() <= LIMIT and np.ptp(loads) <= seats["minutes"].max()
+    assert (len(taken) == len(seats)) if lines_per_hour is None else seats["seat"].max() > 1
+    for seat in seats[seats["staff_id"].isna()].itertuples():
+        busy = taken[taken["work_date"] == seat.work_date]["staff_id"]
+        assert (loads.drop(busy) + seat.minutes > LIMIT).all()
+
+
+@settings(deadline=None)
+@given(
+    st.lists(st.tuples(*map(st.integers, [0, 0, 1, 1], [6, 23, 10, 12])), max_size=12),
+    st.integers(0, 15),
+    st.sampled_from([10, 25, 168]),
+)
+def test_bookings_keep_their_laws_for_any_shifts_and_headcount(wanted, headcount, max_hours):
+    shifts = {
+        str(n): Shift(str(n), day, start * 3600, (start + hours) * 3600, hours * 60, needed)
+        for n, (day, start, hours, needed) in enumerate(wanted)
+    }
+    weeks, seats, short = [[] for _ in range(headcount)], [], set()
+    for shift_id, first, last, person in book_seats([*shifts.values()], headcount, max_hours * 60):
+        seats += [(shift_id, seat) for seat in range(first, last + 1)]
+        if person is None:
+            short.add(shifts[shift_id])
+        for offset in range(0 if person is None else last - first + 1):
+            weeks[person + offset].append(shifts[shift_id])
+
+    def is_allowed(week):
+        hours = [s.day * 24 + s.start_sec // 3600 + n for s in week for n in range(s.minutes // 60)]
+        days = {shift.day for shift in week}
+        return len(set(hours)) == len(hours) <= max_hours and len(days) == len(week)
+
+    due = [(shift_id, n + 1) for shift_id in shifts for n in range(shifts[shift_id].staff_needed)]
+    assert sorted(seats) == sorted(due) and all(map(is_allowed, weeks))
+    assert not any(is_allowed([*week, shift]) for week in weeks for shift in short)
+    if weeks and shifts and max_hours == 168 and all(s.end_sec <= 86_400 for s in shifts.values()):
+        loads = [sum(shift.minutes for shift in week) for week in weeks]
+        assert np.ptp(loads) <= max(shift.minutes for shift in shifts.values())
+
+
+def test_a_night_shift_is_planned_and_a_shortage_shows(spark, tmp_path):
+    lines = numbered([line(at="2024-02-17 23:00:00"), line(at="2024-02-18 05:00:00")] * 12)
+    rota = numbered([("R1", date(2024, 2, 17), "H3", "S3")])
+    data = write_tables(tmp_path, **SMALL_SHOP | {"order_lines": lines, "rota": rota})
+    options = {"as_of": date(2024, 2, 19), "history_weeks": 1, "lines_per_hour": 1}
+    assert sorted(rows(demand_based_roster(spark, data, **options))) == [
+        (date(2024, 3, 2), "H3", seat, person, 480, 3, 24.0)
+        for seat, person in [(1, "S3"), (2, None), (3, None)]
+    ]
+
+
+def test_pools_keep_their_size_in_every_deal(spark, awkward):
+    with patch.object(balancing, "_deal", wraps=balancing._deal) as deal:
+        balanced_roster(spark, awkward, pool_size=1)
+    assert {call.args[1] for call in deal.call_args_list} == {1}
 
 
 def test_staffing_follows_demand_and_hours_are_even(spark, tmp_path):

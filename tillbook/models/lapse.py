@@ -10,17 +10,18 @@ from tillbook.models.logistic import fit_probability
 from tillbook.operators.common.lines import dated, named
 from tillbook.sources.scratch import materialize
 
-# The number of periods before the cutoff whose outcomes the model learns from.
-_TRAINING_PERIODS = 3
-
 
 def lapse_prediction(
-    lines: DataFrame, cutoff: date = AS_OF - timedelta(LAPSE_DAYS), days: int = LAPSE_DAYS
+    lines: DataFrame,
+    cutoff: date = AS_OF - timedelta(LAPSE_DAYS),
+    days: int = LAPSE_DAYS,
+    training_periods: int = 3,
 ) -> DataFrame:
     """Each known customer's chance of placing no order in the ``days`` from ``cutoff`` on.
 
     The model asks the same question at earlier cutoffs, whose answers were known by ``cutoff``, and
-    learns them from how recently, how often and for how long each customer had come.
+    learns them from how recently, how often and for how long each customer had come. It looks back
+    ``training_periods`` of ``days`` each, which bounds the labelled rows to so many per customer.
     """
     visits = (
         named(dated(lines, before=cutoff + timedelta(days)))
@@ -29,7 +30,7 @@ def lapse_prediction(
     )
     visits = materialize(visits, "visits")
     features = _features()
-    earlier = [-days * period for period in range(1, _TRAINING_PERIODS + 1)]
+    earlier = [-days * period for period in range(1, training_periods + 1)]
     examples = _snapshots(visits, earlier, days).withColumns(features)
     chance = fit_probability(examples, list(features), F.col("lapsed"))
     return (

@@ -6,13 +6,15 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """One or more literal rows, sent through Arrow so that no Python worker has to start."""
+    """A few literal rows, sent through Arrow so that no Python worker has to start."""
     schema = StructType.fromDDL(columns)
-    return spark.createDataFrame(pa.table(list(zip(*rows)), names=schema.names), schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

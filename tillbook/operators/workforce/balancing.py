@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillbook.defaults import WEEKLY_HOURS
 from tillbook.functions.temporal import DAY, MINUTE, sunday_of, whole_units_between
+from tillbook.operators.common.frames import union_all
 from tillbook.operators.workforce.duties import duties
 from tillbook.operators.workforce.pools import relieve_givers
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, release, replace
 
 _PERSON_WEEK = ["week_start", "staff_id"]
 _DAYS = range(7)
@@ -30,20 +31,22 @@ def balanced_roster(
 
     A week can hold too many people for one task, so they are dealt into pools of about
     ``pool_size`` that are solved side by side. Those who could still be matched across pools are
-    dealt again, until there are none.
+    dealt again, until there are none. Pools never grow: each deal makes progress because it seats
+    the best match of every date together. Weeks that are finished take no further part.
     """
     roster = materialize(_movable_duties(assignments, shifts, staff, max_hours * 60), "duties")
-    waiting_before = None
+    is_moved, finished = F.col("to_staff_id").isNotNull(), []
     for deal in itertools.count():
         people = materialize(_matchable_people(roster, max_hours * 60), "matchable")
-        waiting = people.count()
-        if waiting == 0:
+        if people.isEmpty():
             break
-        if waiting_before is not None and waiting >= waiting_before:
-            pool_size *= 2
-        waiting_before = waiting
-        roster = materialize(_solve_pools(roster, people, pool_size, deal), "duties")
-    return roster.where(F.col("to_staff_id").isNotNull()).select(
+        if deal:
+            settled = roster.where(is_moved).join(people, "week_start", "left_anti")
+            finished.append(materialize(settled, "moves"))
+        unsettled = roster.join(people.select("week_start").distinct(), "week_start", "left_semi")
+        roster = replace(roster, _solve_pools(unsettled, people, pool_size, deal), "duties")
+        release(people)
+    return union_all([roster.where(is_moved), *finished]).select(
         F.col("staff_id").alias("from_staff_id"),
         F.date_add("week_start", "day").alias("work_date"),
         "shift_id",
@@ -77,7 +80,8 @@ def _matchable_people(roster: DataFrame, limit: int) -> DataFrame:
     """Givers still above the limit and receivers for whom some move is possible in their week.
 
     Nobody is compared with anybody else: it is enough to know, for each date, the shortest duty
-    on offer and the most time that a free receiver can spare.
+    on offer and the most time that a free receiver can spare. The two people behind those figures
+    are a ``best_match``.
     """
     holder = F.coalesce("to_staff_id", "staff_id").alias("staff_id")
     shortest = (F.min(F.when(F.col("day") == day, F.col("minutes"))) for day in _DAYS)
@@ -94,7 +98,12 @@ def _matchable_people(roster: DataFrame, limit: int) -> DataFrame:
     def room(day: int) -> Column:
         return F.when(F.col("receives") & F.col("shortest")[day].isNull(), F.col("spare"))
 
+    def holder_of_least(figure: Column) -> Column:
+        return F.min_by("staff_id", F.when(figure.isNotNull(), F.struct(figure, "staff_id")))
+
+    figures = (figure for day in _DAYS for figure in (offer(day), -room(day)))
     weeks = people.groupBy("week_start").agg(
+        F.array_compact(F.array(*map(holder_of_least, figures))).alias("best_matches"),
         F.array(*(F.min(offer(day)) for day in _DAYS)).alias("least_offer"),
         F.array(*(F.max(room(day)) for day in _DAYS)).alias("most_room"),
     )
@@ -103,15 +112,22 @@ def _matchable_people(roster: DataFrame, limit: int) -> DataFrame:
     return (
         people.join(weeks, "week_start")
         .where(F.greatest(*can_give, *can_take))
-        .select(*_PERSON_WEEK, "receives", "spare", "busy")
+        .withColumn("best_match", F.array_contains("best_matches", F.col("staff_id")))
+        .select(*_PERSON_WEEK, "receives", "spare", "busy", "best_match")
     )
 
 
-def _solve_pools(roster: DataFrame, people: DataFrame, pool_size: int, deal: int) -> DataFrame:
-    """The roster after each pool has made all the moves it can. Each ``deal`` forms other pools."""
+def _deal(people: DataFrame, pool_size: int, deal: int) -> DataFrame:
+    """Add a ``pool`` that differs in each ``deal``. The up to 14 best matches share the first."""
     pools = people.groupBy("week_start").agg(F.ceil(F.count("*") / pool_size).alias("pools"))
-    pool = F.pmod(F.xxhash64("staff_id", F.lit(deal)), F.col("pools"))
-    dealt = people.join(pools, "week_start").withColumn("pool", pool)
+    drawn = F.pmod(F.xxhash64("staff_id", F.lit(deal)), F.col("pools"))
+    pool = F.when(F.col("best_match"), 0).otherwise(drawn)
+    return people.join(pools, "week_start").withColumn("pool", pool)
+
+
+def _solve_pools(roster: DataFrame, people: DataFrame, pool_size: int, deal: int) -> DataFrame:
+    """The roster after each pool has made all the moves it can."""
+    dealt = _deal(people, pool_size, deal)
     givers = dealt.where(~F.col("receives")).select(*_PERSON_WEEK, "pool")
     receivers = dealt.where("receives").withColumnsRenamed({"week_start": "week", "pool": "crew"})
     offered = roster.join(givers, _PERSON_WEEK)

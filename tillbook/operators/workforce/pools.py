@@ -57,12 +57,3 @@ def relieve_givers(duties: pd.DataFrame, receivers: pd.DataFrame) -> pd.DataFram
                 takers[row] = None
                 excess += minutes[row]
     return duties.assign(to_staff_id=pd.Series(takers, dtype=object))
-
-
-def fill_seats(seats: pd.DataFrame, people: pd.DataFrame) -> pd.DataFrame:
-    """Add a ``staff_id`` to each seat, the most urgent first; null where nobody can take it."""
-    crew = Crew(people)
-    order = ["urgency", "day", "shift_id", "seat"]
-    seats = seats.sort_values(order, ascending=[False, True, True, True])
-    booked = [crew.book(day, minutes) for day, minutes in zip(seats["day"], seats["minutes"])]
-    return seats.assign(staff_id=pd.Series(booked, index=seats.index, dtype=object))

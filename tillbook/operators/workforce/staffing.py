@@ -4,20 +4,28 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tillbook.defaults import AS_OF, WEEKLY_HOURS
-from tillbook.functions.numeric import sum_or_zero
-from tillbook.functions.temporal import MINUTE, weekday_number, whole_units_between
+from tillbook.functions.temporal import (
+    DAY,
+    HOUR,
+    MINUTE,
+    end_past_midnight,
+    weekday_number,
+    whole_units_between,
+)
+from tillbook.operators.common.frames import small_table
 from tillbook.operators.common.lines import dated
+from tillbook.operators.common.ranking import with_serial
+from tillbook.operators.workforce.cohorts import Shift, book_seats
 from tillbook.operators.workforce.duties import duties
-from tillbook.operators.workforce.pools import fill_seats
 from tillbook.operators.workforce.segments import shift_segments, with_segment
 from tillbook.sources.scratch import materialize
 
 # The weight, in duties, of a shift that nobody has worked lately. It lets such a shift take the
 # demand that no customary shift covers, and hardly any other.
 _UNUSED_SHIFT_WEIGHT = 0.01
+_SEATS_PER_TASK = 100_000
 
 
 def demand_based_roster(
@@ -28,40 +36,35 @@ def demand_based_roster(
     as_of: date = AS_OF,
     history_weeks: int = 8,
     max_hours: int = WEEKLY_HOURS,
-    pool_size: int = 2_000,
+    lines_per_hour: float | None = None,
 ) -> DataFrame:
     """One row per seat on each shift of the first Sunday-start week from ``as_of`` on.
 
-    The week gets as much working time as the last ``history_weeks`` had on average, shared among
-    the due shifts by the lines that each can expect. Each seat goes to the least loaded of the
-    employees who worked in those weeks, with one duty a day and ``max_hours`` at most. A seat that
-    nobody in its pool can take has a null ``staff_id``. Overnight shifts are not planned.
+    A shift, overnight ones included, expects the lines that its hours had on average in the last
+    ``history_weeks``. Its ``staff_needed`` follows from the ``lines_per_hour`` that one person
+    handles, by default as many as in those weeks. The need is not cut to the staff there is.
 
-    People and seats are dealt evenly into pools of about ``pool_size`` people, filled side by side.
+    Seats go to the least loaded of the employees who worked in those weeks, with one duty a day,
+    no overlap and ``max_hours`` at most. A null ``staff_id`` marks a shortage: a seat that nobody
+    could take. Unless the limit or a night shift is in the way, loads differ by one shift at most.
     """
     since = as_of - timedelta(weeks=history_weeks)
     week_start = as_of + timedelta(days=-as_of.isoweekday() % 7)
     in_history = (F.col("work_date") >= since) & (F.col("work_date") < as_of)
     worked = duties(rota.where(in_history).join(staff, "staff_id", "left_semi"), shifts)
     worked = materialize(worked, "recent-duties")
-    headcount, seconds = worked.agg(
-        F.count_distinct("staff_id"), sum_or_zero(F.col("end_sec") - F.col("start_sec"))
-    ).first()
-    budget = min(seconds / MINUTE / history_weeks, headcount * max_hours * 60)
-    pools = headcount // pool_size + 1
+    people = materialize(worked.select("staff_id").distinct(), "recent-staff")
 
     demand = _expected_demand(dated(lines, since, as_of), worked, shifts, history_weeks)
-    seats = _deal_seats(_with_staff_needed(demand, budget), pools)
-    people = worked.groupBy("staff_id").agg(
-        F.pmod(F.hash("staff_id"), F.lit(pools)).alias("pool"),
-        F.lit(max_hours * 60).alias("spare"),
-        F.lit(0).alias("busy"),
-    )
-    filled = StructType([*seats.schema, StructField("staff_id", StringType())])
+    demand = materialize(_with_staff_needed(demand, lines_per_hour), "staff-needed")
+    # One row per shift template, however large the business is.
+    due = [Shift(*row) for row in demand.select(*Shift._fields).collect()]
+    bookings = book_seats(due, people.count(), max_hours * 60)
+    columns = "shift_id string, first_seat int, last_seat int, first_person long"
     return (
-        seats.groupBy("pool")
-        .cogroup(people.groupBy("pool"))
-        .applyInPandas(fill_seats, filled)
+        _seats(small_table(lines.sparkSession, bookings, columns))
+        .join(demand, "shift_id")
+        .join(with_serial(people, "person", "staff_id"), "person", "left")
         .select(
             F.date_add(F.lit(week_start), "day").alias("work_date"),
             *("shift_id", "seat", "staff_id", "minutes", "staff_needed", "expected_lines"),
@@ -76,54 +79,63 @@ def _expected_demand(
 
     Where shifts overlap, they share the lines in proportion to how often each has been worked.
     """
-    demand = (
-        with_segment(lines, shifts)
-        .groupBy((F.dayofweek("sale_date") - 1).alias("day"), "segment")
-        .agg((F.count("*") / weeks).alias("segment_lines"))
-    )
-    minutes = whole_units_between(F.col("start_sec"), F.col("end_sec"), MINUTE)
+    start, end, day = F.col("start_sec"), F.col("end_sec"), F.col("day")
     due = (
-        shifts.where(minutes > 0)
+        shifts.withColumn("end_sec", end_past_midnight(start, end))
         .join(worked.groupBy("shift_id").count(), "shift_id", "left")
         .select(
-            "shift_id",
+            *("shift_id", start, end),
             (weekday_number(F.col("day_of_week")) - 1).alias("day"),
-            minutes.cast("int").alias("minutes"),
+            whole_units_between(start, end, MINUTE).cast("int").alias("minutes"),
             F.coalesce("count", F.lit(_UNUSED_SHIFT_WEIGHT)).alias("weight"),
+            (F.col("count") * (end - start) / HOUR / weeks).alias("usual_hours"),
         )
+        .where(F.col("minutes") > 0)
+    )
+    # The hours of an overnight shift lie in two stretches, the second on the next weekday.
+    stretches = due.withColumn("end_sec", F.least(end, F.lit(DAY - 1))).union(
+        due.where(end >= DAY).withColumns(
+            {"start_sec": F.lit(0), "end_sec": end - DAY, "day": (day + 1) % 7}
+        )
+    )
+    stretches = materialize(stretches, "stretches")
+    demand = (
+        with_segment(lines, stretches)
+        .groupBy((F.dayofweek("sale_date") - 1).alias("day"), "segment")
+        .agg((F.count("*") / weeks).alias("segment_lines"))
     )
     rivals = Window.partitionBy("day", "segment")
     share = F.col("weight") / F.sum("weight").over(rivals)
     is_main = F.row_number().over(rivals.orderBy(F.desc("weight"), "shift_id")) == 1
     return (
-        due.join(shift_segments(shifts), "shift_id")
+        shift_segments(stretches, "day", "weight")
         .join(demand, ["day", "segment"])
         .withColumns({"lines": F.col("segment_lines") * share, "is_main": is_main})
-        .groupBy("shift_id", "day", "minutes")
+        .groupBy("shift_id")
         .agg(
             F.round(F.sum("lines"), 3).alias("expected_lines"),
             F.bool_or("is_main").alias("main_cover"),
         )
+        .join(due, "shift_id")
     )
 
 
-def _with_staff_needed(demand: DataFrame, budget: float) -> DataFrame:
-    """Share ``budget`` minutes by demand. A main cover that expects a line always gets a seat."""
-    expected = F.col("expected_lines")
-    share = F.try_divide(expected, F.sum(expected).over(Window.partitionBy()))
+def _with_staff_needed(demand: DataFrame, lines_per_hour: float | None) -> DataFrame:
+    """The people that each shift needs. A main cover that expects a line always gets a seat."""
+    expected, week = F.col("expected_lines"), Window.partitionBy()
+    usual_pace = F.try_divide(F.sum(expected).over(week), F.sum("usual_hours").over(week))
+    hours = F.try_divide(expected, F.coalesce(F.lit(lines_per_hour), usual_pace))
     least = (F.col("main_cover") & (expected >= 1)).cast("int")
-    needed = F.greatest(F.round(share * budget / F.col("minutes")).cast("int"), least)
+    needed = F.greatest(F.round(hours * 60 / F.col("minutes")).cast("int"), least)
     return demand.withColumn("staff_needed", needed).where(F.col("staff_needed") > 0)
 
 
-def _deal_seats(demand: DataFrame, pools: int) -> DataFrame:
-    """Deal each shift's seats to the pools in turn. A shift's first seats are its most urgent."""
-    seat, needed = F.col("seat"), F.col("staff_needed")
-    first_pool = F.pmod(F.hash("shift_id"), F.lit(pools))
+def _seats(bookings: DataFrame) -> DataFrame:
+    """Each booked or open ``seat``, with the number of its ``person`` or a negative one."""
+    first, last, seat = F.col("first_seat"), F.col("last_seat"), F.col("seat")
     return (
-        demand.withColumn("seat", F.explode(F.sequence(F.lit(1), F.least(needed, F.lit(pools)))))
-        .withColumn("pool", (first_pool + seat) % pools)
-        .repartition("pool")
-        .withColumn("seat", F.explode(F.sequence(seat, needed, F.lit(pools))))
-        .withColumn("urgency", F.col("expected_lines") / F.col("minutes") / seat)
+        bookings.withColumn("seat", F.explode(F.sequence(first, last, F.lit(_SEATS_PER_TASK))))
+        .repartition("shift_id", "seat")
+        .withColumn("seat", F.explode(F.sequence(seat, F.least(seat + _SEATS_PER_TASK - 1, last))))
+        .withColumn("person", F.coalesce(F.col("first_person") + seat - first, -seat))
     )
