@@ -1,9 +1,12 @@
 """An order id counts once per person, however often it was reused and however it is counted."""
 
+from collections import Counter
+
 import pytest
 
 from tests.datasets import AWKWARD
 from tests.support import assert_matches_sql, write_tables
+from tillbook.operators.workforce import reused_ids
 from tillbook.plans.workforce import staff_revenue_rank
 
 
@@ -16,8 +19,30 @@ def reused(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("reused"), **AWKWARD | {"order_lines": renamed})
 
 
+@pytest.fixture(scope="module")
+def daily(tmp_path_factory):
+    """The awkward tables from a till that restarts its order numbers every day."""
+    issued, lines = Counter(), []
+    for row_id, _, created_at, *rest in AWKWARD["order_lines"]:
+        issued[day := (created_at or "")[:10]] += 1
+        lines.append((row_id, f"N{issued[day]}", created_at, *rest))
+    return write_tables(tmp_path_factory.mktemp("daily"), **AWKWARD | {"order_lines": lines})
+
+
+def test_a_crew_meets_one_row_per_sheet_of_recurring_ids(spark, monkeypatch):
+    footprints = spark.range(3_000).selectExpr(
+        "id % 3 AS work_date", "'H1' AS shift_id", "string(id div 3) AS footprint", "2L AS orders"
+    )
+    assert reused_ids.shift_bitmaps(footprints).count() == 3
+    monkeypatch.setattr(reused_ids, "_IDS_PER_SHEET", 300)
+    crews = footprints.selectExpr("work_date", "shift_id", "'S1' AS staff_id").distinct()
+    counted = reused_ids.count_recurring_orders(footprints, crews).collect()
+    assert len(counted) == 7 and sum(row.orders for row in counted) == 2_000
+
+
 @pytest.mark.parametrize(
-    ("tables", "reused_above"), [("reused", 0), ("reused", 10_000), ("awkward", 0), ("sample", 0)]
+    ("tables", "reused_above"),
+    [("reused", 0), ("reused", 10_000), ("awkward", 0), ("sample", 0), ("daily", 5)],
 )
 def test_both_ways_of_counting_agree_with_the_plain_join(spark, request, tables, reused_above):
     folder = request.getfixturevalue(tables)
