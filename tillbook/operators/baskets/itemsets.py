@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.baskets.tails import basket_tails, count_baskets, take_next
 from tillbook.operators.common.frames import union_all
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, release, replace
 
 
 def frequent_itemsets(
@@ -34,16 +34,27 @@ def frequent_itemsets(
 
     members = ["item_1"]
     level = frequent(drawn, members)
+    # The menu bounds this list. Tails that differ only in rare items become one.
+    common_items = level.agg(F.collect_list("item_1")).first()[0]
+    growing = (
+        drawn.join(level, members, "left_semi")
+        .withColumn("rest", F.filter("rest", lambda item: item.isin(common_items)))
+        .groupBy("item_1", "rest")
+        .agg(F.sum("baskets").alias("baskets"))
+    )
     found = []
     while True:
         size = len(members) + 1
-        drawn = take_next(drawn.join(level, members, "left_semi"), f"item_{size}")
+        drawn = replace(drawn, growing.where(F.size("rest") > 0), "tails")
         members = [*members, f"item_{size}"]
-        level = frequent(drawn, members)
+        grown = take_next(drawn, members[-1])
+        level = frequent(grown, members)
+        growing = grown.join(level, members, "left_semi")
         item_ids = F.concat_ws(",", *members).alias("item_ids")
         found.append(level.select(item_ids, F.lit(size).alias("set_size"), "baskets"))
         # A larger frequent set would have size + 1 frequent subsets on this level.
         if size == max_size or level.count() <= size:
+            release(drawn)
             return union_all(found).withColumn("support", F.col("baskets") / total)
 
 

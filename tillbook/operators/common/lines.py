@@ -89,6 +89,15 @@ def condensed(lines: DataFrame) -> DataFrame:
     )
 
 
+def customer_days(lines: DataFrame) -> DataFrame:
+    """Like :func:`condensed`, with one row per name and date, at the time of its last line."""
+    return (
+        lines.groupBy("cust_name", date_of(F.col("created_at")).alias("day"))
+        .agg(F.max("created_at").alias("created_at"), F.count("*").alias("line_count"))
+        .drop("day")
+    )
+
+
 def lines_per_row(lines: DataFrame) -> Column:
-    """How many lines each row stands for, which is 1 unless they are :func:`condensed`."""
+    """How many lines each row stands for, which is 1 unless they have been condensed."""
     return F.col("line_count") if "line_count" in lines.columns else F.lit(1)
