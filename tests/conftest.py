@@ -33,6 +33,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Two years of realistic tables, with 60,000 order lines."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

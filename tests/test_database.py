@@ -1,5 +1,6 @@
 """Loading, dumping and cleaning whole tables."""
 
+import shutil
 from datetime import date
 
 import pyarrow as pa
@@ -7,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.datasets import SMALL_SHOP, line, numbered
 from tests.support import assert_matches_sql, assert_same_rows, rows, write_tables
@@ -22,7 +24,13 @@ from tillbook.sources.conversion import ignoring_case_and_accents, spelled_as_in
 from tillbook.sources.files import FORMATS, publish
 from tillbook.sources.filesystem import Folder
 from tillbook.sources.store import Store
-from tillbook.sources.tables import SchemaMismatch, read_delivered, read_table, read_tables
+from tillbook.sources.tables import (
+    SchemaMismatch,
+    read_delivered,
+    read_table,
+    read_tables,
+    verify_schema,
+)
 
 
 def test_loading_twice_gives_the_same_database(spark, small_shop, tmp_path):
@@ -71,6 +79,29 @@ def test_a_missing_or_mistyped_column_is_refused(spark, tmp_path, name):
         PLANS[name](spark, data)
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
+def test_a_column_that_one_file_lacks_is_refused_but_one_of_nulls_is_not(
+    spark, small_shop, tmp_path, file_format
+):
+    data, target = tmp_path / "data", tmp_path / "database"
+    database.dump_tables(spark, small_shop, data, file_format)
+    lines = read_delivered(spark, small_shop, "order_lines").coalesce(1)
+
+    def add_last_file(content, number):
+        renumbered = content.withColumn("row_id", F.col("row_id") + 100 * number)
+        publish(renumbered, Folder(spark, tmp_path), str(number), file_format)
+        (file,) = (tmp_path / str(number)).glob("part-*")
+        shutil.copy(file, data / f"order_lines.{file_format}" / f"z{number}.{file_format}")
+
+    add_last_file(lines.withColumn("cust_name", F.lit(None).cast("string")), 1)
+    add_last_file(lines.withColumn("cust_name", F.lit("\U0010ffff")), 2)
+    verify_schema(spark, data, "order_lines")
+    add_last_file(lines.drop("cust_name"), 3)
+    with pytest.raises(SchemaMismatch, match="cust_name is missing"):
+        database.load_database(spark, data, target)
+    assert "staff" not in Store(spark, target)
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table rota"):
         workforce.shifts_worked(spark, tmp_path)

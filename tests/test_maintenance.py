@@ -4,11 +4,14 @@ from datetime import datetime
 
 import pytest
 
-from tests.datasets import AWKWARD, line, numbered
+from tests.datasets import AWKWARD, SMALL_SHOP, line, numbered
 from tests.support import assert_matches_sql, rows, stopped_at_commit, write_tables
 from tillbook.operators.ingest import change_log
+from tillbook.plans.database import conform_order_lines, load_database
+from tillbook.plans.imports import import_order_lines, import_tables
 from tillbook.plans.maintenance import apply_sales, merge_order_changes, refresh_daily_sales
-from tillbook.sources.store import Store
+from tillbook.plans.sales import monthly_kpis
+from tillbook.sources.store import LayoutMismatch, Store
 from tillbook.sources.tables import read_tables
 
 
@@ -62,6 +65,61 @@ def test_a_stop_leaves_the_old_table_and_a_merge_rewrites_one_block(spark, tmp_p
     assert len(set(before.inputFiles()) & set(after.inputFiles())) == 2
 
 
+def test_an_outlying_row_id_widens_no_block(spark, tmp_path):
+    lines = [*numbered([line()] * 200), (2**62, *line())]
+    data = write_tables(tmp_path / "data", order_lines=lines)
+    merge_order_changes(spark, data, tmp_path / "store", rows_per_block=10)
+    blocks = Store(spark, tmp_path / "store").read("order_lines").groupBy("block").count()
+    assert max(size for _, size in rows(blocks)) <= 11
+
+
+def test_corrections_reach_the_reports_of_a_loaded_database(spark, awkward, tmp_path):
+    target, changes = tmp_path / "database", AWKWARD["order_changes"]
+    later_half = write_tables(tmp_path / "half", order_changes=changes[150:])
+    for feeds in ([awkward], [later_half, awkward]):
+        load_database(spark, awkward, target)
+        for feed in feeds:
+            merged = merge_order_changes(spark, feed, target, rows_per_block=200)
+        assert_matches_sql(merged, "merge_order_changes", awkward)
+    lines = rows(merged.drop("last_change_id"))
+    corrected = write_tables(tmp_path / "corrected", **AWKWARD | {"order_lines": lines})
+    assert_matches_sql(monthly_kpis(spark, target), "monthly_kpis", corrected)
+
+
+def test_corrections_to_conformed_lines_are_conformed_too(spark, tmp_path):
+    change = (1, datetime(2024, 3, 1), "upsert", 1, *line(at="13/03/2024 09:00"))
+    tables = SMALL_SHOP | {"order_lines": [(1, *line())], "order_changes": [change]}
+    data, target = write_tables(tmp_path / "data", **tables), tmp_path / "database"
+    for job in (load_database, conform_order_lines, merge_order_changes):
+        job(spark, data, target)
+    assert rows(monthly_kpis(spark, target), "month", "revenue_per_month") == [(3, 3)]
+
+
+@pytest.mark.parametrize(
+    ("first", "second"),
+    [
+        (load_database, import_order_lines),
+        (import_tables, import_order_lines),
+        (import_order_lines, merge_order_changes),
+    ],
+)
+def test_a_job_leaves_an_unfit_target_intact(spark, awkward, tmp_path, first, second):
+    first(spark, awkward, tmp_path)
+    files = set(tmp_path.rglob("*"))
+    with pytest.raises(LayoutMismatch):
+        second(spark, awkward, tmp_path)
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_rows_of_another_layout_cannot_join_a_stored_table(spark, tmp_path):
+    store, content = Store(spark, tmp_path), spark.range(2).selectExpr("id", "1 AS part")
+    store.append("numbers", content)
+    retyped = content.selectExpr("string(id)", "part")
+    for other, partition_by in [(content, "part"), (retyped, None)]:
+        with pytest.raises(LayoutMismatch):
+            store.append("numbers", other, partition_by)
+
+
 @pytest.mark.parametrize("after", [False, True])
 def test_a_stopped_refresh_resumes(spark, awkward, tmp_path, after):
     with stopped_at_commit(2, after):

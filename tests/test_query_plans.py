@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests.support import assert_matches_sql, configured, rows, side_by_side
 from tillbook.operators.common.lines import dated
 from tillbook.plans.catalog import PLANS
 from tillbook.plans.workload import STANDARD_REPORTS
+from tillbook.sources import scratch
 from tillbook.sources.tables import read_table
 
 STANDARD = [report.__name__ for report in STANDARD_REPORTS]
@@ -96,12 +98,34 @@ def test_recent_sales_come_from_recent_months_only(spark, awkward, database, exp
     assert lines_read(database) == lines_read(awkward) != []
 
 
+@pytest.mark.parametrize(
+    "name", ["staff_revenue_rank", "lapsed_customers", "busiest_weekdays", "sales_cube"]
+)
+def test_the_lines_are_scanned_once(spark, small_shop, explain, name):
+    with patch.object(scratch, "_write", wraps=scratch._write) as write:
+        result = PLANS[name](spark, small_shop)
+    plans = map(explain, [result, *(call.args[1] for call in write.call_args_list)])
+    assert sum(plan.count("order_lines.parquet]") for plan in plans) == 1
+
+
+@pytest.fixture(scope="module")
+def compared_on_database(spark, awkward, database, request):
+    def compare(name):
+        assert_matches_sql(PLANS[name](spark, database), name, awkward)
+
+    yield from side_by_side(request, compare)
+
+
 @pytest.mark.parametrize(
     "name",
-    ["stock_cover", "uncovered_sales", "monthly_kpis", "refresh_daily_sales", "sales_cube"],
+    [
+        *STANDARD,
+        *("repeated_order_lines", "conform_order_lines", "conform_roster", "dump_tables"),
+        *("stock_cover", "uncovered_sales", "refresh_daily_sales", "sales_cube"),
+    ],
 )
-def test_a_loaded_database_gives_the_same_report(spark, awkward, database, name):
-    assert_matches_sql(PLANS[name](spark, database), name, awkward)
+def test_a_loaded_database_gives_the_same_report(compared_on_database, name):
+    compared_on_database[name].result()
 
 
 @pytest.fixture(scope="module")

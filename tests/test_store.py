@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows
 from tillbook.sources.merging import add_to_totals, revise, upsert
-from tillbook.sources.scratch import materialize, shared_folder, staged
+from tillbook.sources.scratch import materialize, release, replace, shared_folder, staged
 from tillbook.sources.store import Store
 
 JAN, FEB = date(2024, 1, 1), date(2024, 2, 1)
@@ -96,6 +96,17 @@ def test_intermediate_tables_lie_in_the_configured_folder(spark):
     assert not list(shared.glob("*/staged-*"))
 
 
+def test_a_loop_keeps_one_copy_and_never_removes_other_files(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    numbers = given = spark.read.parquet(str(tmp_path / "input"))
+    for _ in range(3):
+        numbers = replace(numbers, numbers.withColumn("id", F.col("id") + 1), "loop")
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    assert len(list(shared.glob("*/loop-*"))) == 1 and sorted(rows(numbers)) == [(3,), (4,), (5,)]
+    release(numbers, given)
+    assert not list(shared.glob("*/loop-*")) and given.count() == 3
+
+
 def test_the_shared_folder_is_looked_up_for_every_table(spark, tmp_path, monkeypatch):
     materialize(spark.range(3), "earlier")
     monkeypatch.setattr("tillbook.sources.scratch.shared_folder", lambda session: str(tmp_path))

@@ -65,10 +65,18 @@ def test_the_command_line_passes_parameters_and_saves(spark, small_shop, tmp_pat
 
 def test_the_command_line_starts_a_stream_before_its_first_file(spark, tmp_path, capsys):
     (tmp_path / "order_lines.parquet").mkdir()
-    main(["run", "stream_customer_visits", "--data", str(tmp_path)])
+    command = ["run", "stream_customer_visits", "--data", str(tmp_path)]
+    main([*command, "--set", f"target={tmp_path / 'visits'}"])
     assert "visit_start" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("job", ["load_database", "stream_customer_visits"])
+def test_the_command_line_refuses_a_job_that_would_keep_nothing(small_shop, capsys, job):
+    with pytest.raises(SystemExit):
+        main(["run", job, "--data", small_shop])
+    assert "needs --set target=" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("output", ["/out", "out", "file:///tmp/out/"])
 def test_the_command_line_saves_where_it_is_told(spark, small_shop, output):
     with patch("tillbook.cli.publish") as publish:

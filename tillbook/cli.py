@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tillbook.plans.catalog import PLANS, REPORTS, describe
+from tillbook.plans.concurrency import run_together
 from tillbook.session import build_session
 from tillbook.sources.files import FORMATS, publish
 from tillbook.sources.filesystem import Folder
@@ -22,7 +23,8 @@ from tillbook.sources.views import as_view, register_tables
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command in ``arguments``, or else the one on the command line."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
         for name, plan in PLANS.items():
             print(f"{name:32}{inspect.getdoc(plan).splitlines()[0]}")
@@ -31,11 +33,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(describe(options.plan))
         return
 
+    is_job = options.command == "run" and options.plan not in REPORTS
+    if is_job and not dict(options.settings).get("target"):
+        parser.error(f"{options.plan} stores its results, so it needs --set target=FOLDER")
+
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
     spark = build_session(options.master)
-    for table in TABLES:
-        verify_schema(spark, options.data, table)
+    run_together(spark, lambda table: verify_schema(spark, options.data, table), TABLES)
     if options.command == "run":
         result = PLANS[options.plan](spark, options.data, **dict(options.settings))
     else:

@@ -1,7 +1,8 @@
 """Jobs that fill the declared tables from raw CSV records.
 
 Accepted rows and refused records are committed together, and both keep their ``record_id``. A later
-run into the same target therefore takes only the records that are in neither.
+run into the same target therefore takes only the records that are in neither. A target that another
+job has filled is refused before anything is written.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +16,7 @@ from tillbook.operators.ingest.records import ALL_TABLES, duplicate_keys, judge_
 from tillbook.plans.concurrency import run_together
 from tillbook.sources.schema import ORDER_LINES, Table
 from tillbook.sources.scratch import materialize, scratch_path
-from tillbook.sources.store import Store
+from tillbook.sources.store import LayoutMismatch, Store
 from tillbook.sources.tables import read_table
 
 
@@ -46,6 +47,10 @@ def _import(
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Add the records that the store has not seen to ``tables`` or ``quarantine``, and commit."""
+    names = [table.name for table in tables]
+    is_in_use = any(name in store for name in ("quarantine", *names))
+    if is_in_use and store.marks.get("imported") != names:
+        raise LayoutMismatch("the target holds tables that this import did not write")
     fresh, stored_keys = records.distinct(), None
     if "quarantine" in store:
         accepted = union_all(_stored_keys(store, table) for table in tables)
@@ -68,7 +73,7 @@ def _import(
         store.append(table.name, finish(rows))
 
     run_together(store.spark, fill, tables)
-    store.commit()
+    store.commit(imported=names)
 
 
 def _stored_keys(store: Store, table: Table) -> DataFrame:

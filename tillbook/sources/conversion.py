@@ -3,6 +3,9 @@
 In the typed form ``order_lines.created_at`` is a zoneless timestamp, ``order_lines.in_or_out`` is
 lower case, ``assignments.work_date`` is a date, and a shift's times are ``start_sec`` and
 ``end_sec``, in seconds since midnight. Unreadable text becomes null and every row is kept.
+
+A stored table also has a ``delivered_...`` column for each of these. It holds the original text
+wherever that cannot be told from the typed value, so storing a table loses nothing.
 """
 
 from collections.abc import Callable
@@ -15,32 +18,39 @@ from tillbook.functions.parsing import parse_date, parse_time_of_day, parse_time
 from tillbook.functions.temporal import format_time_of_day
 
 _SHIFT_TIMES = {"start_time": "start_sec", "end_time": "end_sec"}
+_CONVERTED = {
+    "order_lines": ("created_at", "in_or_out"),
+    "assignments": ("work_date",),
+    "shifts": tuple(_SHIFT_TIMES),
+}
 _LENIENT = "UNICODE_CI_AI"
 
 
 def to_typed(name: str, rows: DataFrame) -> DataFrame:
-    """The typed form of table ``name``, which may be a stream or already typed."""
-    if name == "order_lines":
-        timed = _parsed(rows, "created_at", parse_timestamp)
-        return timed.withColumn("in_or_out", F.lower("in_or_out"))
-    if name == "assignments":
-        return _parsed(rows, "work_date", parse_date)
-    if name == "shifts":
-        for text, seconds in _SHIFT_TIMES.items():
-            rows = _parsed(rows, text, parse_time_of_day).withColumnRenamed(text, seconds)
+    """The typed form of table ``name``, which may be a stream, already typed, or stored."""
+    return _converted(name, rows).drop(*_originals(name))
+
+
+def to_stored(
+    name: str, delivered: DataFrame, convert: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The stored form of table ``name``. ``convert`` may stand in for the standard conversion."""
+    originals = _originals(name)
+    rows = delivered.select("*", *(F.col(column).alias(copy) for copy, column in originals.items()))
+    rows = convert(rows) if convert else _converted(name, rows)
+    for copy, column in originals.items():
+        typed = F.col(_SHIFT_TIMES.get(column, column))
+        is_lost = typed != F.col(copy) if (column, "string") in rows.dtypes else typed.isNull()
+        rows = rows.withColumn(copy, F.when(is_lost, F.col(copy)))
     return rows
 
 
 def to_delivered(name: str, rows: DataFrame) -> DataFrame:
-    """Table ``name`` with any typed dates and times written as text again."""
-    if name == "order_lines":
-        return rows.withColumn("created_at", F.col("created_at").cast("string"))
-    if name == "assignments":
-        return rows.withColumn("work_date", F.col("work_date").cast("string"))
-    if name == "shifts" and "start_sec" in rows.columns:
-        for text, seconds in _SHIFT_TIMES.items():
-            written = rows.withColumn(seconds, format_time_of_day(F.col(seconds)))
-            rows = written.withColumnRenamed(seconds, text)
+    """Table ``name`` with any typed values as text again: the original one, if it was stored."""
+    rows = _written(name, rows)
+    for copy, column in _originals(name).items():
+        if copy in rows.columns:
+            rows = rows.withColumn(column, F.coalesce(copy, column)).drop(copy)
     return rows
 
 
@@ -64,6 +74,34 @@ def spelled_as_in(rows: DataFrame, known: DataFrame, column: str) -> DataFrame:
     return matched.withColumn(column, F.coalesce("_spelling", column)).select(rows.columns)
 
 
+def _originals(name: str) -> dict[str, str]:
+    return {f"delivered_{column}": column for column in _CONVERTED.get(name, ())}
+
+
+def _converted(name: str, rows: DataFrame) -> DataFrame:
+    if name == "order_lines":
+        timed = _parsed(rows, "created_at", parse_timestamp)
+        return timed.withColumn("in_or_out", F.lower("in_or_out"))
+    if name == "assignments":
+        return _parsed(rows, "work_date", parse_date)
+    if name == "shifts":
+        for text, seconds in _SHIFT_TIMES.items():
+            rows = _parsed(rows, text, parse_time_of_day).withColumnRenamed(text, seconds)
+    return rows
+
+
+def _written(name: str, rows: DataFrame) -> DataFrame:
+    if name == "order_lines":
+        return rows.withColumn("created_at", F.col("created_at").cast("string"))
+    if name == "assignments":
+        return rows.withColumn("work_date", F.col("work_date").cast("string"))
+    if name == "shifts" and "start_sec" in rows.columns:
+        for text, seconds in _SHIFT_TIMES.items():
+            written = rows.withColumn(seconds, format_time_of_day(F.col(seconds)))
+            rows = written.withColumnRenamed(seconds, text)
+    return rows
+
+
 def _parsed(rows: DataFrame, column: str, parse: Callable[[Column], Column]) -> DataFrame:
     if (column, "string") not in rows.dtypes:
         return rows

@@ -59,6 +59,8 @@ def publish(rows: DataFrame, folder: Folder, name: str, file_format: str = "parq
     writer = rows.write.format(file_format)
     if file_format == "csv":
         writer = writer.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
+    if file_format == "json":
+        writer = writer.option("ignoreNullFields", "false")
     writer.save(folder / draft)
     folder.move_into_place(draft, name)
     return read_files(rows.sparkSession, folder / name, rows.schema, file_format)

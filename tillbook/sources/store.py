@@ -34,6 +34,10 @@ _COMMITS = "_commits"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class LayoutMismatch(ValueError):
+    """Rows cannot join a stored table, whose columns, partitions or origin are different."""
+
+
 class Store:
     """The tables under ``path`` as of the last commit, plus this object's uncommitted changes."""
 
@@ -75,6 +79,22 @@ class Store:
         """Add ``rows`` to the table, which is created if need be; returns them as written."""
         return self.replace(name, rows, partition_by, partitions=())
 
+    def forget(self, tables: Collection[str], marks: Collection[str] = ()) -> None:
+        """Leave ``tables`` and ``marks`` out of the next commit, if they exist."""
+        self._tables = {name: table for name, table in self._tables.items() if name not in tables}
+        self.marks = {name: mark for name, mark in self.marks.items() if name not in marks}
+
+    def partition_column(self, name: str) -> str | None:
+        """The column by which the table is split; None if it is not, or does not exist."""
+        return self._tables.get(name, {}).get("partition_by")
+
+    def location(self, name: str) -> str:
+        """A folder that holds exactly the rows of a table that was last written as a whole."""
+        writes = {folder.split("/")[0] for folder in self._folders(name)} or {"empty"}
+        if len(writes) > 1:
+            raise LayoutMismatch(f"{self._folder / name} has been changed in parts")
+        return self._folder / f"{name}/{writes.pop()}"
+
     def compact(self, name: str, partition_by: str | None = None, max_folders: int = 32) -> None:
         """Rewrite in one piece each partition that appends have spread over ``max_folders``."""
         partitions = {folder: folder.partition("/")[2] for folder in self._folders(name)}
@@ -105,8 +125,16 @@ class Store:
         self, name: str, outgoing: list[str], rows: DataFrame, partition_by: str | None
     ) -> DataFrame:
         kept = set(self._folders(name)) - set(outgoing)
+        if kept:
+            stored = self._schema(name).simpleString(), self.partition_column(name)
+            if (offered := (rows.schema.simpleString(), partition_by)) != stored:
+                raise LayoutMismatch(f"{self._folder / name} holds {stored}, not {offered}")
         written = self._write(name, rows, partition_by)
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": sorted(kept) + written}
+        self._tables[name] = {
+            "schema": rows.schema.jsonValue(),
+            "partition_by": partition_by,
+            "folders": sorted(kept) + written,
+        }
         return self._scan(name, written, rows.schema)
 
     def _schema(self, name: str) -> StructType:

@@ -7,9 +7,14 @@ loaded database are already typed, so reports parse no text, and its order lines
 """
 
 import re
+from collections import Counter
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tillbook.sources.conversion import to_delivered, to_typed
 from tillbook.sources.files import FORMATS, read_files, read_options
@@ -17,6 +22,16 @@ from tillbook.sources.filesystem import Folder
 from tillbook.sources.schema import TABLES
 from tillbook.sources.store import Store
 
+# For each type, an unlikely value as SQL.
+_PLACEHOLDERS = {
+    "string": "'\U0010ffff'",
+    "integer": "-2147483647",
+    "long": "-9223372036854775807",
+    "decimal": "-999.99",
+    "date": "DATE'9999-12-30'",
+    "timestamp_ntz": "TIMESTAMP_NTZ'9999-12-30 00:00:00'",
+}
+
 
 class SchemaMismatch(ValueError):
     """A table's files lack a declared column, or hold it with another type."""
@@ -56,16 +71,22 @@ def stream_table(
 
 
 def verify_schema(spark: SparkSession, folder: str, name: str) -> None:
-    """Raise :class:`SchemaMismatch` unless the table's files hold every declared column.
+    """Raise :class:`SchemaMismatch` unless each of the table's files holds every declared column.
 
-    Spark would read a missing Parquet or ORC column as null. Text files carry no types to compare,
-    and fail when a value that does not fit is read.
+    Spark would read a missing Parquet or ORC column, or a missing JSON key, as null. A wrong CSV
+    header, or a wrong type in any file but the first, fails by itself when the file is read.
     """
     file_format = _format_of(spark, folder, name)
-    if file_format not in ("parquet", "orc"):
-        return
+    path = f"{folder}/{name}.{file_format}"
+    if file_format in ("parquet", "orc"):
+        _verify_first_file(spark, path, file_format, name)
+    if file_format in ("parquet", "orc", "json"):
+        _verify_nothing_missing(spark, path, file_format, name)
+
+
+def _verify_first_file(spark: SparkSession, path: str, file_format: str, name: str) -> None:
     try:
-        found = dict(spark.read.load(f"{folder}/{name}.{file_format}", file_format).dtypes)
+        found = dict(spark.read.load(path, file_format).dtypes)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             # No file has arrived in the table's folder yet.
@@ -80,6 +101,31 @@ def verify_schema(spark: SparkSession, folder: str, name: str) -> None:
         raise SchemaMismatch(f"table {name}: {'; '.join(faults)}")
 
 
+def _verify_nothing_missing(spark: SparkSession, path: str, file_format: str, name: str) -> None:
+    """Read with a placeholder as each column's default, which Spark fills in where it is missing.
+
+    Column statistics rule the placeholders out, so of a sound Parquet or ORC file little more than
+    the footer is read.
+    """
+    schema = TABLES[name].schema
+    defaults = {field.name: _PLACEHOLDERS[field.dataType.typeName()] for field in schema}
+    matches = {column: F.col(column) == F.expr(value) for column, value in defaults.items()}
+
+    def placeholders(as_read: StructType) -> Counter:
+        rows = read_files(spark, path, as_read, file_format).where(reduce(or_, matches.values()))
+        return Counter(dict(zip(matches, rows.agg(*map(F.count_if, matches.values())).first())))
+
+    def with_default(field: StructField) -> StructField:
+        value = f"CAST({defaults[field.name]} AS {field.dataType.simpleString()})"
+        return StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": value})
+
+    found = placeholders(StructType(list(map(with_default, schema))))
+    # A file may really hold the value of a placeholder.
+    if found.total() and (missing := found - placeholders(schema)):
+        faults = (f"{column} is missing in {count} rows" for column, count in missing.items())
+        raise SchemaMismatch(f"table {name}: {'; '.join(faults)}")
+
+
 def _format_of(spark: SparkSession, folder: str, name: str) -> str | None:
     files = Folder(spark, folder)
     return next((suffix for suffix in FORMATS if files.has(f"{name}.{suffix}")), None)
@@ -90,6 +136,7 @@ def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if file_format is None:
         # A stored table has its declared columns first, and its bookkeeping columns after them.
         stored = Store(spark, folder).read(name)
-        bookkeeping = set(stored.columns[len(TABLES[name].fields) :])
-        return stored.drop(*bookkeeping - {"sale_month"})
+        bookkeeping = stored.columns[len(TABLES[name].fields) :]
+        needed = ("delivered_", "sale_month")
+        return stored.drop(*(column for column in bookkeeping if not column.startswith(needed)))
     return read_files(spark, f"{folder}/{name}.{file_format}", TABLES[name].schema, file_format)

@@ -1,17 +1,19 @@
 """Sales totals kept right as a stream of corrections changes the lines behind them."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numeric import from_cents
 from tillbook.functions.temporal import month_of
 from tillbook.operators.common.frames import union_all
 from tillbook.operators.common.lines import dated, priced
-from tillbook.operators.ingest.change_log import ROWS_PER_BLOCK, choose_blocks, logged_changes
-from tillbook.operators.ingest.changes import UPSERT
+from tillbook.operators.ingest.change_log import (
+    ROWS_PER_BLOCK,
+    choose_blocks,
+    logged_changes,
+    near_changes,
+    upserts,
+)
 from tillbook.sources.conversion import to_typed
 from tillbook.sources.merging import add_to_totals
 from tillbook.sources.schema import ORDER_LINES
@@ -20,9 +22,6 @@ from tillbook.streaming.job import StreamJob
 
 _KEYS = ("sale_date", "item_cat")
 
-# The most ranges of row ids in one filter, which Parquet checks against every row group.
-_MAX_RANGES = 32
-
 
 def corrected_sales(
     changes: DataFrame, lines: DataFrame, menu: DataFrame, rows_per_block: int = ROWS_PER_BLOCK
@@ -61,7 +60,7 @@ def corrected_sales(
                 parts = [(lines.join(deciding, "row_id", "left_anti"), 1)]
             else:
                 parts = [(old, -1) for old in _old_lines(deciding, lines)]
-            amounts = signed_totals(*parts, (_upserts(deciding), 1))
+            amounts = signed_totals(*parts, (upserts(deciding), 1))
             has_lines = F.col("line_count") > 0
             add_to_totals(store, "daily_sales", amounts, _KEYS, "sale_month", keep=has_lines)
 
@@ -71,26 +70,5 @@ def corrected_sales(
 def _old_lines(deciding: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What the ``deciding`` changes replace: original ``lines``, and those of earlier changes."""
     first_changes = deciding.where(F.col("previous").isNull())
-    originals = lines.where(_near(first_changes)).join(first_changes, "row_id", "left_semi")
-    return originals, _upserts(deciding.select("previous.*"))
-
-
-def _upserts(changes: DataFrame) -> DataFrame:
-    return changes.where(F.col("change_type") == UPSERT)
-
-
-def _near(changes: DataFrame) -> Column:
-    """A few ranges that cover the row ids of ``changes``, leaving out the widest gaps."""
-    blocks = changes.groupBy("block").agg(F.min("row_id"), F.max("row_id")).collect()
-    spans = sorted((lowest, highest) for _, lowest, highest in blocks)
-    if not spans:
-        return F.lit(False)
-    gaps, reached = [], spans[0][1]
-    for lowest, highest in spans[1:]:
-        if lowest > reached:
-            gaps.append((reached, lowest))
-        reached = max(reached, highest)
-    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
-    starts = [spans[0][0], *(end for _, end in widest)]
-    ends = [*(start for start, _ in widest), reached]
-    return reduce(or_, (F.col("row_id").between(start, end) for start, end in zip(starts, ends)))
+    originals = lines.where(near_changes(first_changes)).join(first_changes, "row_id", "left_semi")
+    return originals, upserts(deciding.select("previous.*"))
