@@ -11,6 +11,7 @@ from tillbook.plans import streams
 from tillbook.plans.catalog import PLANS
 from tillbook.sources.store import Store
 from tillbook.sources.tables import read_table, stream_table
+from tillbook.streaming.alerts import overtime_alerts
 from tillbook.streaming.sales import hourly_sales
 
 SOURCES = {name: "order_lines" for name in PLANS if name.startswith("stream_")}
@@ -55,14 +56,42 @@ def test_a_late_line_joins_two_visits_across_a_month_end(arrive):
     ]
 
 
-def test_a_late_line_moves_an_award_and_little_is_stored(spark, tmp_path, arrive):
+def test_a_late_line_moves_an_award_and_no_other_table_is_stored(spark, tmp_path, arrive):
     def on(month, days):
         return numbered([line(at=f"2024-{month:02}-{day:02} 09:00:00") for day in days] * 2)
 
     awards = streams.stream_loyalty_awards
     assert arrive(awards, order_lines=on(3, range(1, 30))) == [("Kim", date(2024, 3, 5), 10, 5)]
     assert arrive(awards, order_lines=on(1, range(1, 9))) == [("Kim", date(2024, 1, 5), 10, 5)]
-    assert Store(spark, tmp_path / "store").read("progress").count() == 5
+    assert [path.name for path in (tmp_path / "store").glob("[a-z]*")] == ["awards"]
+
+
+@pytest.mark.parametrize("plan", [streams.stream_customer_visits, streams.stream_loyalty_awards])
+def test_a_batch_of_one_day_leaves_the_files_of_other_days_alone(spark, tmp_path, plan):
+    def files_after(days, names):
+        lines = [line(at=f"2024-03-{day:02} 09:00:00", name=name) for day in days for name in names]
+        data = deliver(tmp_path / "data", order_lines=numbered(lines * 2))
+        return set(plan(spark, data, tmp_path / "store").inputFiles())
+
+    files_after(range(1, 5), ["Kim", "Lou"])
+    before = files_after([5], ["Kim"])
+    after = files_after([6], ["Kim", "Lou"])
+    assert before and before < after and all("=2024-03-06/" in path for path in after - before)
+
+
+def test_a_late_line_finds_a_visit_that_ends_days_later(spark, tmp_path):
+    halves = [f"{hour:02}:{minute}:00" for hour in range(24) for minute in ("00", "30")]
+    endless = [line(at=f"2024-03-0{day} {time}") for day in range(1, 5) for time in halves]
+    for lines in (endless, [line(at="2024-03-01 12:10:00")]):
+        data = deliver(tmp_path / "data", order_lines=numbered(lines))
+        visits = streams.stream_customer_visits(spark, data, tmp_path / "store")
+    assert rows(visits, "line_count") == [(4 * 48 + 1,)]
+
+
+def test_roster_rows_are_summed_before_they_meet_the_staff(spark, small_shop):
+    tables = (read_table(spark, small_shop, name) for name in ("shifts", "staff"))
+    job = overtime_alerts(stream_table(spark, small_shop, "assignments"), *tables)
+    assert "first_name" not in job.updates._jdf.queryExecution().analyzed().toString()
 
 
 def test_an_overnight_shift_withdraws_an_alert(arrive):

@@ -22,13 +22,13 @@ def overtime_alerts(
 
     ``crossed_on`` is the first date through which the week's hours pass the limit. The state of a
     week is its seven running totals. An overnight shift counts negative and can withdraw an alert.
+    Only weeks above the limit meet ``staff``, so one employee's roster rows are summed everywhere.
     """
     through = (
         F.sum(F.when(F.dayofweek("work_date") <= day, F.col("hours"))) for day in range(1, 8)
     )
     weeks = (
         with_listed_length(assignments.where(F.col("work_date").isNotNull()), shifts)
-        .join(staff, "staff_id", "left_semi")
         .groupBy("staff_id", sunday_of(F.col("work_date")).alias("week_start"))
         .agg(F.array(*through).alias("through"))
     )
@@ -45,7 +45,8 @@ def overtime_alerts(
     def fold(store: Store, batch: DataFrame) -> None:
         with staged(store.spark, batch) as changed:
             changed = changed.withColumn("month", month_of(F.col("week_start")))
-            alerts = changed.where(F.col("total_worked_hours") > max_hours)
+            too_long = changed.where(F.col("total_worked_hours") > max_hours)
+            alerts = too_long.join(staff, "staff_id", "left_semi")
             upsert(store, "alerts", alerts, ["staff_id", "week_start"], "month", replacing=changed)
 
     return StreamJob(totals, fold, "alerts", tuple(totals.columns), {"max_hours": max_hours})

@@ -8,19 +8,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.defaults import LOYALTY_DAYS, LOYALTY_LINES
-from tillbook.functions.temporal import MINUTE, clock_seconds, month_of
+from tillbook.functions.temporal import MINUTE, clock_seconds, date_of
 from tillbook.operators.common.lines import dated, named
-from tillbook.sources.merging import revise
+from tillbook.sources.merging import partitions_of, revise, upsert
 from tillbook.sources.scratch import staged
 from tillbook.sources.store import Store
 from tillbook.streaming.job import StreamJob
 
+# The different dates that one customer may have, which is over 2,700 years.
+_MOST_DATES = 1_000_000
+
 
 def customer_visits(lines: DataFrame, gap_minutes: int = 30) -> StreamJob:
     """Each customer's visits: runs of lines that lie at most ``gap_minutes`` apart.
 
     A late line can extend a visit or join two, so a batch is merged with the stored visits that
-    lie within its reach, and replaces them.
+    lie within its reach, and replaces them. Visits are filed by the date on which they end. The
+    longest one so far tells which dates a batch can reach, and no others are read or rewritten.
     """
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
     start, end = F.col("visit_start"), F.col("visit_end")
@@ -36,19 +40,23 @@ def customer_visits(lines: DataFrame, gap_minutes: int = 30) -> StreamJob:
         # Lines in the same slot of the clock are closer than the gap, so they share a visit.
         slots = _joined(batch, F.floor(clock_seconds(start) / (gap_minutes * MINUTE + 1)))
         with staged(store.spark, slots) as slots:
-            first_month = slots.agg(month_of(F.min(start) - gap).cast("string")).first()[0]
+            longest = store.marks.get("longest_visit_days", 0)
+            dates = F.sequence(_day_number(start - gap), _day_number(end + gap) + longest)
+            dates = slots.select(F.explode(dates).alias("day"))
+            dates = partitions_of(dates.select(F.date_from_unix_date("day").alias("day")), "day")
             reach = slots.groupBy("cust_name").agg(
                 (F.min(start) - gap).alias("earliest"), (F.max(end) + gap).alias("latest")
             )
             near = (
-                store.read("visits", like=slots)
-                .where(F.col("end_month") >= F.lit(first_month).cast("date"))
+                store.read("visits", dates, like=slots)
                 .join(reach, "cust_name")
                 .where((end >= F.col("earliest")) & (start <= F.col("latest")))
                 .select(slots.columns)
             )
-            visits = _merge_close(slots.union(near), gap)
-            revise(store, "visits", near, visits, ["cust_name", "visit_start"], "end_month")
+            with staged(store.spark, _merge_close(slots.union(near), gap)) as visits:
+                revise(store, "visits", near, visits, ["cust_name", "visit_start"], "end_date")
+                (days,) = visits.agg(F.max(_day_number(end) - _day_number(start))).first()
+                store.marks["longest_visit_days"] = max(longest, days or 0)
 
     return StreamJob(moments, fold, "visits", tuple(moments.columns), {"gap_minutes": gap_minutes})
 
@@ -58,44 +66,56 @@ def loyalty_awards(
 ) -> StreamJob:
     """The first date by whose end each customer had ``min_lines`` lines on ``min_days`` dates.
 
-    A late line can only move an award to an earlier date. So a customer's dates after the award
-    are never needed again, and what is stored per customer stays a handful of rows.
+    Each customer's lines per date are Spark's keyed state. A batch changes an award only if it has
+    a line on or before the award's date, and then can only move it to an earlier date. So awards
+    are filed by date, and a batch reads none that are older than its own lines.
     """
-    purchases = named(dated(lines)).select("cust_name", "sale_date")
-    day, counts_by_then = ["cust_name", "sale_date"], ["lines_by_then", "days_by_then"]
-    timeline = Window.partitionBy("cust_name").orderBy("sale_date")
-    qualified = (F.col("lines_by_then") >= min_lines) & (F.col("days_by_then") >= min_days)
-
-    def up_to_award(counts: DataFrame) -> DataFrame:
-        return (
-            counts.repartition("cust_name")
-            .groupBy(*day, "month")
-            .agg(F.sum("count").alias("count"))
-            .withColumn("lines_by_then", F.sum("count").over(timeline))
-            .withColumn("days_by_then", F.row_number().over(timeline))
-            .withColumn("after_award", F.lag(qualified, default=False).over(timeline))
-            .where(~F.col("after_award"))
-        )
-
-    def award(store: Store, arrived: DataFrame) -> None:
-        def stored(name: str, like: DataFrame) -> DataFrame:
-            return store.read(name, like=like).join(arrived, "cust_name", "left_semi")
-
-        known = stored("progress", arrived)
-        with staged(store.spark, up_to_award(known.union(arrived))) as progress:
-            awards = progress.where(qualified).select(*day, "month", *counts_by_then)
-            awards = awards.withColumnRenamed("sale_date", "qualified_on")
-            revise(store, "awards", stored("awards", awards), awards, ["cust_name"], "month")
-            revise(store, "progress", known, progress.select(known.columns), day, "month")
+    purchases = named(dated(lines)).select("cust_name", F.unix_date("sale_date").alias("day"))
+    # This aggregate counts per value, and is exact as long as it has room for every value.
+    counts = F.call_function("approx_top_k", F.col("day"), F.lit(_MOST_DATES), F.lit(_MOST_DATES))
+    calendars = purchases.groupBy("cust_name").agg(F.sort_array(counts).alias("calendar"))
+    award = ["award_day", "lines_by_then", "days_by_then"]
+
+    def qualified(progress: Column) -> Column:
+        return (progress["lines_by_then"] >= min_lines) & (progress["days_by_then"] >= min_days)
+
+    def advance(progress: Column, day: Column) -> Column:
+        moved = day["item"], progress["lines_by_then"] + day["count"], progress["days_by_then"] + 1
+        is_final = qualified(progress) & (progress["days_by_then"] > 0)
+        fields = (value.alias(name) for value, name in zip(moved, award))
+        return F.when(is_final, progress).otherwise(F.struct(*fields))
+
+    nothing = F.expr("struct(0 AS award_day, 0L AS lines_by_then, 0 AS days_by_then)")
+    earned = (
+        calendars.withColumn("progress", F.aggregate("calendar", nothing, advance))
+        .where(qualified(F.col("progress")))
+        .select("cust_name", "progress.*")
+    )
+    columns = ("cust_name", "qualified_on", *award[1:])
 
     def fold(store: Store, batch: DataFrame) -> None:
-        counts = batch.groupBy(*day, month_of(F.col("sale_date")).alias("month")).count()
-        with staged(store.spark, counts) as arrived:
-            award(store, arrived)
+        changed = (
+            batch.groupBy("cust_name")
+            .agg(F.min("day").alias("first_day"), *(F.max(name).alias(name) for name in award))
+            .where(F.col("first_day") <= F.col("award_day"))
+            .withColumn("qualified_on", F.date_from_unix_date("award_day"))
+        )
+        with staged(store.spark, changed.select(*columns)) as awards:
+            (earliest,) = awards.agg(F.min("qualified_on").cast("string")).first()
+            outdated = (
+                store.read("awards", like=awards)
+                .where(F.col("qualified_on") >= F.lit(earliest).cast("date"))
+                .join(awards, "cust_name", "left_semi")
+            )
+            upsert(store, "awards", awards, ["cust_name"], "qualified_on", outdated.union(awards))
 
-    columns = ("cust_name", "qualified_on", *counts_by_then)
+    updates = purchases.unionByName(earned, allowMissingColumns=True)
     parameters = {"min_lines": min_lines, "min_days": min_days}
-    return StreamJob(purchases, fold, "awards", columns, parameters)
+    return StreamJob(updates, fold, "awards", columns, parameters)
+
+
+def _day_number(moment: Column) -> Column:
+    return F.unix_date(date_of(moment))
 
 
 def _merge_close(spans: DataFrame, gap: Column) -> DataFrame:
@@ -116,6 +136,6 @@ def _joined(spans: DataFrame, group: Column) -> DataFrame:
             F.sum("line_count").alias("line_count"),
             F.sum("units").alias("units"),
         )
-        .withColumn("end_month", month_of(F.col("visit_end")))
+        .withColumn("end_date", date_of(F.col("visit_end")))
         .drop("group")
     )

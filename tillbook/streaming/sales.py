@@ -39,40 +39,39 @@ def hourly_sales(lines: DataFrame, menu: DataFrame) -> StreamJob:
 def monthly_kpis(lines: DataFrame, menu: DataFrame) -> StreamJob:
     """Revenue, units, different orders and average order value per calendar month.
 
-    An order's lines can arrive in different batches, so each month's order ids are kept in a table
-    that only grows. A batch adds to the count just the ids that are not there yet.
+    An order's lines can arrive in different batches, so Spark keeps the number of lines of each
+    month's orders as keyed state. An order is new when a batch holds all the lines it has so far.
+    A batch thus touches only the state of its own orders.
     """
     sales = priced(dated(lines), menu).select(
-        month_of(F.col("sale_date")).alias("sale_month"), "order_id", "quantity", "cents"
+        F.year("sale_date").alias("year"),
+        F.month("sale_date").alias("month"),
+        *("order_id", "quantity", "cents"),
     )
-    order = ["sale_month", "order_id"]
+    order = ["year", "month", "order_id"]
+    so_far = sales.dropna(subset="order_id").groupBy(order).agg(F.count("*").alias("lines_so_far"))
 
     def fold(store: Store, batch: DataFrame) -> None:
-        per_order = batch.groupBy(order).agg(
-            F.sum("cents").alias("cents"), F.sum("quantity").alias("units")
-        )
-        with staged(store.spark, per_order) as per_order:
-            ids = per_order.select(order).dropna()
-            seen = store.read("orders_seen", partitions_of(ids, "sale_month"), like=ids)
-            # Spark broadcasts a small batch here, so the stored ids are scanned but not shuffled.
-            seen_again = seen.join(ids, order, "left_semi")
-            unseen = in_even_files(ids.join(seen_again, order, "left_anti"), "sale_month")
-            new_ids = store.append("orders_seen", unseen, "sale_month")
-            store.compact("orders_seen", "sale_month")
-            additions = (
-                per_order.unionByName(new_ids.toDF("sale_month", "new"), allowMissingColumns=True)
-                .groupBy(F.year("sale_month").alias("year"), F.month("sale_month").alias("month"))
-                .agg(
-                    total_revenue().alias("revenue"),
-                    F.sum("units").alias("units"),
-                    F.count("new").alias("orders"),
-                )
+        additions = (
+            batch.groupBy(order)
+            .agg(
+                F.sum("cents").alias("cents"),
+                F.sum("quantity").alias("units"),
+                (F.count("quantity") == F.max("lines_so_far")).alias("is_new"),
+            )
+            .groupBy("year", "month")
+            .agg(
+                total_revenue().alias("revenue"),
+                F.sum("units").alias("units"),
+                F.count_if("is_new").alias("orders"),
             )
-            before = store.read("monthly_kpis", like=additions).select(additions.columns)
-            store.replace("monthly_kpis", _summed_kpis(before.union(additions)))
+        )
+        before = store.read("monthly_kpis", like=additions).select(additions.columns)
+        store.replace("monthly_kpis", _summed_kpis(additions.union(before)))
 
     columns = ("year", "month", "revenue", "units", "orders", "avg_order_value")
-    return StreamJob(sales, fold, "monthly_kpis", columns)
+    updates = sales.unionByName(so_far, allowMissingColumns=True)
+    return StreamJob(updates, fold, "monthly_kpis", columns)
 
 
 def trending_items(lines: DataFrame, menu: DataFrame, n: int = 5) -> StreamJob:
