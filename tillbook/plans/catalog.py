@@ -14,6 +14,7 @@ from tillbook.plans import (
     maintenance,
     predictions,
     products,
+    publishing,
     quality,
     sales,
     streams,
@@ -28,6 +29,7 @@ _MODULES = (
     database,
     imports,
     maintenance,
+    publishing,
     quality,
     sales,
     products,

@@ -1,25 +1,40 @@
 """The standard set of reports, produced and saved in one restartable run."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.defaults import AS_OF
-from tillbook.operators.common.frames import small_table
-from tillbook.operators.common.lines import condensed
+from tillbook.functions.numeric import sum_or_zero
+from tillbook.operators.common.frames import count_in_both, small_table
+from tillbook.operators.common.lines import condensed, customer_days
+from tillbook.operators.customers import loyalty
 from tillbook.operators.products import performance
 from tillbook.operators.sales import categories, peaks
-from tillbook.plans import baskets, customers, inventory, products, sales, workforce
+from tillbook.plans import (
+    baskets,
+    customers,
+    database,
+    inventory,
+    maintenance,
+    products,
+    sales,
+    workforce,
+)
 from tillbook.plans.concurrency import run_together
 from tillbook.sources.files import publish
 from tillbook.sources.filesystem import Folder
 from tillbook.sources.schema import DECLARED_TABLES
-from tillbook.sources.scratch import materialize, scratch_path
+from tillbook.sources.scratch import materialize, release, scratch_path
+from tillbook.sources.store import Store
 from tillbook.sources.tables import read_tables, verify_schema
 from tillbook.sources.views import as_view
 
+Report = Callable[..., DataFrame]
+
 _log = logging.getLogger(__name__)
 
 # Reports are numbered from 1 in this order.
@@ -48,52 +63,108 @@ STANDARD_REPORTS = (
     workforce.staff_revenue_rank,
 )
 
-# The reports that share one pass over the lines, with their operators on condensed lines and menu.
-_ON_CONDENSED_LINES = {
-    sales.sales_by_hour: peaks.sales_by_hour,
-    sales.top_category: categories.top_category,
-    sales.orders_by_daypart: lambda lines, menu: peaks.orders_by_daypart(lines),
-    products.top_items: performance.top_items,
-    products.slow_item_actions: performance.slow_item_actions,
-    products.marketing_tiers: performance.marketing_tiers,
-    products.top_item_by_daypart: performance.top_item_by_daypart,
-}
+# No correction of an order line can change these.
+_WITHOUT_LINES = (*STANDARD_REPORTS[:6], inventory.low_stock, workforce.shifts_worked)
 
 
 def run_all_reports(
-    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date | None = AS_OF
 ) -> DataFrame:
     """Save the 22 standard reports as Parquet under their names, and count each one's saved rows.
 
     A report gets its name only once it is complete, so a second run into the same ``target`` keeps
     the finished reports and produces the rest. The saved ``monthly_kpis`` is published as a view.
+    An ``as_of`` of None means today.
     """
     run_together(spark, lambda name: verify_schema(spark, data_dir, name), DECLARED_TABLES)
     folder = Folder(spark, target or scratch_path(spark, "reports"))
+    saved = _save_reports(spark, data_dir, folder, as_of or date.today(), STANDARD_REPORTS)
+    as_view("monthly_kpis", saved[sales.monthly_kpis].orderBy("month"))
+    return _summary(spark, lambda report: [saved[report].count()], "row_count")
+
+
+def nightly_close(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date | None = AS_OF
+) -> DataFrame:
+    """Load the database, correct it, save the 22 reports, and tell how far each was restated.
+
+    ``target`` gets the ``database``, its ``reports``, and those that read order lines once more as
+    they were ``before`` the corrections. A changed row counts both as added and as removed. A
+    second run into the same ``target`` keeps every finished step, so use a new one each night.
+    """
+    folder, as_of = Folder(spark, target or scratch_path(spark, "close")), as_of or date.today()
     folder.claim(data_dir=str(data_dir).rstrip("/"), as_of=as_of.isoformat())
-    pending = [report for report in STANDARD_REPORTS if not folder.has(report.__name__)]
-    lines, menu = read_tables(spark, data_dir, "order_lines", "menu_items")
-    if len(_ON_CONDENSED_LINES.keys() & pending) > 1:
-        lines = materialize(condensed(lines), "condensed-lines")
-
-    def compute(report: Callable[..., DataFrame]) -> DataFrame:
-        if report in _ON_CONDENSED_LINES:
-            return _ON_CONDENSED_LINES[report](lines, menu)
-        if report is customers.lapsed_customers:
-            return report(spark, data_dir, as_of=as_of)
-        return report(spark, data_dir)
-
-    def produce(report: Callable[..., DataFrame]) -> tuple[int, str, int]:
+    stored = folder / "database"
+    if "order_lines" not in Store(spark, stored):
+        verify_schema(spark, data_dir, "order_changes")
+        database.load_database(spark, data_dir, stored)
+    affected = [report for report in STANDARD_REPORTS if report not in _WITHOUT_LINES]
+    before = _save_reports(spark, stored, Folder(spark, folder / "before"), as_of, affected)
+    if "applied_changes" not in Store(spark, stored):
+        maintenance.merge_order_changes(spark, data_dir, stored)
+    after = _save_reports(spark, stored, Folder(spark, folder / "reports"), as_of, STANDARD_REPORTS)
+
+    def restatement(report: Report) -> Sequence[int]:
+        if report not in before:
+            return after[report].count(), 0, 0
+        gain = F.col("new") - F.col("old")
+        figures = F.col("new"), F.greatest(gain, F.lit(0)), F.greatest(-gain, F.lit(0))
+        compared = count_in_both(new=after[report], old=before[report])
+        return compared.agg(*map(sum_or_zero, figures)).first()
+
+    return _summary(spark, restatement, "row_count", "rows_added", "rows_removed")
+
+
+def _save_reports(
+    spark: SparkSession, source: str, folder: Folder, as_of: date, reports: Sequence[Report]
+) -> dict[Report, DataFrame]:
+    """Produce those of ``reports`` that ``folder`` lacks, and return all of them as saved."""
+    folder.claim(data_dir=str(source).rstrip("/"), as_of=as_of.isoformat())
+    pending = [report for report in reports if not folder.has(report.__name__)]
+    lines, menu = read_tables(spark, source, "order_lines", "menu_items")
+
+    # Reports that share one pass over the lines: that pass, the operator and its other arguments.
+    shared = {
+        sales.sales_by_hour: (condensed, peaks.sales_by_hour, menu),
+        sales.top_category: (condensed, categories.top_category, menu),
+        sales.orders_by_daypart: (condensed, peaks.orders_by_daypart),
+        products.top_items: (condensed, performance.top_items, menu),
+        products.slow_item_actions: (condensed, performance.slow_item_actions, menu),
+        products.marketing_tiers: (condensed, performance.marketing_tiers, menu),
+        products.top_item_by_daypart: (condensed, performance.top_item_by_daypart, menu),
+        customers.frequent_customers: (customer_days, loyalty.frequent_customers),
+        customers.loyal_customers: (customer_days, loyalty.loyal_customers),
+        customers.lapsed_customers: (customer_days, loyalty.lapsed_customers, as_of),
+    }
+    passes = list({shared[report][0] for report in pending if report in shared})
+    totals = run_together(spark, lambda total: materialize(total(lines), total.__name__), passes)
+
+    def compute(report: Report) -> DataFrame:
+        if report not in shared:
+            return report(spark, source)
+        total, operator, *arguments = shared[report]
+        return operator(totals[passes.index(total)], *arguments)
+
+    def produce(report: Report) -> tuple[Report, DataFrame]:
         name = report.__name__
         if report in pending:
             saved = publish(compute(report), folder, name)
         else:
             saved = spark.read.parquet(folder / name)
         _log.info("%s %s", "saved" if report in pending else "kept", folder / name)
-        if report is sales.monthly_kpis:
-            as_view(name, saved.orderBy("month"))
-        return STANDARD_REPORTS.index(report) + 1, name, saved.count()
+        return report, saved
 
     # The slowest reports stand near the end of the list, so that is where the work starts.
-    summary = sorted(run_together(spark, produce, reversed(STANDARD_REPORTS)))
-    return small_table(spark, summary, "report_number int, report_name string, row_count long")
+    saved = dict(run_together(spark, produce, reversed(reports)))
+    release(*totals)
+    return saved
+
+
+def _summary(
+    spark: SparkSession, figures: Callable[[Report], Sequence[int]], *names: str
+) -> DataFrame:
+    """One row per standard report, with its ``figures`` under the given ``names``."""
+    results = zip(STANDARD_REPORTS, run_together(spark, figures, STANDARD_REPORTS))
+    rows = [(number, report.__name__, *own) for number, (report, own) in enumerate(results, 1)]
+    columns = "".join(f", {name} long" for name in names)
+    return small_table(spark, rows, f"report_number int, report_name string{columns}")
