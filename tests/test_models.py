@@ -46,6 +46,30 @@ def test_lapses_are_ranked_and_calibrated(spark, sample):
     assert frame["lapse_probability"].mean() == pytest.approx(frame["lapsed"].mean(), abs=0.05)
 
 
+def test_spend_is_predicted_better_than_by_the_last_quarter(spark, sample):
+    result = predictions.customer_value_forecast(spark, sample)
+    facts = """SELECT cust_name,
+                      sum(if(date_trunc('quarter', sale_date) = '2024-07-01', amount, 0)),
+                      sum(if(date_trunc('quarter', sale_date) = '2024-10-01', amount, 0))
+               FROM dated_sales WHERE cust_name IS NOT NULL
+               GROUP BY cust_name HAVING min(sale_date) < '2024-10-01'"""
+    assert_same_rows(rows(result.drop("predicted_spend")), ask(sample, facts))
+    judged = result.where("cust_name != 'Guest'").drop("cust_name")
+    recent, predicted, actual = np.array(rows(judged), float).T
+    assert predicted.min() >= 0 and predicted.sum() == pytest.approx(actual.sum(), rel=0.2)
+    assert abs(predicted - actual).sum() <= 0.9 * abs(recent - actual).sum()
+
+
+def test_later_lines_never_change_the_predicted_spend(spark, awkward, tmp_path):
+    def predicted(folder):
+        forecast = predictions.customer_value_forecast(spark, folder)
+        return rows(forecast, "cust_name", "predicted_spend")
+
+    earlier = [row for row in AWKWARD["order_lines"] if (row[2] or "") < "2024-10-01"]
+    without = write_tables(tmp_path, **AWKWARD | {"order_lines": earlier})
+    assert_same_rows(predicted(without), predicted(awkward))
+
+
 def test_channels_of_later_orders_are_told_apart(spark, sample):
     result = predictions.channel_imputation(spark, sample)
     facts = """SELECT order_id, CASE WHEN len(marks) = 1 THEN marks[1] END AS channel
@@ -59,7 +83,11 @@ def test_channels_of_later_orders_are_told_apart(spark, sample):
 
 
 def test_clusters_are_tight_and_ordered_by_spend(spark, sample):
-    frame = predictions.customer_clusters(spark, sample).toPandas()
+    result = predictions.customer_clusters(spark, sample)
+    facts = """SELECT cust_name, count(DISTINCT order_id), sum(amount) FROM sales
+               WHERE cust_name IS NOT NULL GROUP BY cust_name"""
+    assert_same_rows(rows(result, "cust_name", "orders", "spend"), ask(sample, facts))
+    frame = result.toPandas()
     measures = frame[["orders", "spend"]].astype(float)
     logs = np.log1p(measures)
     points = (logs - logs.mean()) / logs.std(ddof=0)
@@ -133,6 +161,7 @@ def test_the_marks_of_returned_orders_change_no_estimate(spark, awkward, tmp_pat
         predictions.demand_forecast,
         predictions.lapse_prediction,
         predictions.customer_clusters,
+        predictions.customer_value_forecast,
         predictions.item_recommendations,
         predictions.channel_imputation,
     ],

@@ -4,7 +4,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.models import channel, clusters, forecast, lapse, recommendations
+from tillbook.models import channel, clusters, forecast, lapse, recommendations, value
 from tillbook.sources.tables import read_tables
 
 
@@ -36,3 +36,9 @@ def channel_imputation(spark: SparkSession, data_dir: str, **options: Any) -> Da
     """The chance that an order without a usable mark was taken away."""
     tables = read_tables(spark, data_dir, "order_lines")
     return channel.channel_imputation(*tables, **options)
+
+
+def customer_value_forecast(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+    """What each customer is likely to spend in the next quarter, beside what they did spend."""
+    tables = read_tables(spark, data_dir, "order_lines", "menu_items")
+    return value.customer_value_forecast(*tables, **options)
