@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 from tillbook.llm.common.arrays import bounds_of
 from tillbook.llm.common.batches import MEBIBYTE, slices_by_size
 from tillbook.llm.common.columns import text_or_empty
-from tillbook.llm.common.shipping import ship_library
 from tillbook.llm.common.tokenizer import Vocabulary
+from tillbook.llm.common.workers import prepare_workers
 
 MARKS = ("<turn>", "<text>", "</turn>")
 
@@ -125,7 +125,7 @@ def format_conversations(
     first, then by role and text; repeated rows all stay. Rows without ``conv_id`` form one
     conversation. Other columns are ignored, and an empty table gives an empty result.
     """
-    ship_library(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
 
     @F.arrow_udf(from_arrow_type(_ASSEMBLED))
     def assemble(conversations: pa.Array, sizes: pa.Array) -> pa.Array:
@@ -151,7 +151,7 @@ def read_turns(examples: DataFrame, template: ChatTemplate) -> DataFrame:
 
     Each turn has its ``role``, its ``text`` and the ``loss_text`` under the mask, all unescaped.
     """
-    ship_library(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
 
     @F.arrow_udf(from_arrow_type(_TURNS))
     def take_apart(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

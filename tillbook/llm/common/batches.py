@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.common.shipping import ship_library
+from tillbook.llm.common.workers import prepare_workers
 
 MEBIBYTE = 1 << 20
 
@@ -50,7 +50,7 @@ def per_text(
     batch_bytes: int = MEBIBYTE,
 ) -> Column:
     """A column for ``docs`` that ``function`` computes from balanced batches of their texts."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def in_batches(texts: pa.Array) -> pa.Array:
         parts = balanced_slices(texts, batch_bytes)

@@ -1,4 +1,4 @@
-"""Making this library importable in the Python workers of any executor."""
+"""Getting the Python workers of any executor ready for the text operators."""
 
 import io
 from pathlib import Path
@@ -12,12 +12,23 @@ from tillbook.sources.filesystem import Folder
 from tillbook.sources.scratch import scratch_path
 
 _ARCHIVE = "tillbook-workers.zip"
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 _served_applications: set[str] = set()
 _lock = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library, and choose small Arrow batches unless the session has its own setting.
+
+    Spark's default of 64 MB is held several times over, outside the heap, on both sides of a task.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send the library's source to all present and future executors, once per application."""
     context, package = spark.sparkContext, Path(tillbook.__file__).parent
     with _lock:

@@ -9,6 +9,7 @@ corpus is never shuffled.
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import Literal
 
 import numpy as np
@@ -20,8 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tillbook.llm.common.batches import MEBIBYTE, balanced_slices
 from tillbook.llm.common.columns import bind, numbers
-from tillbook.llm.common.shipping import ship_library
 from tillbook.llm.common.words import ALPHANUMERIC, Words, window_hashes
+from tillbook.llm.common.workers import prepare_workers
 from tillbook.sources.scratch import replace
 
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
@@ -105,7 +106,7 @@ class _Windows:
     def __init__(self, items: pa.Table, window: int) -> None:
         words = Words.of(items["text"], ALPHANUMERIC)
         hashes, self._items = defaultdict(list), defaultdict(list)
-        for item_id, first, stop in zip(items["item_id"].to_pylist(), words.bounds, words.bounds[1:]):
+        for item_id, (first, stop) in zip(items["item_id"].to_pylist(), pairwise(words.bounds)):
             if length := int(min(window, stop - first)):
                 hashes[length].append(window_hashes(words.hashes[first:stop], length))
                 for start in range(first, stop - length + 1):
@@ -161,7 +162,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_bytes: i
     """Each ``row`` of ``docs`` as a struct, beside what is ``found`` in it."""
     if window < 1:
         raise ValueError("window must be positive")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     items = items.distinct()
     parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / broadcast_bytes)

@@ -53,7 +53,8 @@ def similar_components(
     large = members.where("blocks > 1")
     if not large.isEmpty():
         links = _search(_straggler_tiles(large, roots, block_bytes), similarity, spanning=True)
-        earlier, roots = roots, connected_components(roots.union(links.select("doc_id", "other_id")))
+        earlier, edges = roots, roots.union(links.select("doc_id", "other_id"))
+        roots = connected_components(edges)
         release(earlier)
 
     result = _with_root(sketches.select("doc_id", "n_shingles"), roots, "component_id")
@@ -113,7 +114,8 @@ def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
 
     equal = _shared(usable, "digest", "representative")
     copies = usable.join(equal, "digest").where("doc_id != representative")
-    copies = replace(equal, copies.select("doc_id", "digest", "representative").distinct(), "copies")
+    copies = copies.select("doc_id", "digest", "representative").distinct()
+    copies = replace(equal, copies, "copies")
 
     representatives = usable.join(copies.hint("shuffle_hash"), ["doc_id", "digest"], "left_anti")
     postings = representatives.select("doc_id", F.explode("signatures").alias("signature"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.common.shipping import ship_library
+from tillbook.llm.common.workers import prepare_workers
 from tillbook.llm.packing.genetic import Breeder
 from tillbook.operators.common.frames import shuffle_partitions
 from tillbook.sources.scratch import materialize
@@ -55,11 +55,12 @@ def pack_pieces(
     columns of the two names are replaced. An empty table gives an empty result. The same rows in
     the same partitions always get the same places.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     # Serial numbers tell equal rows apart. Being stored, they stay the same if a task runs again.
     serial = F.monotonically_increasing_id().alias("serial")
     items = materialize(pieces.select(F.struct("*").alias("row"), "length", serial), "pieces")
-    count, fitting = items.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
+    fits = F.col("length").between(1, capacity)
+    count, fitting = items.agg(F.count("*"), F.count_if(fits)).first()
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces have no length from 1 to {capacity}")
     pools = max(math.ceil(count / pool_size), 1)
@@ -105,7 +106,9 @@ def _migrate(individuals: DataFrame, islands: int) -> DataFrame:
     return individuals.withColumn("island", F.explode(homes))
 
 
-def _run_epoch(individuals: DataFrame, capacity: int, evolution: Evolution, epoch: int) -> DataFrame:
+def _run_epoch(
+    individuals: DataFrame, capacity: int, evolution: Evolution, epoch: int
+) -> DataFrame:
     def breed(group: pa.Table) -> pa.Table:
         pool, island = group["pool"][0].as_py(), group["island"][0].as_py()
         lengths = group["lengths"].drop_null()[0].values.to_numpy()

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.common.arrays import bounds_of, owners
 from tillbook.llm.common.batches import MEBIBYTE, balanced_slices
-from tillbook.llm.common.shipping import ship_library
 from tillbook.llm.common.tokenizer import Vocabulary
+from tillbook.llm.common.workers import prepare_workers
 
 _COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -31,7 +31,7 @@ def cut_into_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     vocabulary = Vocabulary.read(tokenizer)
 
     def pieces_of(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.common.arrays import mix, run_starts
-from tillbook.llm.common.shipping import ship_library
+from tillbook.llm.common.workers import prepare_workers
 from tillbook.llm.pitman_yor.shards import Pairs, Sharding, WordValues, token_batches
 from tillbook.llm.pitman_yor.training import LanguageModel, Sampler
 
@@ -31,7 +31,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the parts of one document. Other columns are ignored. A model of no texts knows only the
     unknown word, and so gives every text the score 0.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     sampler, sharding, outcomes = model.sampler, model.sharding, model.n_words + 1
     base_total = model.n_tokens + outcomes
     customers, tables = np.array(model.parents, float).T[:, :, np.newaxis]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numeric import sum_or_zero
-from tillbook.llm.common.shipping import ship_library
+from tillbook.llm.common.workers import prepare_workers
 from tillbook.llm.pitman_yor.seating import Prior
 from tillbook.llm.pitman_yor.shards import Pairs, Sharding, WordValues, token_batches
 from tillbook.operators.common.frames import shuffle_partitions
@@ -74,7 +74,7 @@ def train_language_model(
     pairs of about ``shard_tokens`` tokens; neither changes the model beyond the luck of sampling.
     A null or empty text is one end token, and repeated rows count each time.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("text").cast("string"))
     counts = texts.mapInArrow(_count_words, "word long, count long")
     words = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")), "words")

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tillbook.llm.common.arrays import owners, run_starts
 from tillbook.llm.common.batches import MEBIBYTE, balanced_slices, per_text
 from tillbook.llm.common.columns import text_or_empty
-from tillbook.llm.common.shipping import ship_library
 from tillbook.llm.common.words import WITH_PUNCTUATION, Words, window_hashes
+from tillbook.llm.common.workers import prepare_workers
 from tillbook.sources.scratch import staged
 
 
@@ -146,7 +146,7 @@ def train_quality_model(
     text is empty, and repeated rows count once. Without any example, every score is 0.5.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
         .select("doc_id", F.col(label).cast("int").alias("label"))

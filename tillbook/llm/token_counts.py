@@ -1,4 +1,4 @@
-"""Exact token counts of whole texts, for sizing a corpus and finding documents that are too long."""
+"""Exact token counts of whole texts, for sizing a corpus and finding overlong documents."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
