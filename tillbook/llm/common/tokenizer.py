@@ -6,6 +6,7 @@ segment that a worker has met before is not encoded again.
 """
 
 import os
+import re
 from array import array
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -29,7 +30,7 @@ _CACHED_SEGMENT_BYTES = 24
 
 # The UTF-8 lead bytes of all wide spaces, and of the mark that SentencePiece writes for a space.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3, 0xEF])
-_PROBE = "It's one of the best ,  isn't it?\n\n In the year 2024 : 1 000 000 (Größe) ... a - b "
+_PROBE = "It's one of the best ,  isn't it?\n\n In the year 2024 : 1 000 000 (Größe)\n... a - b "
 
 
 @dataclass(frozen=True)
@@ -95,6 +96,8 @@ class Encoder:
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         prefix, nothing = (pa.scalar(x, pa.large_binary()) for x in (self._library.prefix, ""))
         data, offsets = flatten(pc.binary_join_element_wise(prefix, as_bytes(texts), nothing))
+        if self._library.newline_is_space:
+            data = np.where(data == ord("\n"), np.uint8(ord(" ")), data)
         cuts = safe_boundaries(data, offsets) if self.cuts_texts else offsets[:0]
         places = np.searchsorted(cuts, offsets)
         edges = np.insert(cuts, places, offsets)
@@ -118,6 +121,7 @@ def safe_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class _SentencePiece:
     # The library puts a space before whatever it encodes, so each segment hands its own one in.
     prefix = " "
+    newline_is_space = False
 
     def __init__(self, content: bytes) -> None:
         self._model = SentencePieceProcessor(model_proto=content)
@@ -143,21 +147,79 @@ class _Tokenizers:
         self._separating.add_tokens([AddedToken(self._SEPARATOR, normalized=False)])
         self._separator_id = self._separating.token_to_id(self._SEPARATOR)
         self.may_be_cut = self._plain.pre_tokenizer is not None
+        self._plain_words = _PlainWords.of(self._plain)
+        normalize = self._plain.normalizer.normalize_str if self._plain.normalizer else str
+        self.newline_is_space = normalize(_PROBE) == normalize(_PROBE.replace("\n", " "))
 
     def encode(self, segments: list[str]) -> list[bytes]:
-        ids = self._ids(self._separating, self._SEPARATOR.join(segments))
+        if self._plain_words is None:
+            return self._encode_in_full(segments)
+        encoded = list(map(self._plain_words.encode, segments))
+        others = [segment for segment, ids in zip(segments, encoded) if ids is None]
+        others = iter(self._encode_in_full(others))
+        return [next(others) if ids is None else ids for ids in encoded]
+
+    def _encode_in_full(self, segments: list[str]) -> list[bytes]:
+        ids = self.ids(self._separating, self._SEPARATOR.join(segments))
         separators = np.flatnonzero(ids == self._separator_id).tolist()
         if len(separators) != len(segments) - 1:
-            return [self._ids(self._plain, segment).tobytes() for segment in segments]
+            return [self.ids(self._plain, segment).tobytes() for segment in segments]
         data, edges = ids.tobytes(), pairwise([-1, *separators, len(ids)])
         return [data[_ID_BYTES * (before + 1) : _ID_BYTES * after] for before, after in edges]
 
     @staticmethod
-    def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    def ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
         (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, np.int32)
 
 
+class _PlainWords:
+    """Hands a word of Latin letters straight to the tokenizer's model, which is thrice as fast.
+
+    How the steps before the model spell each letter is learnt by running them once.
+    """
+
+    _MARKS = '!"#$%&()*+,-./:;=?'
+    _WORD = re.compile(f" ([A-Za-zÀ-ÖØ-öø-ÿ]+)([{re.escape(_MARKS)}]{{0,8}})")
+
+    def __init__(self, tokenizer: Tokenizer, lead: str, spellings: dict[int, str]) -> None:
+        self._tokenize, self._lead, self._spellings = tokenizer.model.tokenize, lead, spellings
+        before = len(_Tokenizers.ids(tokenizer, " a"))
+
+        @lru_cache(maxsize=4_096)
+        def ending(marks: str) -> bytes:
+            return _Tokenizers.ids(tokenizer, f" a{marks}")[before:].tobytes()
+
+        self._ending = ending
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer) -> "_PlainWords | None":
+        """None, unless a run of letters reaches the model in one piece and apart from any mark."""
+
+        def pieces(text: str) -> list[str]:
+            if tokenizer.normalizer is not None:
+                text = tokenizer.normalizer.normalize_str(text)
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        if tokenizer.pre_tokenizer is None or not all("<" in text for text in added):
+            return None
+        letters = [chr(code) for code in range(256) if cls._WORD.fullmatch(f" {chr(code)}")]
+        lead = pieces(" a")[0][:-1]
+        spellings = {ord(letter): pieces(f" {letter}")[0][len(lead) :] for letter in letters}
+        probe = "".join(letters + letters[::-1])
+        expected = lead + probe.translate(spellings)
+        is_valid = all(pieces(f" {probe}{mark}") == [expected, mark] for mark in cls._MARKS)
+        return cls(tokenizer, lead, spellings) if is_valid else None
+
+    def encode(self, segment: str) -> bytes | None:
+        """The ids of a space, a word and any punctuation after it; None for other segments."""
+        if not (match := self._WORD.fullmatch(segment)):
+            return None
+        tokens = self._tokenize(self._lead + match[1].translate(self._spellings))
+        return array("i", [token.id for token in tokens]).tobytes() + self._ending(match[2])
+
+
 _LIBRARIES = {".json": _Tokenizers, ".model": _SentencePiece}
 
 
