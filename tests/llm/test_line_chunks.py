@@ -7,7 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.support import prose, table, with_clashes
+from tests.llm.support import prose, table, with_clashes, words_of
 from tests.support import assert_same_rows, rows
 from tillbook.llm import line_chunks
 from tillbook.llm.line_chunks import remove_repeated_chunks, repeated_chunks
@@ -39,14 +39,16 @@ def chunks_of(text, window, radius):
 def brute_force(content, window=2, radius=1):
     seen, results = set(), []
     for doc_id, text in sorted(content):
-        kept, removed = [], []
+        kept, chunks = [], 0
         for chunk in chunks_of(text, window, radius):
             if len(chunk) > 1 and "".join(chunk).strip() and tuple(chunk) in seen:
-                removed.append(len(chunk))
-            else:
-                kept += chunk
+                chunks += 1
+                continue
+            for line in chunk:
+                kept += [] if len(words_of(line)) > 50 and line in seen else [line]
+                seen.add(line)
             seen.add(tuple(chunk))
-        results.append((doc_id, "\n".join(kept), len(removed), sum(removed)))
+        results.append((doc_id, "\n".join(kept), chunks, text.count("\n") + 1 - len(kept)))
     return results
 
 
@@ -75,6 +77,15 @@ def test_a_passage_is_found_wherever_it_stands_and_nothing_else_goes(spark):
     assert all(first < own for own, first in rows(repeated_chunks(docs), "doc_id", "first_doc_id"))
 
 
+def test_a_line_of_over_fifty_words_is_a_passage_by_itself(spark):
+    fifty, more = prose(0, 50), prose(1, 51)
+    content = [(n, f"{prose(n, 5)}\n{more}\n{prose(n, 6)}\n{fifty}") for n in (2, 3)]
+    docs = table(spark, content)
+    shortened = (3, f"{prose(3, 5)}\n{prose(3, 6)}\n{fifty}", 0, 1)
+    assert sorted(rows(remove_repeated_chunks(docs))) == [(*content[0], 0, 0), shortened]
+    assert repeated_chunks(docs, passage_words=None).isEmpty()
+
+
 def test_chunks_with_equal_hashes_but_other_bytes_stay(spark):
     real_chunks = line_chunks._chunks
 

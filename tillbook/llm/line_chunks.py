@@ -15,22 +15,25 @@ from tillbook.llm.common.columns import bind, numbers
 from tillbook.sources.scratch import materialize, release
 
 
-def repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
+def repeated_chunks(
+    docs: DataFrame, window: int = 2, radius: int = 1, passage_words: int | None = 50
+) -> DataFrame:
     """Each chunk that repeats an earlier one, with the place of that first occurrence.
 
     The result has ``doc_id``, ``text_hash``, ``line`` (from 1), ``n_lines``, ``first_doc_id`` and
     ``first_line``. The rolling hash covers ``window`` lines and must be lower than ``radius``
     neighbours on each side. A chunk has at least two lines, and ``2 * radius + 1`` on average.
+    A line of over ``passage_words`` words is an unwrapped passage, and is compared by itself too.
 
     The first occurrence is the one with the lowest id, with null as the highest, and then the
     earliest in its text. Texts under one id are told apart by ``text_hash``. Rows that are equal in
-    id and text are one document, and do not repeat each other. Null, empty and one-line texts have
-    no chunks, and chunks of white space alone never count as repeats.
+    id and text are one document, and do not repeat each other. Null and empty texts have no chunks,
+    and neither a short line by itself nor white space alone ever counts as a repeat.
     """
     if not 1 <= window <= 64 or radius < 1:
         raise ValueError("window must be from 1 to 64, and radius positive")
     texts = docs.select(_identity().alias("document"), "text")
-    chunks = bind(_lines(), lambda lines: _chunks(lines, window, radius))
+    chunks = bind(_lines(), lambda lines: _chunks(lines, window, radius, passage_words))
     hashed = materialize(texts.select("document", F.inline(chunks)), "chunks")
     shared = hashed.groupBy("hash").count().where("count > 1").select("hash")
     shared = materialize(shared, "shared-hashes")
@@ -61,23 +64,28 @@ def repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFr
     return repeats
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
-    """Cut :func:`repeated_chunks` out of ``text``; add ``removed_chunks`` and ``removed_lines``.
+def remove_repeated_chunks(
+    docs: DataFrame, window: int = 2, radius: int = 1, passage_words: int | None = 50
+) -> DataFrame:
+    """Cut :func:`repeated_chunks` out of ``text``, and count what went.
+
+    ``removed_chunks`` counts the chunks of several lines, and ``removed_lines`` all lines.
 
     Every row stays, with its other columns. A text without repeats is unchanged, null included, and
     one that holds nothing else becomes empty. Texts of any length are handled whole. Existing
     columns of the two names are replaced. An empty table gives an empty result.
     """
-    repeats = repeated_chunks(docs, window, radius)
+    repeats = repeated_chunks(docs, window, radius, passage_words)
     repeats = _spans_by_document(repeats.withColumn("document", F.struct("doc_id", "text_hash")))
-    spans, text = F.col("spans"), F.col("row.text")
-    rest = bind(_lines("row.text"), lambda lines: _without(lines, spans))
-    removed_lines = F.aggregate("spans.n_lines", F.lit(0), lambda total, lines: total + lines)
+    spans, text = F.coalesce("spans", F.array()), F.col("row.text")
+    gone = F.transform(spans, lambda one: F.sequence(one["line"], one["line"] + one["n_lines"] - 1))
+    gone, chunks = F.flatten(gone), F.filter(spans, lambda one: one["n_lines"] > 1)
+    rest = bind(_lines("row.text"), lambda lines: _without(lines, gone))
     row = (
         F.col("row")
-        .withField("text", F.when(spans.isNull(), text).otherwise(rest))
-        .withField("removed_chunks", F.coalesce(F.array_size(spans), F.lit(0)).cast("long"))
-        .withField("removed_lines", F.coalesce(removed_lines, F.lit(0)).cast("long"))
+        .withField("text", F.when(F.size(spans) == 0, text).otherwise(rest))
+        .withField("removed_chunks", F.size(chunks).cast("long"))
+        .withField("removed_lines", F.size(F.array_distinct(gone)).cast("long"))
     )
     rows = docs.select(F.struct("*").alias("row"), _identity().alias("document"))
     return rows.join(repeats, "document", "left").select(row.alias("row")).select("row.*")
@@ -101,7 +109,7 @@ def _spans_by_document(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy("document").agg(spans.alias("spans")).hint("shuffle_hash")
 
 
-def _chunks(lines: Column, window: int, radius: int) -> Column:
+def _chunks(lines: Column, window: int, radius: int, passage_words: int | None) -> Column:
     """The ``line``, ``n_lines`` and ``hash`` of each chunk that could count as a repeat."""
 
     def between(edges: Column) -> Column:
@@ -116,7 +124,16 @@ def _chunks(lines: Column, window: int, radius: int) -> Column:
     cuts = bind(rolling, lambda bound: _local_minima(bound, radius))
     spans = bind(F.concat(F.array(F.lit(0)), cuts, F.array(F.size(lines))), between)
     spans = F.filter(spans, lambda span: (span["n_lines"] > 1) & _content(lines, span).rlike(r"\S"))
-    return F.transform(spans, lambda span: span.withField("hash", F.xxhash64(_content(lines, span))))
+    if passage_words is not None:
+        spans = F.concat(spans, _passages(lines, passage_words))
+    return F.transform(spans, lambda one: one.withField("hash", F.xxhash64(_content(lines, one))))
+
+
+def _passages(lines: Column, words: int) -> Column:
+    """A span for each line of more than ``words`` words."""
+    pattern = rf"^\s*+(?:\S++\s++){{{words}}}\S"
+    long = F.filter(numbers(1, F.size(lines)), lambda line: lines[line - 1].rlike(pattern))
+    return F.transform(long, lambda line: F.struct(line.alias("line"), F.lit(1).alias("n_lines")))
 
 
 def _rolling_hashes(hashes: Column, window: int) -> Column:
@@ -142,12 +159,7 @@ def _local_minima(rolling: Column, radius: int) -> Column:
     return F.filter(numbers(2, F.size(rolling) - 2), is_lowest)
 
 
-def _without(lines: Column, spans: Column) -> Column:
-    """The text of the lines before, between and after the sorted ``spans``."""
-
-    def gap(number: Column) -> Column:
-        before, after = F.get(spans, number - 1), F.get(spans, number)
-        first = F.coalesce(before["line"] + before["n_lines"], F.lit(1))
-        return F.slice(lines, first, F.coalesce(after["line"], F.size(lines) + 1) - first)
-
-    return F.array_join(F.flatten(F.transform(numbers(0, F.size(spans)), gap)), "\n")
+def _without(lines: Column, gone: Column) -> Column:
+    """The text of the lines whose numbers, from 1, are not among those ``gone``."""
+    kept = F.array_except(numbers(1, F.size(lines)), gone)
+    return F.array_join(F.transform(kept, lambda line: lines[line - 1]), "\n")
