@@ -57,7 +57,7 @@ def test_weak_parts_are_reported_only_beside_a_complementary_part(spark):
         "user=bob\n[other]\npassword=tea": [],
         f"{BARE_KEY} é {ACCESS_ID}": [("key", BARE_KEY), ("access", ACCESS_ID)],
         "192.0.2.7:22 " + "ab" * 8: [("address", "192.0.2.7:22"), ("hex", "ab" * 8)],
-        "at ftp://bob:tea@db.example/x": [("host", "ftp://bob:tea@db.example"), ("login", "bob:tea")],
+        "at ftp://al:tea@db.example/x": [("host", "ftp://al:tea@db.example"), ("login", "al:tea")],
     }
     assert reported(spark, list(cases)) == list(cases.values())
 

@@ -58,7 +58,7 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def _weighted_terms(texts: DataFrame) -> DataFrame:
-    """A row per different word of a text, with its hash ``term``, its ``weight`` and their ``total``.
+    """A row per different word of a text: its hash ``term``, its ``weight`` and their ``total``.
 
     A text without words has the empty word.
     """
@@ -67,7 +67,7 @@ def _weighted_terms(texts: DataFrame) -> DataFrame:
     places = F.sequence(F.lit(1), F.size(words))
     return (
         texts.withColumn("words", F.sort_array(F.transform(written, lambda word: F.xxhash64(word))))
-        .withColumn("ends", F.filter(places, lambda at: ~words[at - 1].eqNullSafe(F.get(words, at))))
+        .withColumn("ends", F.filter(places, lambda n: ~words[n - 1].eqNullSafe(F.get(words, n))))
         # An inner generator would make Spark compute the lists again, to filter out empty ones.
         .select("*", F.posexplode_outer(ends).alias("run", "end"))
         .withColumn("term", words[F.col("end") - 1])
@@ -85,7 +85,8 @@ def _draws(terms: DataFrame, samples: int, seed: int) -> DataFrame:
     """
     first, second, weight = F.col("first"), F.col("second"), F.col("weight")
     # The negative logarithm of a product of two uniform numbers is Gamma(2, 1).
-    for_rate, for_scale = (_uniform(bits, 0, 24) * _uniform(bits, 24, 24) for bits in (first, second))
+    for_rate = _uniform(first, 0, 24) * _uniform(first, 24, 24)
+    for_scale = _uniform(second, 0, 24) * _uniform(second, 24, 24)
     rate, scale, phase = -F.log(for_rate), -F.log(for_scale), _uniform(first, 48, 16)
     step = F.floor(F.col("log_weight") / rate + phase)
     log_key = F.log(scale) - rate * (step - phase + 1)
