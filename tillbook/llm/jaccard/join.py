@@ -40,8 +40,8 @@ def similar_components(
     whole. Rows that share an id are one node, with the links of all their texts. A row without an
     id is linked with nothing, and its component is null. Other columns are ignored.
     """
-    sketches, copies, members = _prepare(docs, similarity)
-    members = _deal(members, ["neighbourhood"], block_bytes)
+    sketches, copies, texts = _prepare(docs, similarity)
+    members = _with_blocks(texts, block_bytes)
 
     # Dealing a large neighbourhood twice makes its blocks overlap, so near copies all connect.
     deal = F.explode(F.sequence(F.lit(0), F.least(F.col("blocks"), F.lit(2)) - 1)).alias("row")
@@ -59,7 +59,7 @@ def similar_components(
 
     result = _with_root(sketches.select("doc_id", "n_shingles"), roots, "component_id")
     result = materialize(result, "components")
-    release(sketches, copies, roots)
+    release(sketches, copies, texts, roots)
     return result
 
 
@@ -73,14 +73,14 @@ def similar_pairs(
     copies has quadratically many links; :func:`similar_components` avoids them, and says how odd
     rows are treated.
     """
-    sketches, copies, members = _prepare(docs, similarity)
-    members = _deal(members, ["neighbourhood"], block_bytes).withColumn("block", _block())
+    sketches, copies, texts = _prepare(docs, similarity)
+    members = _with_blocks(texts, block_bytes).withColumn("block", _block())
     tiles = _tiles(members, F.col("blocks"))
     # A tile of two blocks looks only for links from one to the other.
     group = F.when(F.col("row") == F.col("column"), F.col("doc_id")).otherwise(F.col("block"))
     links = _search(tiles.withColumn("group", group), similarity, spanning=False)
     links = materialize(links, "similar-pairs")
-    release(sketches)
+    release(sketches, texts)
     return links, copies.select("doc_id", "representative")
 
 
@@ -158,11 +158,11 @@ def _blocks_needed(block_bytes: int, chosen: Column | None = None) -> Column:
     return F.ceil(F.sum(size if chosen is None else F.when(chosen, size)) / block_bytes)
 
 
-def _deal(members: DataFrame, keys: list[str], block_bytes: int) -> DataFrame:
-    """Add the number of ``blocks`` that the members with the same ``keys`` need."""
-    sizes = members.groupBy(keys).agg(_blocks_needed(block_bytes).alias("blocks"))
+def _with_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Add the number of ``blocks`` that each member's neighbourhood needs."""
+    sizes = members.groupBy("neighbourhood").agg(_blocks_needed(block_bytes).alias("blocks"))
     large = materialize(sizes.where("blocks > 1"), "large-neighbourhoods")
-    return members.join(large, keys, "left").fillna(1, "blocks")
+    return members.join(large, "neighbourhood", "left").fillna(1, "blocks")
 
 
 def _block(*salts: str, blocks: str = "blocks") -> Column:
