@@ -31,7 +31,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows from which nothing is cut stay exactly as they are, null and empty texts included.
     """
-    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", others))
     changed = F.col("removed_lines") > 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
