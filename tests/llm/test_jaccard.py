@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 from tests.llm.support import ask_duckdb, prose, table, with_clashes, words_of
 from tests.support import assert_same_rows, rows
 from tillbook.llm.cross_checks import NEAR_COPY_COMPONENTS_SQL
+from tillbook.llm.jaccard import join
 from tillbook.llm.jaccard.divide_skip import links_between_groups
 from tillbook.llm.jaccard.join import drop_near_duplicates, similar_components, similar_pairs
 from tillbook.llm.jaccard.shingles import Similarity
@@ -83,6 +85,30 @@ def test_neighbourhoods_of_many_blocks_give_the_exact_components(spark):
     assert_same_rows(rows(result), expected)
 
 
+def searched_rows(docs):
+    """The components of ``docs`` with tiny blocks, and how many rows all tiles held."""
+    real_search, sizes = join._search, []
+
+    def search(tiles, *arguments, **options):
+        sizes.append(tiles.count())
+        return real_search(tiles, *arguments, **options)
+
+    with patch.object(join, "_search", search):
+        result = similar_components(docs, NEAR_COPIES, block_bytes=60_000)
+    return dict(rows(result, "doc_id", "component_id")), sum(sizes)
+
+
+def test_work_stays_linear_in_a_large_group_of_near_copies(spark):
+    docs = table(spark, [(n, f"{prose(0, 100)} own{n}") for n in range(600)])
+    assert searched_rows(docs) == (dict.fromkeys(range(600), 0), 2 * 600)
+
+
+def test_texts_that_share_only_a_template_are_never_searched(spark):
+    texts = [f"{prose(0, 160)} {prose(n, 40)}" for n in range(1, 600)]
+    docs = table(spark, enumerate([*texts, f"{texts[7]} more"]))
+    assert searched_rows(docs) == ({n: n for n in range(599)} | {599: 7}, 2)
+
+
 def test_pairs_and_copies_stand_for_every_link(spark):
     texts = drifting_texts(2, 200)
     links, copies = similar_pairs(table(spark, enumerate(texts)), NEAR_COPIES, block_bytes=20_000)

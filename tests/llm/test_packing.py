@@ -1,41 +1,18 @@
 """Packing: exact round trips of the ids, and the laws of a packing."""
 
 import random
-import struct
 import zlib
-from collections import defaultdict
 
 import numpy as np
 import pytest
 
-from tests.llm.support import prose, table, with_clashes
-from tests.llm.test_token_counts import whole_text_encoder
+from tests.llm.support import PIECE, expected_pieces, prose, sequence_loads, table, with_clashes
 from tests.support import assert_same_rows, rows
 from tillbook.llm.packing.genetic import Breeder
 from tillbook.llm.packing.islands import Evolution, _migrate, pack_pieces
 from tillbook.llm.packing.pieces import assemble_sequences, cut_into_pieces
 from tillbook.llm.queries import PACKING_TOKENIZER, packed_pieces, read_corpus_table
 
-PIECE = ["doc_id", "piece", "start", "length", "ids_crc32"]
-
-
-def expected_pieces(content, capacity):
-    for doc_id, text in content:
-        ids = [*whole_text_encoder(PACKING_TOKENIZER)(text or ""), 0]
-        for piece, start in enumerate(range(0, len(ids), capacity)):
-            own = ids[start : start + capacity]
-            yield doc_id, piece, start, len(own), zlib.crc32(struct.pack(f"<{len(own)}I", *own))
-
-
-def sequence_loads(packed, capacity):
-    """The tokens of each sequence, after checking that it has no gap and is not too long."""
-    loads = defaultdict(int)
-    for sequence_id, offset, length in sorted(rows(packed, "sequence_id", "offset", "length")):
-        assert offset == loads[sequence_id]
-        loads[sequence_id] += length
-    assert max(loads.values()) <= capacity
-    return list(loads.values())
-
 
 def test_the_sample_is_cut_exactly_and_packed_nearly_perfectly(spark, sample):
     packed = packed_pieces(spark, sample)

@@ -3,8 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import prose, table, with_clashes
-from tests.llm.test_packing import PIECE, expected_pieces, sequence_loads
+from tests.llm.support import PIECE, expected_pieces, prose, sequence_loads, table, with_clashes
 from tests.support import assert_same_rows, rows
 from tillbook.sources.scratch import materialize
 

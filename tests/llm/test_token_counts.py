@@ -1,17 +1,14 @@
 """Token counts and ids, against the tokenizers' own libraries on whole texts."""
 
 import json
-import os
 from functools import cache
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
-from tests.llm.support import physical_plan, prose, table, with_clashes
+from tests.llm.support import physical_plan, prose, table, whole_text_encoder, with_clashes
 from tests.support import rows
 from tillbook.llm.common.tokenizer import Encoder, Vocabulary
 from tillbook.llm.queries import read_corpus_table, token_counts
@@ -24,15 +21,6 @@ FRAGMENTS = [
 ]
 
 
-@cache
-def whole_text_encoder(name):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    if name.endswith(".model"):
-        return SentencePieceProcessor(model_file=path).encode
-    tokenizer = Tokenizer.from_file(path)
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-
-
 @cache
 def segment_encoder(name):
     return Encoder(Vocabulary.read(name))

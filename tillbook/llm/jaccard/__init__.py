@@ -1,5 +1,5 @@
 """An exact similarity join of documents by the Jaccard similarity of their word n-grams.
 
-``shingles`` describes each document, ``join`` brings possible partners together in bounded tiles,
-and ``divide_skip`` searches the inverted lists of one tile.
+``shingles`` describes each document, ``neighbourhoods`` finds its possible partners, ``join``
+brings them together in bounded tiles, and ``divide_skip`` searches the inverted lists of one tile.
 """

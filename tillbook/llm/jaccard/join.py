@@ -1,30 +1,30 @@
-"""The distributed part of the join: which documents meet in which task.
+"""The similarity join itself: which documents meet in which task, and what comes of their links.
 
-1. Documents with equal sets are replaced by one *representative*.
-2. Representatives that share a signature, directly or through others, form a *neighbourhood*. No
-   link leaves a neighbourhood, and most documents are in none, so they go no further.
-3. A neighbourhood is dealt into *blocks* of bounded size. A task searches a *tile* of one or two
-   blocks, so a huge group of near copies is spread over the cluster.
+Each neighbourhood of possible partners is dealt into *blocks* of bounded size. A task searches a
+*tile* of one or two blocks, so a huge group of near copies is spread over the cluster.
 
-No step samples or caps anything. The signatures prune well from a similarity of about 70% on;
-below that, neighbourhoods grow large and the number of tiles grows with their square.
+No step samples or caps anything. Neighbourhoods are small from a similarity of about 70% on; below
+that they grow large, and the number of tiles grows with their square.
 """
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.common.batches import MEBIBYTE, per_text
+from tillbook.llm.common.batches import MEBIBYTE
 from tillbook.llm.jaccard.divide_skip import links_between_groups
+from tillbook.llm.jaccard.neighbourhoods import (
+    blocks_needed,
+    equal_sets,
+    larger_than,
+    neighbours,
+    sketch,
+)
 from tillbook.llm.jaccard.shingles import Similarity
 from tillbook.operators.common.graph import connected_components
 from tillbook.sources.scratch import materialize, release, replace
 
-# A document counts as this much more than its text, which bounds the documents of a block too.
-_DOCUMENT_BYTES = 2_048
-_SKETCH = "n_shingles long, digest binary, signatures array<long>"
 _LINK_COLUMNS = ("doc_id", "other_id", "n_shared", "n_union")
 
 
@@ -40,7 +40,7 @@ def similar_components(
     whole. Rows that share an id are one node, with the links of all their texts. A row without an
     id is linked with nothing, and its component is null. Other columns are ignored.
     """
-    sketches, copies, texts = _prepare(docs, similarity)
+    sketches, copies, texts = _prepare(docs, similarity, block_bytes)
     members = _with_blocks(texts, block_bytes)
 
     # Dealing a large neighbourhood twice makes its blocks overlap, so near copies all connect.
@@ -73,7 +73,7 @@ def similar_pairs(
     copies has quadratically many links; :func:`similar_components` avoids them, and says how odd
     rows are treated.
     """
-    sketches, copies, texts = _prepare(docs, similarity)
+    sketches, copies, texts = _prepare(docs, similarity, block_bytes)
     members = _with_blocks(texts, block_bytes).withColumn("block", _block())
     tiles = _tiles(members, F.col("blocks"))
     # A tile of two blocks looks only for links from one to the other.
@@ -104,48 +104,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return result.union(rows.join(repeated, "doc_id").groupBy("doc_id").agg(chosen).select("row.*"))
 
 
-def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _prepare(
+    docs: DataFrame, similarity: Similarity, block_bytes: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The sketch of each row, the copies, and the texts of the representatives by neighbourhood."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sketch = per_text(texts, lambda batch: _sketch(batch, similarity), _SKETCH)
-    sketches = texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*")
-    sketches = materialize(sketches, "sketches")
-    usable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-
-    equal = _shared(usable, "digest", "representative")
-    copies = usable.join(equal, "digest").where("doc_id != representative")
-    copies = copies.select("doc_id", "digest", "representative").distinct()
-    copies = replace(equal, copies, "copies")
-
-    representatives = usable.join(copies.hint("shuffle_hash"), ["doc_id", "digest"], "left_anti")
-    postings = representatives.select("doc_id", F.explode("signatures").alias("signature"))
-    shared = _shared(postings, "signature", "lowest")
-    edges = postings.join(shared.hint("shuffle_hash"), "signature").where("doc_id != lowest")
-    roots = connected_components(edges.select("doc_id", "lowest"))
-    nodes = roots.union(roots.select("root", "root").distinct()).toDF("doc_id", "neighbourhood")
-    members = materialize(texts.join(nodes.hint("shuffle_hash"), "doc_id").distinct(), "members")
-    release(shared, roots)
-    return sketches, copies, members
-
-
-def _sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
-    sets = list(similarity.sets(texts))
-    signatures = [similarity.signatures(shingles).view(np.int64) for shingles in sets]
-    columns = [
-        pa.array([len(shingles) for shingles in sets], pa.int64()),
-        pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets], pa.binary()),
-        pa.array(signatures, pa.list_(pa.int64())),
-    ]
-    return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "signatures"])
-
-
-def _shared(rows: DataFrame, key: str, lowest: str) -> DataFrame:
-    """Each ``key`` of several documents, with their ``lowest`` id.
-
-    It is stored, because Spark splits a hot key only in a join of two freshly shuffled sides.
-    """
-    ends = rows.groupBy(key).agg(F.min("doc_id").alias(lowest), F.max("doc_id").alias("highest"))
-    return materialize(ends.where(F.col(lowest) < F.col("highest")).drop("highest"), "shared")
+    sketches = sketch(texts, similarity)
+    copies = equal_sets(sketches)
+    return sketches, copies, neighbours(texts, sketches, copies, similarity, block_bytes)
 
 
 def _with_root(rows: DataFrame, roots: DataFrame, name: str) -> DataFrame:
@@ -153,15 +119,9 @@ def _with_root(rows: DataFrame, roots: DataFrame, name: str) -> DataFrame:
     return joined.withColumn(name, F.coalesce(name, "doc_id"))
 
 
-def _blocks_needed(block_bytes: int, chosen: Column | None = None) -> Column:
-    size = F.octet_length("text") + _DOCUMENT_BYTES
-    return F.ceil(F.sum(size if chosen is None else F.when(chosen, size)) / block_bytes)
-
-
 def _with_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
     """Add the number of ``blocks`` that each member's neighbourhood needs."""
-    sizes = members.groupBy("neighbourhood").agg(_blocks_needed(block_bytes).alias("blocks"))
-    large = materialize(sizes.where("blocks > 1"), "large-neighbourhoods")
+    large = larger_than(members, block_bytes)
     return members.join(large, "neighbourhood", "left").fillna(1, "blocks")
 
 
@@ -188,8 +148,8 @@ def _straggler_tiles(members: DataFrame, roots: DataFrame, block_bytes: int) ->
     members = members.join(mains, "neighbourhood")
     straggles = F.col("group") != F.col("main")
     counts = members.groupBy("neighbourhood").agg(
-        _blocks_needed(block_bytes, straggles).alias("outer"),
-        _blocks_needed(block_bytes, ~straggles).alias("inner"),
+        blocks_needed(block_bytes, straggles).alias("outer"),
+        blocks_needed(block_bytes, ~straggles).alias("inner"),
     )
     counts = materialize(counts.where("outer > 0"), "straggler-blocks")
     inner_block = F.col("outer") + _block(blocks="inner")
