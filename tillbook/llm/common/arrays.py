@@ -1,6 +1,10 @@
 """NumPy helpers for many short lists that lie end to end in one array."""
 
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
 import numpy as np
+import zstandard
 
 # An odd 64-bit multiplier: the fractional part of the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -38,3 +42,36 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     changed = np.ones(len(columns[0]), bool)
     changed[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
     return np.flatnonzero(changed)
+
+
+def groups_of(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of the small, non-negative ``keys``, with the ascending places at which it stands."""
+    narrow = keys.astype(np.min_scalar_type(keys.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
+    for start, stop in pairwise([*run_starts(narrow[order]), len(order)]):
+        yield int(keys[order[start]]), order[start:stop]
+
+
+def pack(columns: Sequence[np.ndarray]) -> bytes:
+    """Compress integer columns, taking the bytes of like significance together."""
+    columns = [np.ascontiguousarray(column, "<i8") for column in columns]
+    widths = [(int(column.view("<u8").max(initial=0)).bit_length() + 7) // 8 for column in columns]
+    stream = zstandard.ZstdCompressor(level=1).compressobj()
+    parts = [stream.compress(np.array([len(columns), *map(len, columns), *widths], "<i8").data)]
+    for column, width in zip(columns, widths):
+        for byte in range(width):
+            parts.append(stream.compress(column.view(np.uint8)[byte::8].copy().data))
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([*parts, stream.flush()])
+
+
+def unpack(block: bytes) -> Iterator[np.ndarray]:
+    """The columns that :func:`pack` was given."""
+    data = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(block), np.uint8)
+    place = 8 + 16 * int(data[:8].view("<i8")[0])
+    for length, width in data[8:place].view("<i8").reshape(2, -1).T.tolist():
+        column = np.zeros(length, "<i8")
+        for byte in range(width):
+            column.view(np.uint8)[byte::8] = data[place : place + length]
+            place += length
+        yield column

@@ -1,22 +1,30 @@
-"""Scoring texts with the predictive probabilities of a model, averaged over its samples."""
+"""Scoring texts with the predictive probabilities of a model, averaged over its samples.
+
+A token goes to the shard that holds its pair, which also holds its rarer word, and is scored there.
+If both its words are rare, it goes on to the shard of the other one. The sums of each document go
+along in that second shuffle, to the shard that adds them up.
+"""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.common.arrays import mix, run_starts
+from tillbook.llm.common.arrays import groups_of, mix, run_starts
 from tillbook.llm.common.workers import prepare_workers
-from tillbook.llm.pitman_yor.shards import Pairs, Sharding, WordValues, token_batches
-from tillbook.llm.pitman_yor.training import LanguageModel, Sampler
+from tillbook.llm.pitman_yor.shards import END, Pairs, WordFigures, WordRows, token_batches
+from tillbook.llm.pitman_yor.training import LanguageModel, Sampler, sample_columns
 
 # Pairs of the so many commonest words are broadcast, and their tokens go to any shard. Any other
 # pair has a word with less than this share of the training tokens, so none is a hot key.
 _COMMON_WORDS = 1_024
-_SUMS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+_FORWARDED = pa.schema({"shard": pa.int64(), "is_scored": pa.bool_(), "block": pa.binary()})
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -32,77 +40,141 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     unknown word, and so gives every text the score 0.
     """
     prepare_workers(docs.sparkSession)
-    sampler, sharding, outcomes = model.sampler, model.sharding, model.n_words + 1
-    base_total = model.n_tokens + outcomes
-    customers, tables = np.array(model.parents, float).T[:, :, np.newaxis]
-    base_mass = sampler.parent.parent_weight(tables) / outcomes
-    parent_total = sampler.parent.strength + customers
-    common = docs.sparkSession.sparkContext.broadcast(_common_masses(model))
-
-    def score(blocks: pa.Table, look_up: WordValues) -> pa.Table:
-        is_model = blocks["is_model"].to_numpy()
-        seen = Pairs.from_blocks(blocks["block"].filter(is_model).to_pylist())
-        index, masses = pd.Index(seen.keys), np.append(_masses(seen, sampler), 0)
-
-        def sums(tokens: Pairs) -> pa.Table:
-            own, is_common = masses[index.get_indexer(tokens.keys)], tokens.rarer < _COMMON_WORDS
-            own[is_common] = common.value[tokens.context[is_common], tokens.word[is_common]]
-            context, word = look_up(tokens.context), look_up(tokens.word)
-            parent = (word[2::2] + base_mass) / parent_total
-            inherited = (sampler.context.parent_weight(context[1::2]) * parent).mean(axis=0)
-            probability = (own + inherited) / (sampler.context.strength + context[0])
-            terms = {
-                "n_tokens": np.ones(len(own), np.int64),
-                "n_known": (word[0] > 0).astype(np.int64),
-                "base_score": np.log10((word[0] + 1) / base_total),
-                "score": np.log10(probability),
-            }
-            starts = run_starts(*tokens.values)
-            ids, is_null = tokens.values[:, starts]
-            totals = {name: np.add.reduceat(values, starts) for name, values in terms.items()}
-            return pa.table({"doc_id": pa.array(ids, mask=is_null > 0), **totals})
-
-        parts = [[block] for block in blocks["block"].filter(~is_model).to_pylist()] or [[]]
-        return pa.concat_tables(sums(Pairs.from_blocks(part)) for part in parts).combine_chunks()
+    sharding, scorer = model.sharding, _Scorer.of(model)
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parts in _tokens_by_shard(batches, sharding):
-            rows = [{"shard": shard, "block": part.to_block()} for shard, part in parts]
-            yield pa.RecordBatch.from_pylist(rows)
+        for batch, tokens, counts in token_batches(batches):
+            ids = batch["doc_id"].fill_null(0).to_numpy()
+            is_null = batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
+            pairs = sharding.pairs(tokens, np.repeat(ids, counts), np.repeat(is_null, counts))
+            rarer, salts = pairs.rarer, _scrambled(ids) + np.arange(len(ids))
+            homes = np.where(rarer < _COMMON_WORDS, np.repeat(salts, counts), rarer)
+            yield pairs.to_rows(homes % sharding.shards)
 
-    def to_needs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parts in _tokens_by_shard(batches, sharding):
-            rows = [{"shard": shard, "words": part.rare_words} for shard, part in parts]
-            yield pa.RecordBatch.from_pylist(rows)
-
-    # Reading the texts twice is cheaper than storing their tokens.
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    needs = texts.mapInArrow(to_needs, "shard long, words array<long>")
-    needs = needs.select("shard", F.explode("words").alias("word")).distinct()
     blocks = texts.mapInArrow(to_blocks, "shard long, block binary")
     blocks = blocks.withColumn("is_model", F.lit(False))
     blocks = blocks.union(model.pairs.withColumn("is_model", F.lit(True)))
-    samples = (f"{name}_{n}" for n in range(sampler.samples) for name in ("tables", "mass"))
-    parts = sharding.apply(score, _SUMS, blocks, needs, model.words, ["count", *samples])
+    figures = WordFigures(sharding, model.words, ["count", *sample_columns(model.sampler.samples)])
+    forwarded = figures.apply(scorer.start, blocks, "shard long, is_scored boolean, block binary")
+    sums = ", ".join(f"{name} {kind}" for name, kind in _SUMS.items())
     return (
-        parts.groupBy("doc_id")
-        .agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
+        figures.apply(scorer.finish, forwarded, f"doc_id long, {sums}")
+        .groupBy("doc_id")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
     )
 
 
-def _tokens_by_shard(
-    batches: Iterator[pa.RecordBatch], sharding: Sharding
-) -> Iterator[Iterator[tuple[int, Pairs]]]:
-    """The tokens of each batch by shard, each with its document's id and whether that is null."""
-    for batch, tokens, counts in token_batches(batches):
-        ids = batch["doc_id"].fill_null(0).to_numpy()
-        rows = np.stack([ids, batch["doc_id"].is_null().to_numpy(zero_copy_only=False)])
-        pairs = sharding.pairs(tokens, np.repeat(rows, counts, axis=1))
-        salts = mix(ids.view(np.uint64)).view(np.int64) + np.arange(len(ids))
-        rarer = pairs.rarer
-        homes = np.where(rarer < _COMMON_WORDS, np.repeat(salts, counts), rarer)
-        yield pairs.split(homes % sharding.shards)
+@dataclass(frozen=True)
+class _Scorer:
+    """The two steps that a shard takes. A word's figures are its count, tables and masses."""
+
+    sampler: Sampler
+    shards: int
+    common_masses: Broadcast
+    base_total: int
+    base_masses: np.ndarray
+    parent_totals: np.ndarray
+
+    @classmethod
+    def of(cls, model: LanguageModel) -> "_Scorer":
+        parent, outcomes = model.sampler.parent, model.n_words + 1
+        customers, tables = np.array(model.parents, float).T
+        return cls(
+            model.sampler,
+            model.sharding.shards,
+            model.words.sparkSession.sparkContext.broadcast(_common_masses(model)),
+            base_total=model.n_tokens + outcomes,
+            base_masses=parent.parent_weight(tables) / outcomes,
+            parent_totals=parent.strength + customers,
+        )
+
+    def start(self, blocks: pa.Table, words: WordRows) -> pa.Table:
+        """Look up each token's pair and context. Forward the sums, and the tokens left over."""
+        is_model = blocks["is_model"].to_numpy()
+        seen = Pairs.from_blocks(blocks["block"].filter(is_model).to_pylist(), values=2)
+        index, masses = pd.Index(seen.keys), np.append(_masses(seen, self.sampler), 0)
+        scored, waiting = [], []
+        for block in blocks["block"].filter(~is_model):
+            pairs = Pairs.from_blocks([block.as_py()], values=2)
+            mass = masses[index.get_indexer(pairs.keys)]
+            common = np.flatnonzero(pairs.rarer < _COMMON_WORDS)
+            mass[common] = self.common_masses.value[pairs.context[common], pairs.word[common]]
+            tokens = (*pairs.values, pairs.word, mass, words.of(pairs.context))
+            waits = np.flatnonzero(np.minimum(pairs.context, pairs.word) >= END)
+            scored.append(self._sums(words, *tokens, skipped=waits))
+            waiting.append(_records([column[waits] for column in tokens], self._token_type))
+
+        rows = []
+        for is_scored, parts in ((True, scored), (False, waiting)) if scored else ():
+            records = np.concatenate(parts)
+            homes = _scrambled(records["doc_id"]) if is_scored else records["word"]
+            for shard, own in groups_of(homes % self.shards):
+                block = records[own].tobytes()
+                rows.append({"shard": shard, "is_scored": is_scored, "block": block})
+        return pa.Table.from_pylist(rows, _FORWARDED)
+
+    def finish(self, blocks: pa.Table, words: WordRows) -> pa.Table:
+        """Score the tokens that were left over, and add up all sums by document."""
+
+        def received(chosen: np.ndarray, kind: list) -> np.ndarray:
+            return np.frombuffer(b"".join(blocks["block"].filter(chosen).to_pylist()), kind)
+
+        is_scored = blocks["is_scored"].to_numpy()
+        tokens = received(~is_scored, self._token_type)
+        late = self._sums(words, *(tokens[name] for name in tokens.dtype.names))
+        records = np.concatenate([received(is_scored, late.dtype), late])
+        ids = pa.array(records["doc_id"], mask=records["is_null"].copy())
+        parts = pa.table({"doc_id": ids, **{name: records[name] for name in _SUMS}})
+        totals = parts.group_by("doc_id", use_threads=False).aggregate([(n, "sum") for n in _SUMS])
+        return totals.rename_columns({f"{name}_sum": name for name in _SUMS})
+
+    @property
+    def _token_type(self) -> list:
+        context = ("context", "f8", 1 + 2 * self.sampler.samples)
+        return [("doc_id", "i8"), ("is_null", "?"), ("word", "i8"), ("mass", "f8"), context]
+
+    def _sums(
+        self,
+        words: WordRows,
+        doc_id: np.ndarray,
+        is_null: np.ndarray,
+        codes: np.ndarray,
+        mass: np.ndarray,
+        context: np.ndarray,
+        skipped: np.ndarray | slice = slice(0),
+    ) -> np.ndarray:
+        """The sums over each run of tokens of one document, without the ``skipped`` tokens."""
+        prior, samples, word = self.sampler.context, self.sampler.samples, words.of(codes)
+        weight = mass * samples
+        for sample in range(samples):
+            parent_mass = word[:, 1 + samples + sample] + self.base_masses[sample]
+            opening = prior.parent_weight(context[:, 1 + sample])
+            weight += opening * parent_mass / self.parent_totals[sample]
+        terms = [
+            np.ones(len(codes), np.int64),
+            (word[:, 0] > 0).astype(np.int64),
+            np.log10((word[:, 0] + 1) / self.base_total),
+            np.log10(weight / (samples * (prior.strength + context[:, 0]))),
+        ]
+        for values in terms:
+            values[skipped] = 0
+        starts = run_starts(doc_id, is_null)
+        totals = (np.add.reduceat(values, starts) for values in terms)
+        kind = [("doc_id", "i8"), ("is_null", "?"), *_SUMS.items()]
+        return _records([doc_id[starts], is_null[starts], *totals], kind)
+
+
+def _records(columns: list[np.ndarray], kind: list) -> np.ndarray:
+    records = np.empty(len(columns[0]), kind)
+    for name, column in zip(records.dtype.names, columns, strict=True):
+        records[name] = column
+    return records
+
+
+def _scrambled(ids: np.ndarray) -> np.ndarray:
+    return mix(ids.astype(np.uint64)).view(np.int64)
 
 
 def _masses(pairs: Pairs, sampler: Sampler) -> np.ndarray:
@@ -117,8 +189,8 @@ def _common_masses(model: LanguageModel) -> np.ndarray:
 
     def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch["block"]):
-            pairs = Pairs.from_blocks([block.as_py()])
-            pairs = pairs[pairs.rarer < _COMMON_WORDS]
+            pairs = Pairs.from_blocks([block.as_py()], values=2)
+            pairs = pairs[np.flatnonzero(np.maximum(pairs.context, pairs.word) < _COMMON_WORDS)]
             cells = pairs.context * _COMMON_WORDS + pairs.word
             yield pa.record_batch({"cell": cells, "mass": _masses(pairs, sampler)})
 

@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 
-from tillbook.llm.common.arrays import run_starts
+from tillbook.llm.common.arrays import groups_of
 
 TABULATED_CUSTOMERS = 1_024
 _BISECTION_STEPS = 60
@@ -44,16 +44,14 @@ class Prior:
         """The tables of each dish, given its opening rate times its parent's probability."""
         tables = np.ones(len(customers), np.int64)
         log_rates = np.log(np.maximum(rates, np.finfo(float).tiny))
-        sizes = np.minimum(customers, TABULATED_CUSTOMERS + 1).astype(np.int16)
-        order = np.argsort(sizes, kind="stable")
-        for dishes in np.split(order, run_starts(sizes[order]))[1:]:
-            size = int(sizes[dishes[0]])
+        for size, dishes in groups_of(np.minimum(customers, TABULATED_CUSTOMERS + 1)):
             if size > TABULATED_CUSTOMERS:
                 tables[dishes] = self.sample_crowded(customers[dishes], log_rates[dishes], random)
             elif size > 1:
-                choices = np.arange(1, size + 1)
-                odds = log_stirling(self.discount)[size, choices] + np.outer(log_rates[dishes], choices)
-                tables[dishes] = choices[np.argmax(odds + random.gumbel(size=odds.shape), axis=1)]
+                log_odds = np.outer(np.arange(1, size + 1), log_rates[dishes])
+                log_odds += log_stirling(self.discount)[size, 1 : size + 1, np.newaxis]
+                up_to = np.exp(log_odds - log_odds.max(axis=0)).cumsum(axis=0)
+                tables[dishes] += (up_to < up_to[-1] * random.random(len(dishes))).sum(axis=0)
         return tables
 
     def sample_crowded(
@@ -76,7 +74,7 @@ class Prior:
         return 1 + random.binomial(others, np.minimum(mean / others, 1))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def log_stirling(discount: float) -> np.ndarray:
     """Logarithms of the generalised Stirling numbers, by customers and tables."""
     table = np.full((TABULATED_CUSTOMERS + 1, TABULATED_CUSTOMERS + 1), -np.inf)

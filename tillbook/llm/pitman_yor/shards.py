@@ -2,44 +2,40 @@
 
 A fixed number of *frequent* words is broadcast and coded by rank. All *rare* words stay in a table
 and are coded by their hash. A pair belongs to the *shard* of its rarer word, so the restaurant of a
-very common word is spread over all shards. A join brings each shard the rare words that it needs.
+very common word is spread over all shards. Spark brings each shard the rare words that it needs.
 Pairs travel as compressed blocks, which takes a fifth of the room of one row per pair.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.common.arrays import MULTIPLIER, mix, run_starts
+from tillbook.llm.common.arrays import MULTIPLIER, groups_of, mix, pack, run_starts, sums, unpack
 from tillbook.llm.common.batches import MEBIBYTE, balanced_slices
 from tillbook.llm.common.words import Words
 
 # Every word's hash has this bit set, which puts it above all ranks. Alone it is the end of a text,
 # which also serves as the context of a first word.
 END = 1 << 62
-_BATCH_BYTES = 8 * MEBIBYTE
+_BATCH_BYTES = 4 * MEBIBYTE
 # Counts are sorted into this many classes per doubling, to find those of the frequent words.
 _CLASSES_PER_DOUBLING = 16
 
-WordValues = Callable[[np.ndarray], np.ndarray]
-
 
 def token_batches(
-    batches: Iterator[pa.RecordBatch],
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Batches of bounded size, each with all its tokens and the number of tokens of each row."""
     for whole in batches:
         for part in balanced_slices(whole["text"], _BATCH_BYTES):
             batch, tokens, counts = whole[part], [], []
-            for texts in balanced_slices(batch["text"], MEBIBYTE):
+            for texts in balanced_slices(batch["text"], MEBIBYTE // 4):
                 words = Words.of(batch["text"][texts])
                 hashes = (words.hashes >> np.uint64(2)).view(np.int64) | END
                 tokens.append(np.insert(hashes, words.bounds[1:], END))
@@ -49,18 +45,20 @@ def token_batches(
 
 @dataclass(frozen=True)
 class Pairs:
-    """Coded word pairs, each with two integers whose meaning depends on the use."""
+    """Coded word pairs, each with some integer ``values`` whose meaning depends on the use."""
 
     context: np.ndarray
     word: np.ndarray
-    values: np.ndarray
+    values: Sequence[np.ndarray]
 
-    def __getitem__(self, chosen: np.ndarray) -> "Pairs":
-        return Pairs(self.context[chosen], self.word[chosen], self.values[:, chosen])
+    def __getitem__(self, chosen: np.ndarray | slice) -> "Pairs":
+        values = [column[chosen] for column in self.values]
+        return Pairs(self.context[chosen], self.word[chosen], values)
 
     @property
     def rarer(self) -> np.ndarray:
-        return np.maximum(self.context, self.word)
+        """The code of each pair's rarer word. Of two rare ones, that is the context."""
+        return np.where(self.context >= END, self.context, np.maximum(self.context, self.word))
 
     @property
     def keys(self) -> np.ndarray:
@@ -78,33 +76,44 @@ class Pairs:
         order = np.argsort(keys)
         starts = run_starts(keys[order])
         firsts = order[starts]
-        totals = np.add.reduceat(self.values[:, order], starts, axis=1)
+        totals = [sums(column[order], np.append(starts, len(order))) for column in self.values]
         return Pairs(self.context[firsts], self.word[firsts], totals)
 
-    def split(self, shards: np.ndarray) -> Iterator[tuple[int, "Pairs"]]:
-        """The pairs of each shard, in their present order."""
-        order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-        for start, stop in pairwise([*run_starts(shards[order]), len(order)]):
-            yield int(shards[order[start]]), self[order[start:stop]]
+    def to_rows(self, shards: np.ndarray) -> pa.RecordBatch:
+        """A ``block`` for each ``shard``, with its pairs in their present order."""
+        rows = [{"shard": shard, "block": self[own].to_block()} for shard, own in groups_of(shards)]
+        return pa.RecordBatch.from_pylist(rows)
 
     def to_block(self) -> bytes:
-        """The pairs with bytes of like significance side by side, which compress well."""
-        commoner, flipped = np.minimum(self.context, self.word), self.context > self.word
-        columns = np.stack([self.rarer, commoner, flipped, *self.values], dtype="<i8")
-        planes = columns.view(np.uint8).reshape(*columns.shape, 8).transpose(0, 2, 1)
-        return zstandard.compress(np.ascontiguousarray(planes).ravel().data, 1)
+        """The pairs as bytes, with the few long codes set apart from the many short ones."""
+        codes = np.concatenate([self.context, self.word])
+        rare = np.flatnonzero(codes >= END)
+        hashes, codes[rare] = codes[rare], -1
+        return pack([codes + 1, hashes, *self.values])
 
     @classmethod
-    def from_blocks(cls, blocks: Sequence[bytes]) -> "Pairs":
-        parts = [np.zeros((5, 8, 0), np.uint8)]
-        for block in blocks:
-            planes = np.frombuffer(zstandard.decompress(block), np.uint8)
-            parts.append(planes.reshape(5, 8, len(planes) // 40))
-        planes = np.concatenate(parts, axis=2)
-        columns = np.stack(list(planes.transpose(1, 0, 2)), axis=2).view("<i8")[:, :, 0]
-        rarer, commoner, flipped = columns[:3]
-        context, word = np.where(flipped, rarer, commoner), np.where(flipped, commoner, rarer)
-        return cls(context, word, columns[3:])
+    def from_blocks(cls, blocks: Sequence[bytes], values: int) -> "Pairs":
+        """The pairs of all ``blocks``, each of which has so many ``values``."""
+        parts = [[np.zeros(0, np.int64)] * (2 + values)]
+        for codes, hashes, *own_values in map(unpack, blocks):
+            codes -= 1
+            codes[np.flatnonzero(codes < 0)] = hashes
+            parts.append([*codes.reshape(2, len(codes) // 2), *own_values])
+        context, word, *columns = map(np.concatenate, zip(*parts, strict=True))
+        return cls(context, word, columns)
+
+
+class WordRows:
+    """The ``rows`` of figures that a task has on words. An unknown word has a row of zeros."""
+
+    def __init__(self, frequent: np.ndarray, rare_words: np.ndarray, rare: np.ndarray) -> None:
+        self.rows = np.concatenate([frequent, np.zeros((1, rare.shape[1])), rare])
+        self._rare, self._first_rare = pd.Index(rare_words), len(frequent) + 1
+
+    def of(self, codes: np.ndarray) -> np.ndarray:
+        places, rare = codes.copy(), np.flatnonzero(codes >= END)
+        places[rare] = self._first_rare + self._rare.get_indexer(codes[rare])
+        return self.rows.take(places, axis=0)
 
 
 @dataclass(frozen=True)
@@ -128,7 +137,7 @@ class Sharding:
         frequent = pd.Index(_by_rank(words, min_count, [])["word"].to_numpy())
         return cls(shards, min_count, words.sparkSession.sparkContext.broadcast(frequent))
 
-    def pairs(self, tokens: np.ndarray, values: np.ndarray) -> Pairs:
+    def pairs(self, tokens: np.ndarray, *values: np.ndarray) -> Pairs:
         """Each token of whole texts with the one before it, which is an end for a first word."""
         ranks = self.frequent.value.get_indexer(tokens)
         codes = np.where(ranks < 0, tokens, ranks)
@@ -139,40 +148,43 @@ class Sharding:
         hashes[codes < END] = self.frequent.value.to_numpy()[codes[codes < END]]
         return hashes
 
+
+class WordFigures:
+    """Some numeric ``columns`` of a table of ``words``, made available to the tasks of shards."""
+
+    def __init__(self, sharding: Sharding, words: DataFrame, columns: list[str]) -> None:
+        frequent = _matrix(_by_rank(words, sharding.min_count, columns), columns)
+        self._frequent = words.sparkSession.sparkContext.broadcast(frequent)
+        self._rare = words.where(F.col("count") < sharding.min_count).select("word", *columns)
+        self._columns, self._shards = columns, sharding.shards
+
     def apply(
         self,
-        function: Callable[[pa.Table, WordValues], pa.Table],
-        schema: str,
+        function: Callable[[pa.Table, WordRows], pa.Table],
         blocks: DataFrame,
-        needs: DataFrame,
-        words: DataFrame,
-        columns: list[str],
+        schema: str,
+        needs: DataFrame | None = None,
     ) -> DataFrame:
-        """Call ``function`` on the ``blocks`` of each ``shard``, with a way to look up words.
+        """Call ``function`` on the ``blocks`` of each ``shard``, and the figures on its words.
 
-        ``needs`` lists each rare ``word`` of each ``shard`` once. The look-up takes codes, and gives
-        one array for each of the ``columns`` of ``words``, with 0 for an unknown word.
+        A shard gets the frequent words, and each rare ``word`` that ``needs`` lists for it. Without
+        that list it gets the rare words whose own shard it is.
         """
+        frequent, columns = self._frequent, self._columns
 
-        def matrix(table: pa.Table) -> np.ndarray:
-            return np.stack([table[name].to_numpy() for name in columns], axis=1, dtype=float)
-
-        frequent = matrix(_by_rank(words, self.min_count, columns))
-        frequent = words.sparkSession.sparkContext.broadcast(frequent)
+        def on_shard(own: pa.Table, rare: pa.Table) -> pa.Table:
+            words = WordRows(frequent.value, rare["word"].to_numpy(), _matrix(rare, columns))
+            return function(own, words)
 
-        def on_shard(own_blocks: pa.Table, rare: pa.Table) -> pa.Table:
-            index = pd.Index(rare["word"].to_numpy())
-            values = np.concatenate([frequent.value, np.zeros((1, len(columns))), matrix(rare)])
-
-            def look_up(codes: np.ndarray) -> np.ndarray:
-                places, is_rare = codes.copy(), codes >= END
-                places[is_rare] = len(frequent.value) + 1 + index.get_indexer(codes[is_rare])
-                return values.take(places, axis=0).T
+        if needs is None:
+            rare = self._rare.withColumn("home", F.col("word") % self._shards)
+        else:
+            rare = self._rare.join(needs.withColumnRenamed("shard", "home"), "word")
+        return blocks.groupBy("shard").cogroup(rare.groupBy("home")).applyInArrow(on_shard, schema)
 
-            return function(own_blocks, look_up)
 
-        rare = needs.withColumnRenamed("shard", "home").join(words.select("word", *columns), "word")
-        return blocks.groupBy("shard").cogroup(rare.groupBy("home")).applyInArrow(on_shard, schema)
+def _matrix(table: pa.Table, columns: list[str]) -> np.ndarray:
+    return np.stack([table[name].to_numpy() for name in columns], axis=1, dtype=float)
 
 
 def _by_rank(words: DataFrame, min_count: int, columns: list[str]) -> pa.Table:

@@ -9,6 +9,7 @@ in tables, and each sweep is stored, so a lost executor costs part of one step a
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 from tillbook.functions.numeric import sum_or_zero
 from tillbook.llm.common.workers import prepare_workers
 from tillbook.llm.pitman_yor.seating import Prior
-from tillbook.llm.pitman_yor.shards import Pairs, Sharding, WordValues, token_batches
+from tillbook.llm.pitman_yor.shards import Pairs, Sharding, WordFigures, WordRows, token_batches
 from tillbook.operators.common.frames import shuffle_partitions
 from tillbook.sources.scratch import materialize, replace
 
+_BATCHES_COUNTED_TOGETHER = 6
+
 
 @dataclass(frozen=True)
 class Sampler:
@@ -78,35 +81,51 @@ def train_language_model(
     texts = docs.select(F.col("text").cast("string"))
     counts = texts.mapInArrow(_count_words, "word long, count long")
     words = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")), "words")
-    n_tokens, n_words = words.agg(sum_or_zero("count"), F.count("*")).first()
+    totals = words.agg(sum_or_zero("count"), F.count("*"), F.count_if(F.col("count") == 1))
+    n_tokens, n_words, n_lone = totals.first()
     shards = max(shuffle_partitions(docs), math.ceil(n_tokens / shard_tokens))
     sharding = Sharding.of(words, shards, max_frequent)
     counted = materialize(_count_pairs(texts, sharding), "pairs")
     needs = counted.select("shard", F.explode("rare_words").alias("word"))
 
-    # The chain starts with a table for every customer, and one for every word in the parent.
+    # The chain starts with a table for every customer, and one for every word in the parent. A word
+    # that occurs once can never leave that state, and so sits out the sweeps.
     seated = counted.select("shard", F.col("repeated").alias("block"))
     rate = sampler.context.parent_weight(F.col("count"))
-    state = words.withColumns({"rate": rate, "weight": F.col("count")})
+    state = words.where("count > 1").withColumns({"rate": rate, "weight": F.col("count")})
+    lone_mass = 1 - sampler.parent.discount
     total_weight, parent_tables, parents = n_tokens, n_words, []
     for sweep in range(sampler.burn_in + sampler.samples):
         reseated = _reseat_contexts(seated, needs, state, total_weight, sharding, sampler, sweep)
         seated = replace(seated, reseated, "seating")
-        rate = sampler.parent.sample_opening_rate(parent_tables, sampler.random(sweep, 2))
-        state = _reseat_parent(seated, state, rate / (n_words + 1), sharding, sampler, sweep)
-        state = words = replace(words, state, "words")
-        totals = words.agg(*map(sum_or_zero, ["weight", "parent_customers", "parent_tables"]))
-        total_weight, parent_customers, parent_tables = totals.first()
+        random = sampler.random(sweep, 2)
+        rate = sampler.parent.sample_opening_rate(parent_tables, random) / (n_words + 1)
+        reseated = _reseat_parent(seated, state, rate, sharding, sampler, sweep)
+        state = replace(state, reseated, "word-states")
+        totals = state.agg(*map(sum_or_zero, ["weight", "parent_customers", "parent_tables"]))
+        weight, customers, tables = totals.first()
+        total_weight = weight + random.gamma(n_lone * (lone_mass + rate))
+        parent_tables = tables + n_lone
         if sweep >= sampler.burn_in:
-            parents.append((parent_customers, parent_tables))
+            parents.append((customers + n_lone, parent_tables))
 
+    lone_states = map(F.lit, [1.0] * sampler.samples + [lone_mass] * sampler.samples)
+    lone = words.where("count = 1").select("word", "count", *lone_states)
+    words = state.select("word", "count", *sample_columns(sampler.samples)).union(lone)
     pairs = seated.select("shard", "block").union(counted.select("shard", "single"))
     return LanguageModel(sampler, sharding, words, pairs, parents, n_tokens, n_words)
 
 
+def sample_columns(samples: int) -> list[str]:
+    """The names of a word's tables in each sample, and then of its masses."""
+    return [f"{name}_{sample}" for name in ("tables", "mass") for sample in range(samples)]
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, tokens, _ in token_batches(batches):
-        yield pa.record_batch(pc.value_counts(tokens).flatten(), ["word", "count"])
+    tokens = (own for _, own, _ in token_batches(batches))
+    while several := list(islice(tokens, _BATCHES_COUNTED_TOGETHER)):
+        counts = pc.value_counts(pa.chunked_array(several))
+        yield pa.record_batch(counts.flatten(), ["word", "count"])
 
 
 def _count_pairs(texts: DataFrame, sharding: Sharding) -> DataFrame:
@@ -114,14 +133,12 @@ def _count_pairs(texts: DataFrame, sharding: Sharding) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, tokens, _ in token_batches(batches):
-            once = np.broadcast_to([[1], [0]], (2, len(tokens)))
-            pairs = sharding.pairs(tokens, once).summed()
-            parts = pairs.split(pairs.rarer % sharding.shards)
-            rows = [{"shard": shard, "block": part.to_block()} for shard, part in parts]
-            yield pa.RecordBatch.from_pylist(rows)
+            pairs = sharding.pairs(tokens, np.broadcast_to(1, len(tokens))).summed()
+            yield pairs.to_rows(pairs.rarer % sharding.shards)
 
     def merge(blocks: pa.Table) -> pa.Table:
-        pairs = Pairs.from_blocks(blocks["block"].to_pylist()).summed()
+        pairs = Pairs.from_blocks(blocks["block"].to_pylist(), values=1).summed()
+        pairs = Pairs(pairs.context, pairs.word, [*pairs.values, np.zeros_like(pairs.word)])
         repeated = pairs[pairs.values[0] > 1]
         columns = {
             "shard": blocks["shard"][:1],
@@ -147,10 +164,10 @@ def _reseat_contexts(
 ) -> DataFrame:
     """New blocks, and per word the customers who opened no table: in its context and of it."""
 
-    def reseat(blocks: pa.Table, look_up: WordValues) -> pa.Table:
-        pairs = Pairs.from_blocks(blocks["block"].to_pylist())
+    def reseat(blocks: pa.Table, words: WordRows) -> pa.Table:
+        pairs = Pairs.from_blocks(blocks["block"].to_pylist(), values=2)
         random = sampler.random(sweep, 0, blocks["shard"][0].as_py())
-        rates = look_up(pairs.context)[0] * look_up(pairs.word)[1] / total_weight
+        rates = words.of(pairs.context)[:, 0] * words.of(pairs.word)[:, 1] / total_weight
         joined = pairs.values[0] - sampler.context.sample_tables(pairs.values[0], rates, random)
         if sweep >= sampler.burn_in:
             pairs.values[1] += joined
@@ -168,9 +185,9 @@ def _reseat_contexts(
         }
         return pa.table(columns)
 
-    schema = "shard long, block binary, word array<long>, in_context array<long>, of_dish array<long>"
-    blocks = seated.select("shard", "block")
-    return sharding.apply(reseat, schema, blocks, needs, state, ["rate", "weight"])
+    lists = ", ".join(f"{name} array<long>" for name in ("word", "in_context", "of_dish"))
+    figures, blocks = WordFigures(sharding, state, ["rate", "weight"]), seated["shard", "block"]
+    return figures.apply(reseat, blocks, f"shard long, block binary, {lists}", needs)
 
 
 def _reseat_parent(
@@ -187,7 +204,7 @@ def _reseat_parent(
     whose means are the parent's predictions.
     """
     sample = sweep - sampler.burn_in
-    earlier = [f"{name}_{number}" for number in range(sample) for name in ("tables", "mass")]
+    earlier = sample_columns(sample)
     newest = [f"tables_{sample}", f"mass_{sample}"] if sample >= 0 else []
 
     def reseat(words: pa.Table, joined: pa.Table) -> pa.Table:
