@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tillbook.operators.common.lines import condensed, customer_days
 from tillbook.operators.customers import loyalty
 from tillbook.operators.products import performance
 from tillbook.operators.sales import categories, peaks
+from tillbook.operators.workforce import attribution, hours, staff_sales
 from tillbook.plans import (
     baskets,
     customers,
@@ -121,23 +123,9 @@ def _save_reports(
     """Produce those of ``reports`` that ``folder`` lacks, and return all of them as saved."""
     folder.claim(data_dir=str(source).rstrip("/"), as_of=as_of.isoformat())
     pending = [report for report in reports if not folder.has(report.__name__)]
-    lines, menu = read_tables(spark, source, "order_lines", "menu_items")
-
-    # Reports that share one pass over the lines: that pass, the operator and its other arguments.
-    shared = {
-        sales.sales_by_hour: (condensed, peaks.sales_by_hour, menu),
-        sales.top_category: (condensed, categories.top_category, menu),
-        sales.orders_by_daypart: (condensed, peaks.orders_by_daypart),
-        products.top_items: (condensed, performance.top_items, menu),
-        products.slow_item_actions: (condensed, performance.slow_item_actions, menu),
-        products.marketing_tiers: (condensed, performance.marketing_tiers, menu),
-        products.top_item_by_daypart: (condensed, performance.top_item_by_daypart, menu),
-        customers.frequent_customers: (customer_days, loyalty.frequent_customers),
-        customers.loyal_customers: (customer_days, loyalty.loyal_customers),
-        customers.lapsed_customers: (customer_days, loyalty.lapsed_customers, as_of),
-    }
+    shared = _shared_passes(spark, source, as_of)
     passes = list({shared[report][0] for report in pending if report in shared})
-    totals = run_together(spark, lambda total: materialize(total(lines), total.__name__), passes)
+    totals = run_together(spark, lambda total: materialize(total(), "shared-totals"), passes)
 
     def compute(report: Report) -> DataFrame:
         if report not in shared:
@@ -160,6 +148,33 @@ def _save_reports(
     return saved
 
 
+def _shared_passes(spark: SparkSession, source: str, as_of: date) -> dict[Report, tuple]:
+    """Per report that shares a pass over a large table: the pass, an operator and arguments."""
+    lines, menu, rota, assignments, shifts, staff = read_tables(
+        spark, source, "order_lines", "menu_items", "rota", "assignments", "shifts", "staff"
+    )
+    by_item, by_customer = partial(condensed, lines), partial(customer_days, lines)
+    by_segment = partial(staff_sales.segment_footprints, lines, menu, shifts)
+    by_week = partial(hours.working_weeks, assignments, shifts, staff)
+    return {
+        sales.sales_by_hour: (by_item, peaks.sales_by_hour, menu),
+        sales.top_category: (by_item, categories.top_category, menu),
+        sales.orders_by_daypart: (by_item, peaks.orders_by_daypart),
+        products.top_items: (by_item, performance.top_items, menu),
+        products.slow_item_actions: (by_item, performance.slow_item_actions, menu),
+        products.marketing_tiers: (by_item, performance.marketing_tiers, menu),
+        products.top_item_by_daypart: (by_item, performance.top_item_by_daypart, menu),
+        customers.frequent_customers: (by_customer, loyalty.frequent_customers),
+        customers.loyal_customers: (by_customer, loyalty.loyal_customers),
+        customers.lapsed_customers: (by_customer, loyalty.lapsed_customers, as_of),
+        workforce.top_shift_staff: (by_segment, attribution.staff_of_best_shifts, rota, shifts),
+        workforce.staff_revenue_rank: (by_segment, staff_sales.rank_staff, rota, shifts),
+        workforce.weekly_hours: (by_week, hours.weeks_in_order),
+        workforce.overtime_weeks: (by_week, hours.weeks_above),
+        workforce.hours_rank: (by_week, hours.weeks_ranked),
+    }
+
+
 def _summary(
     spark: SparkSession, figures: Callable[[Report], Sequence[int]], *names: str
 ) -> DataFrame:
