@@ -68,6 +68,14 @@ def test_shards_learn_together_and_odd_rows_get_scores(spark):
     assert kept.count() == sum(score >= 0.5 for _, score in scored)
 
 
+def test_stuffing_is_recognised_in_words_that_were_never_seen(spark):
+    texts = [(n, prose(n, 40) if n % 2 else f"only{n} " * 40) for n in range(60)]
+    labels = table(spark, [(n, n % 2) for n in range(50)], LABELS)
+    unseen = table(spark, [(0, "fresh " * 40), (1, prose(99, 40).replace("w", "fresh"))])
+    scores = train_quality_model(table(spark, texts), labels).score(unseen)
+    assert [round(score, 1) for (score,) in rows(scores, "score")] == [0, 1]
+
+
 def test_the_bound_on_examples_holds(spark):
     labels = table(spark, [(n, n % 2) for n in range(60)], LABELS)
     model = train_quality_model(table(spark, CORPUS), labels, max_examples=1)

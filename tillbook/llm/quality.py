@@ -23,6 +23,9 @@ from tillbook.llm.common.words import WITH_PUNCTUATION, Words, window_hashes
 from tillbook.llm.common.workers import prepare_workers
 from tillbook.sources.scratch import staged
 
+# The hashes that stand for the two marks.
+_START, _DITTO = 1, 2
+
 
 @dataclass(frozen=True)
 class Features:
@@ -30,6 +33,7 @@ class Features:
 
     Punctuation counts as words. A text's vector holds the square roots of its counts, scaled to
     length 1. Each text starts with a mark, whose share of the vector tells how short the text is.
+    A word that repeats the one before becomes a ditto mark, so stuffing shows whatever the word.
     """
 
     ngrams: int = 2
@@ -47,7 +51,8 @@ class Features:
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, feature and value of each non-zero entry but the intercept, by text."""
         words = Words.of(texts, WITH_PUNCTUATION)
-        hashes = np.insert(words.hashes, words.bounds[:-1], 1)
+        hashes = np.insert(words.hashes, words.bounds[:-1], _START)
+        hashes[1:][(hashes[1:] == hashes[:-1]) & (hashes[1:] != _START)] = _DITTO
         text = owners(words.bounds + np.arange(len(words.bounds)))
         cells = []
         for length in range(1, self.ngrams + 1):
