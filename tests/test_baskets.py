@@ -10,9 +10,16 @@ from tillbook.plans import baskets
 
 
 @pytest.mark.parametrize("long_above", [0, 50])
-@pytest.mark.parametrize("plan", [baskets.basket_combinations, baskets.ordered_item_chains])
-def test_the_path_of_an_order_changes_no_count(spark, awkward, plan, long_above):
-    assert_matches_sql(plan(spark, awkward, long_above=long_above), plan.__name__, awkward)
+def test_the_path_of_an_order_changes_no_count(spark, awkward, long_above):
+    chains = baskets.ordered_item_chains(spark, awkward, long_above=long_above)
+    assert_matches_sql(chains, "ordered_item_chains", awkward)
+
+
+def test_the_combinations_of_a_very_long_order_are_counted_exactly(spark, tmp_path):
+    lines = numbered([line(item=item) for item in ("M1", "M3", "M4")] * 30_000)
+    data = write_tables(tmp_path, **SMALL_SHOP | {"order_lines": lines})
+    frequencies = rows(baskets.basket_combinations(spark, data), "frequency")
+    assert frequencies == [(30_000**3,), *[(30_000**2,)] * 3]
 
 
 def test_chains_cross_stretches_that_are_shorter_than_they_are(spark, tmp_path):

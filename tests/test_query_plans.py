@@ -99,7 +99,11 @@ def test_recent_sales_come_from_recent_months_only(spark, awkward, database, exp
 
 
 @pytest.mark.parametrize(
-    "name", ["staff_revenue_rank", "lapsed_customers", "busiest_weekdays", "sales_cube"]
+    "name",
+    [
+        *("staff_revenue_rank", "basket_combinations", "lapsed_customers"),
+        *("busiest_weekdays", "sales_cube", "frequent_itemsets"),
+    ],
 )
 def test_the_lines_are_scanned_once(spark, small_shop, explain, name):
     with patch.object(scratch, "_write", wraps=scratch._write) as write:
