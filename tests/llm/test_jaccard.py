@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from operator import ne
 from unittest.mock import patch
 
 import numpy as np
@@ -12,6 +13,7 @@ from tests.llm.support import ask_duckdb, prose, table, with_clashes, words_of
 from tests.support import assert_same_rows, rows
 from tillbook.llm.cross_checks import NEAR_COPY_COMPONENTS_SQL
 from tillbook.llm.jaccard import join
+from tillbook.llm.jaccard.components import roots_of
 from tillbook.llm.jaccard.divide_skip import links_between_groups
 from tillbook.llm.jaccard.join import drop_near_duplicates, similar_components, similar_pairs
 from tillbook.llm.jaccard.shingles import Similarity
@@ -72,6 +74,14 @@ def test_signatures_and_the_search_each_lose_no_link(width, percent):
     assert len(spanning) == 250 - len(set(labels))
 
 
+def test_components_that_span_many_tasks_are_united(spark):
+    chance = random.Random(0)
+    links = [(chance.randrange(300), chance.randrange(300)) for _ in range(220)]
+    with patch("tillbook.llm.jaccard.components._EDGES_PER_TASK", 40):
+        roots = roots_of(table(spark, links, "a long, b long").repartition(6))
+    assert sorted(rows(roots)) == [row for row in enumerate(components(300, links)) if ne(*row)]
+
+
 def test_the_sample_matches_sql(spark, sample):
     expected = ask_duckdb(sample, NEAR_COPY_COMPONENTS_SQL)
     assert_same_rows(rows(near_copy_components(spark, sample)), expected)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.common.batches import MEBIBYTE
+from tillbook.llm.jaccard.components import roots_of
 from tillbook.llm.jaccard.divide_skip import links_between_groups
 from tillbook.llm.jaccard.neighbourhoods import (
     blocks_needed,
@@ -22,7 +23,6 @@ from tillbook.llm.jaccard.neighbourhoods import (
     sketch,
 )
 from tillbook.llm.jaccard.shingles import Similarity
-from tillbook.operators.common.graph import connected_components
 from tillbook.sources.scratch import materialize, release, replace
 
 _LINK_COLUMNS = ("doc_id", "other_id", "n_shared", "n_union")
@@ -48,13 +48,13 @@ def similar_components(
     tiles = members.select("*", deal, F.col("doc_id").alias("group"))
     tiles = tiles.withColumn("column", _block("row"))
     links = _search(tiles, similarity, spanning=True).select("doc_id", "other_id")
-    roots = connected_components(links.union(copies.select("doc_id", "representative")))
+    roots = roots_of(links.union(copies.select("doc_id", "representative")))
 
     large = members.where("blocks > 1")
     if not large.isEmpty():
         links = _search(_straggler_tiles(large, roots, block_bytes), similarity, spanning=True)
         earlier, edges = roots, roots.union(links.select("doc_id", "other_id"))
-        roots = connected_components(edges)
+        roots = roots_of(edges)
         release(earlier)
 
     result = _with_root(sketches.select("doc_id", "n_shingles"), roots, "component_id")

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.common.batches import per_text
+from tillbook.llm.jaccard.components import roots_of
 from tillbook.llm.jaccard.shingles import Similarity
-from tillbook.operators.common.graph import connected_components
 from tillbook.sources.scratch import materialize, release, replace
 
 # A document counts as this much more than its text, which bounds the documents of a block too.
@@ -105,7 +105,7 @@ def _gather(texts: DataFrame, postings: DataFrame) -> DataFrame:
     """The ``texts`` that share a ``key`` of ``postings``, by the lowest id that they so reach."""
     shared = _shared(postings, "key")
     edges = postings.join(shared.hint("shuffle_hash"), "key").where("doc_id != lowest")
-    roots = connected_components(edges.select("doc_id", "lowest"))
+    roots = roots_of(edges.select("doc_id", "lowest").distinct())
     nodes = roots.union(roots.select("root", "root").distinct()).toDF("doc_id", "neighbourhood")
     members = materialize(texts.join(nodes.hint("shuffle_hash"), "doc_id").distinct(), "members")
     release(shared, roots)
