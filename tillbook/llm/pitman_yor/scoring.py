@@ -5,8 +5,9 @@ If both its words are rare, it goes on to the shard of the other one. The sums o
 along in that second shuffle, to the shard that adds them up.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -93,11 +94,10 @@ class _Scorer:
     def start(self, blocks: pa.Table, words: WordRows) -> pa.Table:
         """Look up each token's pair and context. Forward the sums, and the tokens left over."""
         is_model = blocks["is_model"].to_numpy()
-        seen = Pairs.from_blocks(blocks["block"].filter(is_model).to_pylist(), values=2)
-        index, masses = pd.Index(seen.keys), np.append(_masses(seen, self.sampler), 0)
+        index, masses = self._seen_pairs(compress(blocks["block"], is_model))
         scored, waiting = [], []
-        for block in blocks["block"].filter(~is_model):
-            pairs = Pairs.from_blocks([block.as_py()], values=2)
+        for block in compress(blocks["block"], ~is_model):
+            pairs = Pairs.from_block(block.as_py())
             mass = masses[index.get_indexer(pairs.keys)]
             common = np.flatnonzero(pairs.rarer < _COMMON_WORDS)
             mass[common] = self.common_masses.value[pairs.context[common], pairs.word[common]]
@@ -130,6 +130,16 @@ class _Scorer:
         totals = parts.group_by("doc_id", use_threads=False).aggregate([(n, "sum") for n in _SUMS])
         return totals.rename_columns({f"{name}_sum": name for name in _SUMS})
 
+    def _seen_pairs(self, blocks: Iterable[pa.Scalar]) -> tuple[pd.Index, np.ndarray]:
+        """The keys of a shard's pairs, and their masses with a final 0 for any other pair."""
+        keys, masses = [np.zeros(0, np.uint64)], []
+        for block in blocks:
+            pairs = Pairs.from_block(block.as_py())
+            keys.append(pairs.keys)
+            masses.append(_masses(pairs, self.sampler))
+            del pairs
+        return pd.Index(np.concatenate(keys), copy=False), np.concatenate([*masses, [0.0]])
+
     @property
     def _token_type(self) -> list:
         context = ("context", "f8", 1 + 2 * self.sampler.samples)
@@ -189,7 +199,7 @@ def _common_masses(model: LanguageModel) -> np.ndarray:
 
     def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch["block"]):
-            pairs = Pairs.from_blocks([block.as_py()], values=2)
+            pairs = Pairs.from_block(block.as_py())
             pairs = pairs[np.flatnonzero(np.maximum(pairs.context, pairs.word) < _COMMON_WORDS)]
             cells = pairs.context * _COMMON_WORDS + pairs.word
             yield pa.record_batch({"cell": cells, "mass": _masses(pairs, sampler)})

@@ -92,15 +92,18 @@ class Pairs:
         return pack([codes + 1, hashes, *self.values])
 
     @classmethod
-    def from_blocks(cls, blocks: Sequence[bytes], values: int) -> "Pairs":
-        """The pairs of all ``blocks``, each of which has so many ``values``."""
-        parts = [[np.zeros(0, np.int64)] * (2 + values)]
-        for codes, hashes, *own_values in map(unpack, blocks):
-            codes -= 1
-            codes[np.flatnonzero(codes < 0)] = hashes
-            parts.append([*codes.reshape(2, len(codes) // 2), *own_values])
-        context, word, *columns = map(np.concatenate, zip(*parts, strict=True))
-        return cls(context, word, columns)
+    def from_block(cls, block: bytes) -> "Pairs":
+        codes, hashes, *values = unpack(block)
+        codes -= 1
+        codes[np.flatnonzero(codes < 0)] = hashes
+        return cls(*codes.reshape(2, len(codes) // 2), values)
+
+    @classmethod
+    def from_blocks(cls, blocks: Iterable[bytes]) -> "Pairs":
+        """The pairs of one or more ``blocks``."""
+        parts = [(part.context, part.word, *part.values) for part in map(cls.from_block, blocks)]
+        context, word, *values = map(np.concatenate, zip(*parts, strict=True))
+        return cls(context, word, values)
 
 
 class WordRows:
@@ -173,6 +176,8 @@ class WordFigures:
         frequent, columns = self._frequent, self._columns
 
         def on_shard(own: pa.Table, rare: pa.Table) -> pa.Table:
+            # Arrow holds on to memory that earlier steps have freed, where NumPy cannot use it.
+            pa.default_memory_pool().release_unused()
             words = WordRows(frequent.value, rare["word"].to_numpy(), _matrix(rare, columns))
             return function(own, words)
 

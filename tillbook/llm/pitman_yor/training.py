@@ -69,7 +69,7 @@ def train_language_model(
     docs: DataFrame,
     sampler: Sampler = Sampler(),
     max_frequent: int = 1 << 18,
-    shard_tokens: int = 3_000_000,
+    shard_tokens: int = 2_000_000,
 ) -> LanguageModel:
     """Learn from every token of every ``text``: its words, with A-Z lower-cased, and then an end.
 
@@ -137,7 +137,7 @@ def _count_pairs(texts: DataFrame, sharding: Sharding) -> DataFrame:
             yield pairs.to_rows(pairs.rarer % sharding.shards)
 
     def merge(blocks: pa.Table) -> pa.Table:
-        pairs = Pairs.from_blocks(blocks["block"].to_pylist(), values=1).summed()
+        pairs = Pairs.from_blocks(blocks["block"].to_pylist()).summed()
         pairs = Pairs(pairs.context, pairs.word, [*pairs.values, np.zeros_like(pairs.word)])
         repeated = pairs[pairs.values[0] > 1]
         columns = {
@@ -165,7 +165,7 @@ def _reseat_contexts(
     """New blocks, and per word the customers who opened no table: in its context and of it."""
 
     def reseat(blocks: pa.Table, words: WordRows) -> pa.Table:
-        pairs = Pairs.from_blocks(blocks["block"].to_pylist(), values=2)
+        pairs = Pairs.from_blocks(blocks["block"].to_pylist())
         random = sampler.random(sweep, 0, blocks["shard"][0].as_py())
         rates = words.of(pairs.context)[:, 0] * words.of(pairs.word)[:, 1] / total_weight
         joined = pairs.values[0] - sampler.context.sample_tables(pairs.values[0], rates, random)
