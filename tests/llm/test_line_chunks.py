@@ -1,6 +1,7 @@
 """Chunk deduplication, against a plain Python version that uses Spark's line hashes."""
 
 import random
+from itertools import accumulate
 from unittest.mock import patch
 
 import pytest
@@ -36,19 +37,34 @@ def chunks_of(text, window, radius):
     return [own[start:stop] for start, stop in zip([0, *cuts], [*cuts, len(own)])]
 
 
-def brute_force(content, window=2, radius=1):
-    seen, results = set(), []
+def passages_of(own, words):
+    """The first and last place of the shortest run of over ``words`` from and to each line."""
+    counts, runs = [len(words_of(line)) for line in own], set()
+    for start in filter(counts.__getitem__, range(len(own))):
+        for places in (range(start, len(own)), range(start, -1, -1)):
+            totals = zip(places, accumulate(counts[place] for place in places))
+            if (end := next((place for place, total in totals if total > words), None)) is not None:
+                runs.add((min(start, end), max(start, end)))
+    return sorted(runs)
+
+
+def brute_force(content, window=2, radius=1, words=50):
+    seen_chunks, seen_passages, results = set(), set(), []
     for doc_id, text in sorted(content):
-        kept, chunks = [], 0
-        for chunk in chunks_of(text, window, radius):
-            if len(chunk) > 1 and "".join(chunk).strip() and tuple(chunk) in seen:
-                chunks += 1
-                continue
-            for line in chunk:
-                kept += [] if len(words_of(line)) > 50 and line in seen else [line]
-                seen.add(line)
-            seen.add(tuple(chunk))
-        results.append((doc_id, "\n".join(kept), chunks, text.count("\n") + 1 - len(kept)))
+        own, in_chunk, chunks = text.split("\n"), [], 0
+        for chunk in map(tuple, chunks_of(text, window, radius)):
+            repeats = bool(len(chunk) > 1 and "".join(chunk).strip() and chunk in seen_chunks)
+            in_chunk += [repeats] * len(chunk)
+            chunks += repeats
+            seen_chunks.add(chunk)
+        gone = {place for place, repeats in enumerate(in_chunk) if repeats}
+        for first, last in passages_of(own, words):
+            if not all(in_chunk[first : last + 1]):
+                if (passage := tuple(own[first : last + 1])) in seen_passages:
+                    gone.update(range(first, last + 1))
+                seen_passages.add(passage)
+        kept = [line for place, line in enumerate(own) if place not in gone]
+        results.append((doc_id, "\n".join(kept), chunks, len(gone)))
     return results
 
 
@@ -58,13 +74,13 @@ def test_the_sample_matches_brute_force(spark, sample):
     assert_same_rows(rows(deduplicated_lines(spark, sample)), expected)
 
 
-@pytest.mark.parametrize("window, radius", [(1, 1), (3, 2)])
-def test_texts_of_few_different_lines_match_brute_force(spark, window, radius):
-    chance = random.Random(window)
-    choices = ["a", "b", "é\r", "", " "]
+@pytest.mark.parametrize("settings", [(1, 1, 50), (3, 2, 50), (2, 1, 6)])
+def test_texts_of_few_different_lines_match_brute_force(spark, settings):
+    chance = random.Random(settings[0])
+    choices = ["a", "b", "é\r", "", " ", "c d\te"]
     content = [(n, "\n".join(chance.choices(choices, k=chance.randint(1, 30)))) for n in range(80)]
-    result = remove_repeated_chunks(table(spark, content), window, radius)
-    assert_same_rows(rows(result), brute_force(content, window, radius))
+    result = remove_repeated_chunks(table(spark, content), *settings)
+    assert_same_rows(rows(result), brute_force(content, *settings))
 
 
 def test_a_passage_is_found_wherever_it_stands_and_nothing_else_goes(spark):
@@ -72,11 +88,24 @@ def test_a_passage_is_found_wherever_it_stands_and_nothing_else_goes(spark):
     content = [(n, "\n".join(lines(n, n) + passage + lines(n + 50, 5))) for n in range(1, 12)]
     docs = table(spark, content)
     for doc_id, text, _, removed in rows(remove_repeated_chunks(docs)):
-        assert removed == 0 if doc_id == 1 else 50 <= removed <= 60
+        assert removed == (0 if doc_id == 1 else 60)
         assert {*lines(doc_id, doc_id), *lines(doc_id + 50, 5)} <= set(text.split("\n"))
     assert all(first < own for own, first in rows(repeated_chunks(docs), "doc_id", "first_doc_id"))
 
 
+def test_a_passage_goes_to_its_very_ends_however_it_is_wrapped(spark):
+    content, expected = [], []
+    for shape, widths in enumerate([(26, 25), (17, 17, 17), (1, 60, 1), (30, 0, 0, 21), (2,) * 26]):
+        passage = [prose(1_000 * shape + line, width) for line, width in enumerate(widths)]
+        for copy in range(6):
+            doc_id = 10 * shape + copy + 1
+            before, after = lines(doc_id, copy), lines(doc_id + 100, 5 - copy)
+            content.append((doc_id, "\n".join(before + passage + after)))
+            expected.append((doc_id, "\n".join(before + after)) if copy else content[-1])
+    result = remove_repeated_chunks(table(spark, content))
+    assert_same_rows(rows(result, "doc_id", "text"), expected)
+
+
 def test_a_line_of_over_fifty_words_is_a_passage_by_itself(spark):
     fifty, more = prose(0, 50), prose(1, 51)
     content = [(n, f"{prose(n, 5)}\n{more}\n{prose(n, 6)}\n{fifty}") for n in (2, 3)]

@@ -4,6 +4,10 @@ Each text is cut into *chunks* of several lines. A rolling hash runs over the ha
 and a chunk ends wherever that hash is lower than its neighbours. Such a boundary depends only on
 the few lines around it, so a passage is cut in the same places wherever it stands. Only hashes are
 shuffled to find the chunks that may repeat; those are then compared byte for byte.
+
+The first and last lines of a passage share their chunks with the text around it, and a passage of
+few lines may hold no whole chunk at all. The lines that the chunks leave are therefore tried once
+more, each within the shortest runs that start and end with it and are long enough to be a passage.
 """
 
 from functools import reduce
@@ -12,56 +16,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.common.columns import bind, numbers
-from tillbook.sources.scratch import materialize, release
+from tillbook.sources.scratch import materialize, release, replace
 
 
 def repeated_chunks(
     docs: DataFrame, window: int = 2, radius: int = 1, passage_words: int | None = 50
 ) -> DataFrame:
-    """Each chunk that repeats an earlier one, with the place of that first occurrence.
+    """Each run of lines that repeats an earlier one, with the place of that first occurrence.
+
+    The result has ``doc_id``, ``text_hash``, ``kind``, ``line`` (from 1), ``n_lines``,
+    ``first_doc_id`` and ``first_line``. There are two kinds of runs:
 
-    The result has ``doc_id``, ``text_hash``, ``line`` (from 1), ``n_lines``, ``first_doc_id`` and
-    ``first_line``. The rolling hash covers ``window`` lines and must be lower than ``radius``
-    neighbours on each side. A chunk has at least two lines, and ``2 * radius + 1`` on average.
-    A line of over ``passage_words`` words is an unwrapped passage, and is compared by itself too.
+    - A ``chunk`` has at least two lines, and ``2 * radius + 1`` on average. The rolling hash at its
+      end covers ``window`` lines and is lower than ``radius`` neighbours on each side.
+    - A ``passage`` has just enough lines for over ``passage_words`` words, and not all of them lie
+      in repeated chunks. Passages overlap, so that whole lines with that many words, if new in one
+      text, are found to their very ends in every later one. ``None`` turns passages off.
 
     The first occurrence is the one with the lowest id, with null as the highest, and then the
     earliest in its text. Texts under one id are told apart by ``text_hash``. Rows that are equal in
     id and text are one document, and do not repeat each other. Null and empty texts have no chunks,
     and neither a short line by itself nor white space alone ever counts as a repeat.
     """
-    if not 1 <= window <= 64 or radius < 1:
-        raise ValueError("window must be from 1 to 64, and radius positive")
+    if not 1 <= window <= 64 or radius < 1 or (passage_words or 0) < 0:
+        raise ValueError("window must be from 1 to 64, radius positive, passage_words not negative")
+
+    def outline(lines: Column) -> Column:
+        fields = [_chunks(lines, window, radius).alias("chunks"), F.size(lines).alias("size")]
+        if passage_words is not None:
+            fields.append(_passages(lines, passage_words).alias("passages"))
+        return F.struct(*fields)
+
     texts = docs.select(_identity().alias("document"), "text")
-    chunks = bind(_lines(), lambda lines: _chunks(lines, window, radius, passage_words))
-    hashed = materialize(texts.select("document", F.inline(chunks)), "chunks")
-    shared = hashed.groupBy("hash").count().where("count > 1").select("hash")
-    shared = materialize(shared, "shared-hashes")
+    outlines = texts.select("document", F.inline(F.transform(F.array(_lines()), outline)))
+    outlines = materialize(outlines, "outlines")
+    alike = [_recurring(outlines.select("document", F.inline("chunks")), "hash")]
+    if passage_words is not None:
+        alike.append(_recurring(_passages_beside(outlines, alike[0].where(_is_later())), "hash"))
 
     def with_content(lines: Column) -> Column:
         return F.transform("spans", lambda span: span.withField("content", _content(lines, span)))
 
-    suspects = texts.join(_spans_by_document(hashed.join(shared, "hash", "left_semi")), "document")
+    suspects = texts.join(_spans_by_document(reduce(DataFrame.unionByName, alike)), "document")
     suspects = suspects.select("document", F.inline(bind(_lines(), with_content)))
-    suspects = materialize(suspects, "suspects")
-
-    place = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document", "line")
-    # Both sides of each join are tables, which lets Spark split the partition of a hot chunk.
-    firsts = materialize(suspects.groupBy("content").agg(F.min(place).alias("first")), "firsts")
-    repeats = (
-        suspects.join(firsts, "content")
-        .where(place != F.col("first"))
-        .select(
-            "document.*",
-            "line",
-            "n_lines",
-            F.col("first.document.doc_id").alias("first_doc_id"),
-            F.col("first.line").alias("first_line"),
-        )
+    suspects = replace(outlines, suspects, "suspects")
+    equal = _recurring(suspects, "kind", "content")
+    release(suspects, *alike)
+    repeats = equal.where(_is_later()).select(
+        "document.*",
+        "kind",
+        "line",
+        "n_lines",
+        F.col("first.document.doc_id").alias("first_doc_id"),
+        F.col("first.line").alias("first_line"),
     )
-    repeats = materialize(repeats, "repeated-chunks")
-    release(hashed, shared, suspects, firsts)
-    return repeats
+    return replace(equal, repeats, "repeated-chunks")
 
 
 def remove_repeated_chunks(
@@ -69,7 +78,7 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Cut :func:`repeated_chunks` out of ``text``, and count what went.
 
-    ``removed_chunks`` counts the chunks of several lines, and ``removed_lines`` all lines.
+    ``removed_chunks`` counts the chunks, and ``removed_lines`` their lines and those of passages.
 
     Every row stays, with its other columns. A text without repeats is unchanged, null included, and
     one that holds nothing else becomes empty. Texts of any length are handled whole. Existing
@@ -78,14 +87,13 @@ def remove_repeated_chunks(
     repeats = repeated_chunks(docs, window, radius, passage_words)
     repeats = _spans_by_document(repeats.withColumn("document", F.struct("doc_id", "text_hash")))
     spans, text = F.coalesce("spans", F.array()), F.col("row.text")
-    gone = F.transform(spans, lambda one: F.sequence(one["line"], one["line"] + one["n_lines"] - 1))
-    gone, chunks = F.flatten(gone), F.filter(spans, lambda one: one["n_lines"] > 1)
+    gone, chunks = _line_numbers(spans), F.filter(spans, lambda span: span["kind"] == "chunk")
     rest = bind(_lines("row.text"), lambda lines: _without(lines, gone))
     row = (
         F.col("row")
         .withField("text", F.when(F.size(spans) == 0, text).otherwise(rest))
         .withField("removed_chunks", F.size(chunks).cast("long"))
-        .withField("removed_lines", F.size(F.array_distinct(gone)).cast("long"))
+        .withField("removed_lines", F.size(gone).cast("long"))
     )
     rows = docs.select(F.struct("*").alias("row"), _identity().alias("document"))
     return rows.join(repeats, "document", "left").select(row.alias("row")).select("row.*")
@@ -103,37 +111,111 @@ def _content(lines: Column, span: Column) -> Column:
     return F.array_join(F.slice(lines, span["line"], span["n_lines"]), "\n")
 
 
+def _span(kind: str, first: Column, last: Column) -> Column:
+    n_lines = last - first + 1
+    return F.struct(F.lit(kind).alias("kind"), first.alias("line"), n_lines.alias("n_lines"))
+
+
+def _line_numbers(spans: Column) -> Column:
+    """Each line that lies in any of the spans, once."""
+    runs = F.transform(spans, lambda one: F.sequence(one["line"], one["line"] + one["n_lines"] - 1))
+    return F.array_distinct(F.flatten(runs))
+
+
+def _place() -> Column:
+    return F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document", "line")
+
+
+def _is_later() -> Column:
+    return _place() != F.col("first")
+
+
+def _recurring(spans: DataFrame, *keys: str) -> DataFrame:
+    """The spans that equal another one in ``keys``, each with the ``first`` place of its equals."""
+    groups = spans.groupBy(*keys).agg(F.min(_place()).alias("first"), F.count("*").alias("count"))
+    # Both sides of the join are freshly shuffled, which lets Spark split a hot chunk's partition.
+    firsts = materialize(groups.where("count > 1").drop("count"), "firsts")
+    joined = spans.join(firsts, list(keys)).select("document", "kind", "line", "n_lines", "first")
+    return replace(firsts, joined, "recurring")
+
+
+def _passages_beside(outlines: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The passages with a line outside ``chunks``. So a copied text is compared only as chunks."""
+    gone = _line_numbers(F.coalesce("spans", F.array()))
+
+    def marked(lines: Column, stays: bool) -> Column:
+        return F.transform(lines, lambda line: F.array(line, F.lit(int(stays))))
+
+    def with_staying_line(stays: Column) -> Column:
+        def has_one(span: Column) -> Column:
+            return F.array_contains(F.slice(stays, span["line"], span["n_lines"]), 1)
+
+        return F.filter("passages", has_one)
+
+    kept = F.array_except(numbers(1, F.col("size")), gone)
+    marks = F.sort_array(F.concat(marked(kept, True), marked(gone, False)))
+    passages = bind(F.transform(marks, lambda mark: mark[1]), with_staying_line)
+    joined = outlines.join(_spans_by_document(chunks), "document", "left")
+    return joined.select("document", F.inline(passages))
+
+
 def _spans_by_document(chunks: DataFrame) -> DataFrame:
-    spans = F.sort_array(F.collect_set(F.struct("line", "n_lines")))
+    spans = F.sort_array(F.collect_set(F.struct("kind", "line", "n_lines")))
     # A hash join lets the texts stream past these few numbers instead of being sorted.
     return chunks.groupBy("document").agg(spans.alias("spans")).hint("shuffle_hash")
 
 
-def _chunks(lines: Column, window: int, radius: int, passage_words: int | None) -> Column:
-    """The ``line``, ``n_lines`` and ``hash`` of each chunk that could count as a repeat."""
+def _chunks(lines: Column, window: int, radius: int) -> Column:
+    """The span and ``hash`` of each chunk that could count as a repeat."""
 
     def between(edges: Column) -> Column:
-        def span(number: Column) -> Column:
-            before, last = edges[number - 1], edges[number]
-            return F.struct((before + 1).alias("line"), (last - before).alias("n_lines"))
-
-        return F.transform(numbers(1, F.size(edges) - 1), span)
+        ends = numbers(1, F.size(edges) - 1)
+        return F.transform(ends, lambda end: _span("chunk", edges[end - 1] + 1, edges[end]))
 
     hashes = F.transform(lines, lambda line: F.xxhash64(line))
     rolling = bind(hashes, lambda bound: _rolling_hashes(bound, window))
     cuts = bind(rolling, lambda bound: _local_minima(bound, radius))
     spans = bind(F.concat(F.array(F.lit(0)), cuts, F.array(F.size(lines))), between)
     spans = F.filter(spans, lambda span: (span["n_lines"] > 1) & _content(lines, span).rlike(r"\S"))
-    if passage_words is not None:
-        spans = F.concat(spans, _passages(lines, passage_words))
     return F.transform(spans, lambda one: one.withField("hash", F.xxhash64(_content(lines, one))))
 
 
 def _passages(lines: Column, words: int) -> Column:
-    """A span for each line of more than ``words`` words."""
-    pattern = rf"^\s*+(?:\S++\s++){{{words}}}\S"
-    long = F.filter(numbers(1, F.size(lines)), lambda line: lines[line - 1].rlike(pattern))
-    return F.transform(long, lambda line: F.struct(line.alias("line"), F.lit(1).alias("n_lines")))
+    """The span and ``hash`` of the shortest run of over ``words`` words from and to each line.
+
+    Blank lines may lie within a run, but neither start nor end one.
+    """
+
+    def runs(in_order: Column) -> Column:
+        def extended(run: Column, line: Column) -> Column:
+            longer = line.withField("words", run["words"] + line["words"])
+            return F.when(run["words"] > words, run).otherwise(longer)
+
+        def starting_at(line: Column, place: Column) -> Column:
+            def span(run: Column) -> Column:
+                ends = line["number"], run["number"]
+                whole = _span("passage", F.least(*ends), F.greatest(*ends))
+                return F.when(run["words"] > words, whole)
+
+            # Each further line brings a word at least, which bounds the search.
+            further = F.slice(in_order, place + 2, F.greatest(words + 1 - line["words"], F.lit(0)))
+            return F.aggregate(further, line, extended, span)
+
+        return F.array_compact(F.transform(in_order, starting_at))
+
+    def counted(line: Column, place: Column) -> Column:
+        n_words = F.regexp_count(line, F.lit(r"\S+"))
+        return F.struct((place + 1).alias("number"), n_words.alias("words"))
+
+    filled = F.filter(F.transform(lines, counted), lambda line: line["words"] > 0)
+    spans = bind(filled, lambda bound: F.concat(runs(bound), bind(F.reverse(bound), runs)))
+    spans = bind(F.sort_array(spans), _without_adjacent_repeats)
+    return F.transform(spans, lambda one: one.withField("hash", F.xxhash64(_content(lines, one))))
+
+
+def _without_adjacent_repeats(values: Column) -> Column:
+    """Stands in for ``array_distinct``, which takes quadratic time on structs."""
+    return F.filter(values, lambda value, place: ~value.eqNullSafe(F.get(values, place - 1)))
 
 
 def _rolling_hashes(hashes: Column, window: int) -> Column:
