@@ -61,6 +61,17 @@ def test_hostile_texts_come_back_also_from_a_conversation_in_parts(spark, templa
     assert read_back(examples, template) == expected
 
 
+def test_repeated_and_missing_turn_numbers_cannot_overfill_a_part(spark, template):
+    content = [(None, n % 2, "user", prose(n, 3)) for n in range(60)]
+    content += [(1, None, "user", "again")] * 45 + [(1, 300, "user", "a"), (2, 0, "user", "b")]
+    expected = {}
+    for conv_id, _, role, text in sorted(content, key=lambda row: (row[1] or 0, row[3])):
+        expected.setdefault(conv_id, []).append((role, text, ""))
+    examples = format_conversations(table(spark, content, TURNS), template, turns_per_part=10)
+    assert max(text.count(MARKS[0]) for (text,) in rows(examples, "formatted")) <= 10
+    assert read_back(examples, template) == expected
+
+
 def test_odd_rows_have_their_stated_places(spark, template):
     long = prose(0, 100_000)
     content = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, None, None, "z")]

@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from tokenizers import Tokenizer
@@ -22,6 +22,7 @@ from tillbook.llm.common.batches import MEBIBYTE, slices_by_size
 from tillbook.llm.common.columns import text_or_empty
 from tillbook.llm.common.tokenizer import Vocabulary
 from tillbook.llm.common.workers import prepare_workers
+from tillbook.sources.scratch import materialize, release
 
 MARKS = ("<turn>", "<text>", "</turn>")
 
@@ -119,7 +120,9 @@ def format_conversations(
     The result has ``conv_id``, ``part``, ``input_ids``, ``loss_mask`` and the same as ``formatted``
     text. The mask is true exactly on the texts of the template's trained role. A conversation is
     one row, with part 0, unless its turn numbers reach ``turns_per_part``. Then it goes on in later
-    parts, which other tasks assemble and which make up the whole when put end to end.
+    parts, which other tasks assemble and which make up the whole when put end to end. No part has
+    more turns than that: a conversation whose numbers repeat too often for it is numbered anew.
+    Part numbers ascend, but may have gaps.
 
     A null role or text is empty, and a long text stays whole. Turns are sorted by number, with null
     first, then by role and text; repeated rows all stay. Rows without ``conv_id`` form one
@@ -132,10 +135,11 @@ def format_conversations(
         parts = slices_by_size(sizes.to_numpy(), 4 * MEBIBYTE)
         return pa.concat_arrays([template.assemble(conversations[part]) for part in parts])
 
-    part = F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0))
-    turn = F.struct("turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
+    part = F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part")
+    content = (text_or_empty(name).alias(name) for name in ("role", "text"))
     return (
-        turns.select("conv_id", part.alias("part"), turn.alias("turn"))
+        _renumber_crowded(turns.select("conv_id", "turn", *content), part, turns_per_part)
+        .select("conv_id", part, F.struct("turn", "role", "text").alias("turn"))
         .groupBy("conv_id", "part")
         .agg(
             F.sort_array(F.collect_list("turn")).alias("turns"),
@@ -161,3 +165,26 @@ def read_turns(examples: DataFrame, template: ChatTemplate) -> DataFrame:
             yield pa.array([template.take_apart(ids, mask, decoder) for ids, mask in rows], _TURNS)
 
     return examples.withColumn("turns", take_apart("input_ids", "loss_mask"))
+
+
+def split_conversations(turns: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The turns of the conversations in the one column of ``ids``, null included, and the rest."""
+    listed, same = ids.toDF("listed_id"), F.col("conv_id").eqNullSafe(F.col("listed_id"))
+    return turns.join(listed, same, "left_semi"), turns.join(listed, same, "left_anti")
+
+
+def _renumber_crowded(turns: DataFrame, part: Column, turns_per_part: int) -> DataFrame:
+    """Give distinct numbers, in the same order, to all turns of a conversation with too big a part.
+
+    They are sorted in ranges, over many tasks. The numbers are stored, so no retry changes them.
+    """
+    sizes = turns.groupBy("conv_id", part).count()
+    crowded = sizes.where(F.col("count") > turns_per_part).select("conv_id").distinct()
+    crowded = materialize(crowded, "crowded-conversations")
+    if crowded.isEmpty():
+        release(crowded)
+        return turns
+    chosen, others = split_conversations(turns, crowded)
+    in_order = chosen.orderBy("conv_id", "turn", "role", "text")
+    numbered = in_order.withColumn("turn", F.monotonically_increasing_id())
+    return others.unionByName(materialize(numbered, "renumbered-turns"))
