@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import decontaminate
 from tillbook.llm.jaccard.join import drop_near_duplicates
+from tillbook.llm.jaccard.shingles import Similarity
 from tillbook.llm.line_chunks import remove_repeated_chunks
 from tillbook.llm.packing.islands import pack_pieces
 from tillbook.llm.packing.pieces import cut_into_pieces
 from tillbook.llm.quality import train_quality_model
-from tillbook.llm.queries import NEAR_COPIES, PACKING_TOKENIZER, SEQUENCE_TOKENS, read_corpus_table
+from tillbook.llm.queries import PACKING_TOKENIZER, SEQUENCE_TOKENS, read_corpus_table
 from tillbook.sources.scratch import replace
 
 
@@ -43,8 +44,11 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of copies. Rows without words or without an id stay."""
-    return drop_near_duplicates(docs, NEAR_COPIES)
+    """Keep the lowest id of each group of texts linked by 80% of their five-word shingles.
+
+    Rows without words or without an id stay, and of repeated rows one does.
+    """
+    return drop_near_duplicates(docs, Similarity(width=5, percent=80))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
