@@ -18,6 +18,8 @@ TEXTS = {n: prose(n, 80).replace(" ", " " if n % 4 else " | ") for n in range(40
     62: f"{prose(62, 300)}\n{PASSAGE}",
     70: prose(70, 200),
     71: prose(70, 195),
+    72: prose(70, 160),
+    73: prose(70, 120),
     80: f"{prose(80, 100)} {QUESTION}",
     81: f"{prose(81, 1_000)} {QUESTION}",
 }
@@ -45,7 +47,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     *filtered, packed = stage_results(spark, corpus(spark, tmp_path, docs, range(40)))
     ids = [{doc_id for (doc_id,) in rows(result, "doc_id")} for result in filtered]
     removed = [before - after for before, after in zip(ids, ids[1:])]
-    assert removed == [{*range(0, 40, 4), 50}, {61}, {71}, {80}]
+    assert removed == [{*range(0, 40, 4), 50}, {61}, {71, 72}, {80}]
     kept = rows(filtered[-1], "doc_id", "text", "n_chars")
     assert [doc_id for doc_id, text, _ in kept if text != TEXTS[doc_id]] == [62]
     assert all(len(text) == n_chars for _, text, n_chars in kept)
