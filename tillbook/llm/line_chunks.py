@@ -10,14 +10,19 @@ few lines may hold no whole chunk at all. The lines that the chunks leave are th
 more, each within the shortest runs that start and end with it and are long enough to be a passage.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.common.batches import as_bytes, flatten, per_text
 from tillbook.llm.common.columns import bind, numbers
 from tillbook.sources.scratch import materialize, release, replace
 
+_RUNS = "array<struct<first: int, last: int>>"
+
 
 def repeated_chunks(
     docs: DataFrame, window: int = 2, radius: int = 1, passage_words: int | None = 50
@@ -40,16 +45,8 @@ def repeated_chunks(
     """
     if not 1 <= window <= 64 or radius < 1 or (passage_words or 0) < 0:
         raise ValueError("window must be from 1 to 64, radius positive, passage_words not negative")
-
-    def outline(lines: Column) -> Column:
-        fields = [_chunks(lines, window, radius).alias("chunks"), F.size(lines).alias("size")]
-        if passage_words is not None:
-            fields.append(_passages(lines, passage_words).alias("passages"))
-        return F.struct(*fields)
-
     texts = docs.select(_identity().alias("document"), "text")
-    outlines = texts.select("document", F.inline(F.transform(F.array(_lines()), outline)))
-    outlines = materialize(outlines, "outlines")
+    outlines = materialize(_outlines(texts, window, radius, passage_words), "outlines")
     alike = [_recurring(outlines.select("document", F.inline("chunks")), "hash")]
     if passage_words is not None:
         alike.append(_recurring(_passages_beside(outlines, alike[0].where(_is_later())), "hash"))
@@ -107,8 +104,12 @@ def _lines(text: str = "text") -> Column:
     return F.split(F.col(text).cast("string"), "\n")
 
 
+def _within(per_line: Column, span: Column) -> Column:
+    return F.slice(per_line, span["line"], span["n_lines"])
+
+
 def _content(lines: Column, span: Column) -> Column:
-    return F.array_join(F.slice(lines, span["line"], span["n_lines"]), "\n")
+    return F.array_join(_within(lines, span), "\n")
 
 
 def _span(kind: str, first: Column, last: Column) -> Column:
@@ -147,10 +148,7 @@ def _passages_beside(outlines: DataFrame, chunks: DataFrame) -> DataFrame:
         return F.transform(lines, lambda line: F.array(line, F.lit(int(stays))))
 
     def with_staying_line(stays: Column) -> Column:
-        def has_one(span: Column) -> Column:
-            return F.array_contains(F.slice(stays, span["line"], span["n_lines"]), 1)
-
-        return F.filter("passages", has_one)
+        return F.filter("passages", lambda span: F.array_contains(_within(stays, span), 1))
 
     kept = F.array_except(numbers(1, F.col("size")), gone)
     marks = F.sort_array(F.concat(marked(kept, True), marked(gone, False)))
@@ -165,57 +163,69 @@ def _spans_by_document(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy("document").agg(spans.alias("spans")).hint("shuffle_hash")
 
 
-def _chunks(lines: Column, window: int, radius: int) -> Column:
-    """The span and ``hash`` of each chunk that could count as a repeat."""
+def _outlines(texts: DataFrame, window: int, radius: int, passage_words: int | None) -> DataFrame:
+    """Each ``document``'s ``size`` in lines, and the spans and hashes of its runs of lines."""
+    if passage_words is not None:
+        runs = per_text(texts, partial(_shortest_runs, words=passage_words), _RUNS)
+        texts = texts.withColumn("runs", runs)
 
-    def between(edges: Column) -> Column:
-        ends = numbers(1, F.size(edges) - 1)
-        return F.transform(ends, lambda end: _span("chunk", edges[end - 1] + 1, edges[end]))
+    def outline(lines: Column) -> Column:
+        def from_hashes(hashes: Column) -> Column:
+            def passage(run: Column) -> Column:
+                return _with_hash(_span("passage", run["first"], run["last"]), hashes)
 
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    rolling = bind(hashes, lambda bound: _rolling_hashes(bound, window))
-    cuts = bind(rolling, lambda bound: _local_minima(bound, radius))
-    spans = bind(F.concat(F.array(F.lit(0)), cuts, F.array(F.size(lines))), between)
-    spans = F.filter(spans, lambda span: (span["n_lines"] > 1) & _content(lines, span).rlike(r"\S"))
-    return F.transform(spans, lambda one: one.withField("hash", F.xxhash64(_content(lines, one))))
+            fields = {"size": F.size(lines), "chunks": _chunks(lines, hashes, window, radius)}
+            if passage_words is not None:
+                fields["passages"] = F.transform("runs", passage)
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
 
+        return bind(F.transform(lines, lambda line: F.xxhash64(line)), from_hashes)
 
-def _passages(lines: Column, words: int) -> Column:
-    """The span and ``hash`` of the shortest run of over ``words`` words from and to each line.
+    return texts.select("document", F.inline_outer(F.transform(F.array(_lines()), outline)))
 
-    Blank lines may lie within a run, but neither start nor end one.
-    """
 
-    def runs(in_order: Column) -> Column:
-        def extended(run: Column, line: Column) -> Column:
-            longer = line.withField("words", run["words"] + line["words"])
-            return F.when(run["words"] > words, run).otherwise(longer)
+def _with_hash(span: Column, hashes: Column) -> Column:
+    return span.withField("hash", F.xxhash64(_within(hashes, span)))
 
-        def starting_at(line: Column, place: Column) -> Column:
-            def span(run: Column) -> Column:
-                ends = line["number"], run["number"]
-                whole = _span("passage", F.least(*ends), F.greatest(*ends))
-                return F.when(run["words"] > words, whole)
 
-            # Each further line brings a word at least, which bounds the search.
-            further = F.slice(in_order, place + 2, F.greatest(words + 1 - line["words"], F.lit(0)))
-            return F.aggregate(further, line, extended, span)
+def _chunks(lines: Column, hashes: Column, window: int, radius: int) -> Column:
+    """The span and ``hash`` of each chunk that could count as a repeat."""
 
-        return F.array_compact(F.transform(in_order, starting_at))
+    def between(edges: Column) -> Column:
+        ends = numbers(1, F.size(edges) - 1)
+        return F.transform(ends, lambda end: _span("chunk", edges[end - 1] + 1, edges[end]))
 
-    def counted(line: Column, place: Column) -> Column:
-        n_words = F.regexp_count(line, F.lit(r"\S+"))
-        return F.struct((place + 1).alias("number"), n_words.alias("words"))
+    def counts(span: Column) -> Column:
+        return (span["n_lines"] > 1) & F.exists(_within(lines, span), lambda one: one.rlike(r"\S"))
 
-    filled = F.filter(F.transform(lines, counted), lambda line: line["words"] > 0)
-    spans = bind(filled, lambda bound: F.concat(runs(bound), bind(F.reverse(bound), runs)))
-    spans = bind(F.sort_array(spans), _without_adjacent_repeats)
-    return F.transform(spans, lambda one: one.withField("hash", F.xxhash64(_content(lines, one))))
+    cuts = bind(_rolling_hashes(hashes, window), lambda bound: _local_minima(bound, radius))
+    spans = bind(F.concat(F.array(F.lit(0)), cuts, F.array(F.size(lines))), between)
+    return F.transform(F.filter(spans, counts), lambda span: _with_hash(span, hashes))
 
 
-def _without_adjacent_repeats(values: Column) -> Column:
-    """Stands in for ``array_distinct``, which takes quadratic time on structs."""
-    return F.filter(values, lambda value, place: ~value.eqNullSafe(F.get(values, place - 1)))
+def _shortest_runs(texts: pa.Array, words: int) -> pa.Array:
+    """For each text, the shortest run of over ``words`` words from and to each of its lines.
+
+    A run has its ``first`` and ``last`` line, from 1. Blank lines neither start nor end one.
+    """
+    data, offsets = flatten(as_bytes(texts))
+    data = np.insert(data, offsets[1:], ord("\n"))
+    line_ends = np.flatnonzero(data == ord("\n"))
+    bounds = np.searchsorted(line_ends, offsets + np.arange(len(offsets)))
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    word_ends = np.flatnonzero(is_space[1:] & ~is_space[:-1])
+    words_before = np.append(0, np.searchsorted(word_ends, line_ends))
+
+    filled = np.flatnonzero(np.diff(words_before))
+    forward = np.searchsorted(words_before, words_before[filled] + words, side="right") - 1
+    backward = np.searchsorted(words_before, words_before[filled + 1] - words) - 1
+    runs = np.append(filled, backward) * len(words_before) + np.append(forward, filled)
+    ends = np.stack(np.divmod(np.unique(runs), len(words_before)))
+    text, last_text = np.searchsorted(bounds, ends, side="right") - 1
+    ends, text = ends[:, text == last_text], text[text == last_text]
+    columns = [pa.array(lines - bounds[text] + 1, pa.int32()) for lines in ends]
+    starts = pa.array(np.searchsorted(text, np.arange(len(bounds))), pa.int32())
+    return pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(columns, ["first", "last"]))
 
 
 def _rolling_hashes(hashes: Column, window: int) -> Column:
