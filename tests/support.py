@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillbook.cross_checks import statements, with_inputs
@@ -122,6 +122,32 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def shuffles_of(column: str) -> Iterator[list[int]]:
+    """The number of rows in each shuffle that carries ``column``, over the writes of one block."""
+    real_write, counts = DataFrameWriter.parquet, []
+
+    def visit(step) -> None:
+        name = step.nodeName()
+        if name == "Exchange" and column in list(step.schema().fieldNames()):
+            counts.append(step.metrics().apply("shuffleRecordsWritten").value())
+        if name == "AdaptiveSparkPlan":
+            visit(step.executedPlan())
+        if name.endswith("QueryStage"):
+            visit(step.plan())
+        for position in range(step.children().size()):
+            visit(step.children().apply(position))
+
+    def write(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        execution = writer._df._jdf.queryExecution()
+        execution.toRdd().count()
+        visit(execution.executedPlan())
+        real_write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", write):
+        yield counts
+
+
 @contextmanager
 def stopped_at_commit(number: int, after: bool = False) -> Iterator[None]:
     """Expect the block to be stopped just before, or just ``after``, its commit of this number."""

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.common.frames import count_in_both, join_with_nulls, union_all
+from tillbook.operators.common.sieve import sift
 from tillbook.sources.scratch import materialize
+from tillbook.sources.task_size import small_tasks
 
 # A referring table and column, then the table and column that it points to.
 REFERENCES = (
@@ -68,8 +70,10 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     content = [column for column in lines.columns if column != "row_id"]
     hashed = lines.where(F.col("order_id").isNotNull()).withColumn("digest", F.xxhash64(*content))
     shared = hashed.groupBy("digest").count().where(F.col("count") > 1).select("digest")
-    suspects = hashed.join(materialize(shared, "digests"), "digest", "left_semi")
-    suspects = materialize(suspects, "suspects")
+    with small_tasks(lines.sparkSession):
+        shared = materialize(shared, "digests")
+    caught, _ = sift(hashed, shared, "digest")
+    suspects = materialize(caught.join(shared, "digest", "left_semi"), "suspects")
     originals = suspects.groupBy(content).agg(F.min("row_id").alias("kept_row_id"))
     return (
         join_with_nulls(suspects, originals, content)

@@ -1,5 +1,6 @@
 """Jobs that store results for other people and programs to use."""
 
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.defaults import AS_OF
 from tillbook.functions.numeric import MONEY
 from tillbook.operators.common.frames import small_table, union_all
+from tillbook.operators.common.sieve import sift
 from tillbook.operators.customers import lists
 from tillbook.operators.ingest.changes import judge_changes, latest_changes
 from tillbook.operators.quality.consistency import repeated_lines
@@ -85,6 +87,9 @@ def sales_ledger(spark: SparkSession, data_dir: str, target: str | None = None)
     are then ``redated`` where their time was written day first, and ``repriced`` at the price of
     that time. ``target`` gets the ``ledger``, the lines ``set_aside`` and the changes in
     ``quarantine``, both with their reason. All three replace earlier ones in a single commit.
+
+    Only the lines that may be changed or repeated are shuffled and staged. All others go straight
+    from the input to the ledger.
     """
     store = Store(spark, target or scratch_path(spark, "ledger"))
     if "quarantine" in store and "ledger" not in store:
@@ -94,14 +99,24 @@ def sales_ledger(spark: SparkSession, data_dir: str, target: str | None = None)
     menu, prices = read_tables(spark, data_dir, "menu_items", "menu_prices")
     judged, is_valid = judge_changes(changes), F.col("reason").isNull()
     store.replace("quarantine", judged.where(~is_valid).distinct())
-    with staged(spark, latest_changes(judged.where(is_valid))) as deciding:
-        with staged(spark, ledger.corrected_lines(delivered, deciding)) as corrected:
-            remaining = corrected.where(is_valid).drop("reason")
-            with staged(spark, repeated_lines(remaining).select("row_id")) as repeats:
-                repeated = remaining.join(repeats, "row_id").withColumn("reason", F.lit("repeated"))
-                aside = store.replace("set_aside", corrected.where(~is_valid).union(repeated))
-                once = remaining.join(repeats, "row_id", "left_anti")
-                entries = ledger.entries(once, menu, prices)
-                entries = store.replace("ledger", entries, partition_by="month_start")
+    with ExitStack() as scratch:
+
+        def stage(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(staged(spark, rows))
+
+        deciding = stage(latest_changes(judged.where(is_valid)))
+        concerned, untouched = sift(delivered, deciding, "row_id")
+        corrected = stage(ledger.corrected_lines(concerned, deciding))
+        remaining = untouched.unionByName(corrected.where(is_valid).drop("reason"))
+
+        repeats = stage(repeated_lines(remaining).select("row_id"))
+        suspects, cleared = sift(remaining, repeats, "row_id")
+        suspects = stage(suspects)
+        repeated = suspects.join(repeats, "row_id").withColumn("reason", F.lit("repeated"))
+        aside = store.replace("set_aside", corrected.where(~is_valid).union(repeated))
+
+        once = cleared.unionByName(suspects.join(repeats, "row_id", "left_anti"))
+        entries = ledger.entries(once, menu, prices)
+        entries = store.replace("ledger", entries, partition_by="month_start")
     store.commit()
     return ledger.stage_totals(delivered, aside.where("reason = 'repeated'"), entries, menu)
