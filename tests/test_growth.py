@@ -1,5 +1,6 @@
 """As the order lines grow, no job shuffles them needlessly or gives one task ever more of them."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -13,7 +14,7 @@ from tests.support import (
     shuffles_of,
     write_tables,
 )
-from tillbook.operators.common import sieve
+from tillbook.operators.common import frames, sieve
 from tillbook.plans.catalog import PLANS
 from tillbook.sources.store import Store
 from tillbook.sources.task_size import small_tasks
@@ -60,3 +61,15 @@ def test_the_ledger_shuffles_only_lines_that_may_be_changed_or_repeated(spark, b
         totals = PLANS["sales_ledger"](spark, busy_shop)
     assert 0 < sum(shuffled) < LINES / 2
     assert_matches_sql(totals, "sales_ledger", busy_shop)
+
+
+@pytest.mark.parametrize("long_above", [10, 1_000])
+def test_more_lines_give_the_chains_more_tasks(spark, tmp_path, monkeypatch, capsys, long_above):
+    monkeypatch.setattr(frames, "_ROWS_PER_TASK", 20)
+    lines = [line(f"N{min(n // 4, 100)}", item=f"M{1 + n % 3}") for n in range(600)]
+    data = write_tables(tmp_path, **SMALL_SHOP | {"order_lines": numbered(lines)})
+    chains = PLANS["ordered_item_chains"](spark, data, long_above=long_above)
+    chains.explain()
+    tasks = re.findall(r"\(order_id#.*, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert tasks and min(map(int, tasks)) >= 30
+    assert_matches_sql(chains, "ordered_item_chains", data)

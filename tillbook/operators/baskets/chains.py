@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.baskets.long_orders import LONG_ORDER_LINES, split_long_orders
-from tillbook.operators.common.frames import shuffle_partitions
+from tillbook.operators.common.frames import shuffle_partitions, tasks_for
 from tillbook.sources.scratch import materialize
 
 _CHAIN_LENGTHS = (2, 3)
@@ -26,21 +26,25 @@ def ordered_item_chains(
         return runs.groupBy("order_id", "item_chain", "chain_length").count()
 
     ordinary, long = split_long_orders(lines, long_above)
-    counts = per_order(_runs(entries(ordinary), ["order_id"]))
+    # Spark sizes tasks by their compressed input, which is small beside the runs that they hold.
+    tasks = tasks_for(lines)
+    counts = per_order(_runs(entries(ordinary).repartition(tasks, "order_id"), ["order_id"]))
     if long is not None:
-        counts = counts.union(per_order(_runs_of_long_orders(entries(long))))
+        counts = counts.union(per_order(_runs_of_long_orders(entries(long), tasks)))
     return counts.groupBy("item_chain", "chain_length").agg(
         F.sum("count").alias("frequency"), F.count("*").alias("orders")
     )
 
 
-def _runs_of_long_orders(entries: DataFrame) -> DataFrame:
+def _runs_of_long_orders(entries: DataFrame, tasks: int) -> DataFrame:
     """Cut the orders into even stretches, and add the runs across the cuts to those within them.
 
     Only the first and last two lines of each stretch can be in a run that crosses a cut.
     """
-    ranged = entries.repartitionByRange(shuffle_partitions(entries), "order_id", "row_id")
+    stretch_count = max(tasks, shuffle_partitions(entries))
+    ranged = entries.repartitionByRange(stretch_count, "order_id", "row_id")
     stretches = materialize(ranged.withColumn("stretch", F.spark_partition_id()), "stretches")
+    stretches = stretches.repartition(tasks, "order_id", "stretch")
     stretch = Window.partitionBy("order_id", "stretch").orderBy("row_id")
     reach = max(_CHAIN_LENGTHS) - 1
     before, after = (F.lead("row_id", offset).over(stretch) for offset in (-reach, reach))

@@ -1,5 +1,6 @@
 """Small helpers on whole DataFrames."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_ROWS_PER_TASK = 500_000
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few literal rows, sent through Arrow so that no Python worker has to start."""
@@ -41,3 +44,9 @@ def count_in_both(**sides: DataFrame) -> DataFrame:
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """Enough tasks to use every core, and to keep each one's share of ``rows`` from growing."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / _ROWS_PER_TASK))
