@@ -4,23 +4,27 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.datasets import SMALL_SHOP, line, numbered
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     configured,
+    deliver,
     rows,
     shuffles_of,
     write_tables,
 )
 from tillbook.operators.common import frames, sieve
+from tillbook.operators.ingest import change_log
 from tillbook.plans.catalog import PLANS
 from tillbook.sources.store import Store
 from tillbook.sources.task_size import small_tasks
 
 LINES = 100_000
 ONLY_THE_MENU_IS_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
+FULL_TASKS = {"spark.sql.files.minPartitionNum": "1"}
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +37,19 @@ def busy_shop(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("busy-shop"), **tables)
 
 
+@pytest.fixture(scope="module")
+def many_files(tmp_path_factory):
+    """Twenty files of one line. Spark counts each as 4 MB when it deals them to tasks."""
+    folder = tmp_path_factory.mktemp("many-files")
+    for row in numbered([line()] * 20):
+        deliver(folder, order_lines=[row])
+    return deliver(folder, order_changes=[])
+
+
+def rows_per_file(table):
+    return [count for _, count in rows(table.groupBy(F.input_file_name()).count())]
+
+
 @pytest.mark.parametrize(("max_words", "most_caught"), [(1_000, 1_200), (1, 20_001)])
 def test_a_sieve_catches_every_key_and_loses_no_row(spark, monkeypatch, max_words, most_caught):
     monkeypatch.setattr(sieve, "_MAX_WORDS", max_words)
@@ -73,3 +90,17 @@ def test_more_lines_give_the_chains_more_tasks(spark, tmp_path, monkeypatch, cap
     tasks = re.findall(r"\(order_id#.*, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
     assert tasks and min(map(int, tasks)) >= 30
     assert_matches_sql(chains, "ordered_item_chains", data)
+
+
+def test_a_merge_gives_each_task_few_lines_to_sort(spark, many_files):
+    with configured(spark, FULL_TASKS):
+        sizes = rows_per_file(PLANS["merge_order_changes"](spark, many_files))
+    assert sum(sizes) == 20 and max(sizes) <= 4
+
+
+def test_a_feed_too_large_to_broadcast_leaves_most_lines_unshuffled(spark, busy_shop, monkeypatch):
+    monkeypatch.setattr(change_log, "_MAX_BROADCAST_IDS", 3)
+    with configured(spark, ONLY_THE_MENU_IS_BROADCAST), shuffles_of("cust_name") as shuffled:
+        merged = PLANS["merge_order_changes"](spark, busy_shop)
+    assert 0 < sum(shuffled) < LINES / 2
+    assert_matches_sql(merged, "merge_order_changes", busy_shop)
