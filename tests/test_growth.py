@@ -104,3 +104,12 @@ def test_a_feed_too_large_to_broadcast_leaves_most_lines_unshuffled(spark, busy_
         merged = PLANS["merge_order_changes"](spark, busy_shop)
     assert 0 < sum(shuffled) < LINES / 2
     assert_matches_sql(merged, "merge_order_changes", busy_shop)
+
+
+def test_only_lines_that_may_be_repeats_are_shuffled(spark, busy_shop, tmp_path):
+    with configured(spark, ONLY_THE_MENU_IS_BROADCAST), shuffles_of("cust_name") as shuffled:
+        repeats = PLANS["repeated_order_lines"](spark, busy_shop, tmp_path)
+    assert 0 < sum(shuffled) < LINES / 2
+    assert_matches_sql(repeats, "repeated_order_lines", busy_shop)
+    kept = rows(Store(spark, tmp_path).read("order_lines"), "row_id")
+    assert sorted(kept + rows(repeats, "row_id")) == [(n,) for n in range(1, LINES + 1)]
