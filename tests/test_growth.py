@@ -113,3 +113,13 @@ def test_only_lines_that_may_be_repeats_are_shuffled(spark, busy_shop, tmp_path)
     assert_matches_sql(repeats, "repeated_order_lines", busy_shop)
     kept = rows(Store(spark, tmp_path).read("order_lines"), "row_id")
     assert sorted(kept + rows(repeats, "row_id")) == [(n,) for n in range(1, LINES + 1)]
+
+
+def test_the_forecast_shuffles_customers_neither_by_period_nor_by_class(spark, small_shop, capsys):
+    expected = rows(PLANS["customer_value_forecast"](spark, small_shop))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with shuffles_of("period") as shuffled:
+            forecast = PLANS["customer_value_forecast"](spark, small_shop)
+        forecast.explain()
+        assert not shuffled and "SortMergeJoin" not in capsys.readouterr().out
+        assert_same_rows(rows(forecast), expected)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tillbook.defaults import AS_OF
 from tillbook.functions.numeric import from_cents, sum_or_zero
+from tillbook.operators.common.frames import tasks_for
 from tillbook.operators.common.lines import dated, named, priced
 from tillbook.sources.scratch import materialize
+from tillbook.sources.task_size import small_tasks
 
 QUARTER_DAYS = 92
 
@@ -45,6 +47,8 @@ def customer_value_forecast(
         priced(named(dated(lines, before=cutoff + timedelta(days))), menu)
         .groupBy("cust_name", "sale_date")
         .agg(F.sum(cents).alias("cents"))
+        # The calendar bounds a customer's days. Once together, they need no shuffle per period.
+        .repartition(tasks_for(lines), "cust_name")
         .withColumn("period", F.explode(F.sequence(F.lit(0), F.lit(training_periods))))
         .withColumn("ago", F.datediff(F.lit(cutoff), "sale_date") - F.col("period") * days)
         .groupBy("cust_name", "period")
@@ -59,14 +63,16 @@ def customer_value_forecast(
         .withColumn("habit", _level(F.col("visits") * 4, steps=1))
         .withColumn("missed", _level(F.col("visits") * F.col("absence") / days, steps=2))
     )
-    snapshots = materialize(snapshots, "snapshots")
+    with small_tasks(lines.sparkSession):
+        snapshots = materialize(snapshots, "snapshots")
     # In hundredths and at most 100, the multiples have few values, so the exact quantile is cheap.
     multiple = F.least(F.round(F.col("after") / pace, 2), F.lit(100.0))
     examples = snapshots.where((F.col("period") > 0) & (pace > 0)).groupBy("habit", "missed")
     learnt = examples.agg(F.percentile(multiple, quantile).alias("multiple"))
     return (
         snapshots.where("period = 0")
-        .join(learnt, ["habit", "missed"], "left")
+        # There are at most 36 classes, and a shuffle would put each one's customers into one task.
+        .join(F.broadcast(learnt), ["habit", "missed"], "left")
         .select(
             "cust_name",
             from_cents(F.col("before")).alias("recent_spend"),
