@@ -123,3 +123,9 @@ def test_the_forecast_shuffles_customers_neither_by_period_nor_by_class(spark, s
         forecast.explain()
         assert not shuffled and "SortMergeJoin" not in capsys.readouterr().out
         assert_same_rows(rows(forecast), expected)
+
+
+def test_storing_lines_by_month_gives_each_task_few_to_sort(spark, many_files):
+    with configured(spark, FULL_TASKS):
+        sizes = rows_per_file(PLANS["conform_order_lines"](spark, many_files))
+    assert sum(sizes) == 20 and max(sizes) <= 4
