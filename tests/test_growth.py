@@ -2,8 +2,10 @@
 
 import re
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.datasets import SMALL_SHOP, line, numbered
@@ -129,3 +131,26 @@ def test_storing_lines_by_month_gives_each_task_few_to_sort(spark, many_files):
     with configured(spark, FULL_TASKS):
         sizes = rows_per_file(PLANS["conform_order_lines"](spark, many_files))
     assert sum(sizes) == 20 and max(sizes) <= 4
+
+
+def test_storing_a_row_group_of_many_months_sorts_no_lines(spark, tmp_path):
+    real_write, plans = DataFrameWriter.parquet, []
+
+    def write(writer, path, partitionBy):
+        # Spark explains a write only in SQL, so the same rows are planned into a twin table.
+        writer._df.limit(0).write.saveAsTable("twin", partitionBy=partitionBy)
+        writer.saveAsTable("source")
+        plans.append(spark.sql("EXPLAIN INSERT INTO twin BY NAME TABLE source").first()[0])
+        for table in ("twin", "source"):
+            spark.sql(f"DROP TABLE {table}")
+        real_write(writer, path, partitionBy=partitionBy)
+
+    times = (f"{2022 + n % 3}-{1 + n // 3 % 12:02}-01 09:00:00" for n in range(72))
+    lines = [(n, "N1", time, "M1", 1, "Ann", "in") for n, time in enumerate(times)]
+    data = write_tables(tmp_path, order_lines=lines)
+    as_by_default = {"spark.sql.maxConcurrentOutputFileWriters": "0"}
+    with configured(spark, as_by_default), patch.object(DataFrameWriter, "parquet", write):
+        stored = PLANS["conform_order_lines"](spark, data)
+    assert len(plans) == 1 and "WriteFiles" in plans[0] and "Sort" not in plans[0]
+    assert rows_per_file(stored) == [2] * 36
+    assert_matches_sql(stored, "conform_order_lines", data)

@@ -2,6 +2,9 @@
 
 Spark sizes a task by its compressed input. Order lines take over ten times as much room in a sort
 or a hash table, so a task of the usual size fills its memory and spills.
+
+No task can be smaller than a row group of its input, however. So a task that writes a partitioned
+table also keeps a file open for each partition, instead of sorting all its rows by partition.
 """
 
 import re
@@ -15,8 +18,12 @@ from pyspark.sql import SparkSession
 _TASK_BYTES = 16 * 2**20
 _SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
+# Enough for four years of months. A task that meets more partitions sorts the rest of its rows.
+_OPEN_FILES = 50
+_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 _open_blocks: Counter[SparkSession] = Counter()
-_own_sizes: dict[SparkSession, dict[str, str | None]] = {}
+_own_settings: dict[SparkSession, dict[str, str | None]] = {}
 _lock = Lock()
 
 
@@ -24,14 +31,18 @@ _lock = Lock()
 def small_tasks(spark: SparkSession) -> Iterator[None]:
     """Cut files and shuffles into shares of 16 MB, unless the session's own are smaller.
 
+    Partitioned tables are written without a sort, as far as the limit on open files allows.
     Blocks may overlap, also between threads. The session's settings return when the last one ends.
     """
     with _lock:
         if spark not in _open_blocks:
             larger = [key for key in _SIZES if _bytes(spark.conf.get(key)) > _TASK_BYTES]
-            _own_sizes[spark] = {key: spark.conf.get(key, None) for key in larger}
-            for key in larger:
-                spark.conf.set(key, str(_TASK_BYTES))
+            settings = dict.fromkeys(larger, _TASK_BYTES)
+            if int(spark.conf.get(_WRITERS)) < _OPEN_FILES:
+                settings[_WRITERS] = _OPEN_FILES
+            _own_settings[spark] = {key: spark.conf.get(key, None) for key in settings}
+            for key, value in settings.items():
+                spark.conf.set(key, str(value))
         _open_blocks[spark] += 1
     try:
         yield
@@ -40,11 +51,11 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
             _open_blocks[spark] -= 1
             if not _open_blocks[spark]:
                 del _open_blocks[spark]
-                for key, size in _own_sizes.pop(spark).items():
-                    if size is None:
+                for key, value in _own_settings.pop(spark).items():
+                    if value is None:
                         spark.conf.unset(key)
                     else:
-                        spark.conf.set(key, size)
+                        spark.conf.set(key, value)
 
 
 def _bytes(size: str) -> int:
